@@ -137,3 +137,13 @@ def fitted_features_table(records: DataFrame, seed: int = 42) -> tuple[PipelineM
 def fitted_features(spark: SparkSession, data_dir: str) -> DataFrame:
     _, out = fitted_features_table(review_records(spark, data_dir))
     return feat.vector_entries(out, "features", "weight", keep=("review_id", "split", "label"))
+
+
+def near_duplicate_reviews(spark: SparkSession, data_dir: str, threshold: float = 0.8
+                           ) -> DataFrame:
+    """Pairs of current reviews whose distinct filtered tokens nearly coincide."""
+    from opinio.operators.near_duplicates import near_duplicate_pairs
+    from opinio.plans.reviews import current_reviews
+
+    docs = feat.apply_text_stages(current_reviews(spark, data_dir).select("review_id", "text"))
+    return near_duplicate_pairs(docs, threshold)
