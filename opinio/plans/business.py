@@ -42,3 +42,101 @@ def most_useful_reviews_per_business(spark: SparkSession, data_dir: str) -> Data
 
 def rolling_business_rating(spark: SparkSession, data_dir: str) -> DataFrame:
     return biz.rolling_business_rating(current_reviews(spark, data_dir))
+
+
+# Reference SQL (DuckDB dialect) for the business queries.
+
+_CURRENT = """
+WITH distinct_rows AS (SELECT DISTINCT * FROM review_records),
+latest AS (SELECT review_id, max(ingested_at) AS ingested_at FROM distinct_rows GROUP BY 1),
+cur AS (SELECT d.* FROM distinct_rows d JOIN latest USING (review_id, ingested_at))
+"""
+_SENTIMENT = (
+    "CASE WHEN stars >= 4 THEN 'positive' WHEN stars = 3 THEN 'neutral' ELSE 'negative' END"
+)
+_RATED = "CASE WHEN stars IN (1, 2, 3, 4, 5) THEN stars END"
+
+SENTIMENT_BY_BUSINESS_SQL = f"""
+{_CURRENT}
+SELECT c.business_id, b.name, b.city, count(*) AS reviews,
+       count(*) FILTER (WHERE {_SENTIMENT} = 'positive') AS positive,
+       count(*) FILTER (WHERE {_SENTIMENT} = 'neutral') AS neutral,
+       count(*) FILTER (WHERE {_SENTIMENT} = 'negative') AS negative,
+       avg({_RATED}) AS avg_stars,
+       count(*) FILTER (WHERE {_SENTIMENT} = 'positive') / count(*) AS positive_share
+FROM cur c LEFT JOIN (SELECT business_id, name, city FROM businesses) b USING (business_id)
+WHERE c.business_id IS NOT NULL
+GROUP BY c.business_id, b.name, b.city
+"""
+
+BUSINESS_RATING_CHECK_SQL = f"""
+{_CURRENT},
+agg AS (SELECT business_id, count(*) AS n, avg({_RATED}) AS m FROM cur GROUP BY 1)
+SELECT b.business_id, b.stars AS published_stars, floor(m * 2 + 0.5) / 2 AS computed_stars,
+       b.stars - floor(m * 2 + 0.5) / 2 AS stars_gap, b.review_count AS published_count,
+       coalesce(n, 0) AS review_count, b.review_count - coalesce(n, 0) AS count_gap
+FROM businesses b LEFT JOIN agg USING (business_id)
+"""
+
+REVIEWER_PROFILE_SQL = f"""
+{_CURRENT}
+SELECT user_id, count(*) AS reviews, count(DISTINCT business_id) AS businesses,
+       avg({_RATED}) AS avg_stars,
+       avg(CASE WHEN {_SENTIMENT} = 'positive' THEN 1.0 ELSE 0.0 END) AS positive_share,
+       min(posted_at) AS first_posted_at, max(posted_at) AS last_posted_at,
+       sum(useful) AS useful_votes
+FROM cur WHERE user_id IS NOT NULL GROUP BY user_id
+"""
+
+MOST_USEFUL_REVIEWS_SQL = f"""
+{_CURRENT}
+SELECT business_id, rank::INT AS rank, review_id, useful, stars, {_SENTIMENT} AS sentiment
+FROM (SELECT *, row_number() OVER (PARTITION BY business_id
+        ORDER BY useful DESC, posted_at DESC, review_id COLLATE "binary") AS rank
+      FROM cur WHERE business_id IS NOT NULL)
+WHERE rank <= 3
+"""
+
+ROLLING_BUSINESS_RATING_SQL = f"""
+{_CURRENT},
+daily AS (
+  SELECT business_id, (posted_at AT TIME ZONE 'UTC')::DATE AS day, count(*) AS day_reviews,
+         sum(stars) AS s
+  FROM cur WHERE business_id IS NOT NULL AND stars IN (1, 2, 3, 4, 5) GROUP BY 1, 2)
+SELECT business_id, day, day_reviews,
+       sum(day_reviews) OVER w AS window_reviews, sum(s) OVER w / sum(day_reviews) OVER w
+         AS window_avg_stars
+FROM daily
+WINDOW w AS (PARTITION BY business_id ORDER BY day
+             RANGE BETWEEN INTERVAL 89 DAYS PRECEDING AND CURRENT ROW)
+"""
+
+HOT_BUSINESS_SHARE_SQL = f"""
+{_CURRENT},
+b AS (SELECT business_id, count(*) AS reviews,
+             count(*) FILTER (WHERE {_SENTIMENT} = 'positive') / count(*) AS positive_share
+      FROM cur WHERE business_id IS NOT NULL GROUP BY 1),
+t AS (SELECT count(*) AS total FROM cur WHERE business_id IS NOT NULL)
+SELECT business_id, reviews, reviews / total AS share, positive_share
+FROM b, t WHERE reviews / total >= 0.01
+"""
+
+SENTIMENT_BY_CITY_CATEGORY_SQL = f"""
+{_CURRENT},
+places AS (
+  SELECT DISTINCT business_id, lower(trim(city)) AS city, trim(cat) AS category
+  FROM (SELECT business_id, city, unnest(string_split(categories, ',')) AS cat FROM businesses
+        WHERE city IS NOT NULL AND categories IS NOT NULL)
+  WHERE trim(cat) <> '')
+SELECT p.city, p.category, {_SENTIMENT} AS sentiment, count(*) AS reviews
+FROM cur c JOIN places p USING (business_id)
+GROUP BY ALL
+"""
+
+TOP_BUSINESSES_SQL = f"""
+SELECT row_number() OVER (ORDER BY positive_share DESC, reviews DESC,
+                          business_id COLLATE "binary")::INT AS rank,
+       business_id, name, reviews, positive_share
+FROM ({SENTIMENT_BY_BUSINESS_SQL}) WHERE reviews >= 20
+ORDER BY rank LIMIT 10
+"""

@@ -205,3 +205,15 @@ def upsert_processed_reviews(spark: SparkSession, data_dir: str,
     version = (versioned.latest_version(spark, table_root) or 0) + 1
     versioned.write_version(merged, table_root, version)
     return versioned.read_latest(spark, table_root).select(*UPSERT_COLUMNS)
+
+
+# Reference SQL (DuckDB dialect): the landing report's re-delivery count.
+
+FEED_REPEATED_SQL = """
+SELECT (landed_at AT TIME ZONE 'UTC')::DATE AS day, count(*) AS lines,
+       count(*) FILTER (WHERE line = '') AS empty,
+       count(*) FILTER (WHERE line <> '' AND feed_seq > first_seq) AS repeated
+FROM review_feed JOIN (SELECT line, min(feed_seq) AS first_seq FROM review_feed GROUP BY 1)
+  USING (line)
+GROUP BY 1
+"""

@@ -150,3 +150,109 @@ def exact_duplicate_texts(spark: SparkSession, data_dir: str) -> DataFrame:
         )
         .where(F.col("review_ids") >= 2)
     )
+
+
+# Reference SQL (DuckDB dialect) stating what some of these queries return;
+# the tests compare each query with it over the same Parquet tables.
+
+SENTIMENT_CASE_SQL = (
+    "CASE WHEN stars >= 4 THEN 'positive' WHEN stars = 3 THEN 'neutral' ELSE 'negative' END"
+)
+
+REVIEW_PROJECTION_SQL = "SELECT review_id, user_id, stars, text FROM review_records"
+
+SENTIMENT_LABEL_SQL = f"SELECT review_id, stars, {SENTIMENT_CASE_SQL} AS sentiment FROM review_records"
+
+SENTIMENT_LABEL_STRICT_SQL = """
+SELECT review_id, stars,
+       CASE WHEN isnan(stars) THEN NULL
+            WHEN stars >= 4 THEN 'positive'
+            WHEN stars = 3 THEN 'neutral'
+            WHEN stars <= 2 THEN 'negative' END AS sentiment
+FROM review_records
+"""
+
+CLEAN_TEXT_SQL = r"""
+SELECT review_id, text,
+       lower(regexp_replace(text, '[^a-zA-Z \t\n\x0B\f\r]', '', 'g')) AS clean_text
+FROM review_records
+"""
+
+REVIEW_COUNT_SQL = """
+SELECT count(*) AS reviews, count(DISTINCT review_id) AS distinct_reviews FROM review_records
+"""
+
+SENTIMENT_DISTRIBUTION_SQL = f"""
+SELECT {SENTIMENT_CASE_SQL} AS sentiment, count(*) AS reviews FROM review_records GROUP BY 1
+"""
+
+STARS_DISTRIBUTION_SQL = """
+SELECT stars, count(*) AS reviews FROM review_records GROUP BY 1 ORDER BY 1 NULLS FIRST
+"""
+
+REVIEW_DEDUP_LATEST_SQL = """
+WITH distinct_rows AS (SELECT DISTINCT * FROM review_records),
+latest AS (
+  SELECT review_id, max(ingested_at) AS ingested_at, count(*) AS versions
+  FROM distinct_rows GROUP BY review_id)
+SELECT d.review_id, d.user_id, d.business_id, d.stars, d.useful, d.funny, d.cool, d.text,
+       d.posted_at, d.ingested_at, l.versions
+FROM distinct_rows d JOIN latest l USING (review_id, ingested_at)
+"""
+
+DUPLICATE_REVIEW_REPORT_SQL = """
+WITH v AS (SELECT *, count(*) AS n FROM review_records GROUP BY ALL)
+SELECT review_id, sum(n) AS rows, count(*) AS versions,
+       min(ingested_at) AS first_ingested_at, max(ingested_at) AS last_ingested_at,
+       count(DISTINCT stars) > 1 AS stars_changed
+FROM v GROUP BY review_id HAVING sum(n) > 1
+"""
+
+REVIEW_PREVIEW_SQL = r"""
+SELECT review_id, stars,
+       CASE WHEN stars >= 4 THEN 'positive' WHEN stars = 3 THEN 'neutral' ELSE 'negative' END
+         AS sentiment,
+       CASE WHEN length(c) > 60 THEN substr(c, 1, 57) || '...' ELSE c END AS clean_text
+FROM (SELECT *, lower(regexp_replace(text, '[^a-zA-Z \t\n\x0B\f\r]', '', 'g')) AS c
+      FROM review_records)
+ORDER BY review_id COLLATE "binary", ingested_at LIMIT 10
+"""
+
+TRAIN_TEST_SPLIT_SQL = """
+SELECT review_id,
+       CASE WHEN ('0x' || substr(md5('42:' || review_id), 1, 8))::UBIGINT % 10000 < 8000
+            THEN 'train' ELSE 'test' END AS split
+FROM (SELECT DISTINCT review_id FROM review_records)
+"""
+
+SENTIMENT_FLIPS_SQL = f"""
+WITH d AS (SELECT DISTINCT * FROM review_records),
+per_id AS (
+  SELECT review_id, count(*) AS n, count(DISTINCT ingested_at) AS times,
+         arg_min(stars, ingested_at) AS from_stars, arg_max(stars, ingested_at) AS to_stars,
+         min(ingested_at) AS first_ingested_at, max(ingested_at) AS last_ingested_at
+  FROM d GROUP BY review_id)
+SELECT * FROM (
+  SELECT review_id,
+         {SENTIMENT_CASE_SQL.replace('stars', 'from_stars')} AS from_sentiment,
+         {SENTIMENT_CASE_SQL.replace('stars', 'to_stars')} AS to_sentiment,
+         from_stars, to_stars, first_ingested_at, last_ingested_at
+  FROM per_id WHERE n > 1 AND n = times)
+WHERE from_sentiment <> to_sentiment
+"""
+
+MONTHLY_SENTIMENT_TREND_SQL = f"""
+WITH cur AS ({REVIEW_DEDUP_LATEST_SQL}),
+c AS (SELECT date_trunc('month', posted_at AT TIME ZONE 'UTC')::DATE AS month,
+             {SENTIMENT_CASE_SQL} AS sentiment, count(*) AS reviews
+      FROM cur GROUP BY 1, 2)
+SELECT month, sentiment, reviews, reviews / sum(reviews) OVER (PARTITION BY month) AS share FROM c
+"""
+
+EXACT_DUPLICATE_TEXTS_SQL = r"""
+SELECT text, count(DISTINCT review_id) AS review_ids, count(DISTINCT business_id) AS businesses,
+       min(review_id COLLATE "binary") AS first_review_id
+FROM review_records
+WHERE text IS NOT NULL AND NOT regexp_full_match(text, '[ \t\n\x0B\f\r]*')
+GROUP BY text HAVING count(DISTINCT review_id) >= 2
+"""

@@ -80,3 +80,102 @@ def misclassified_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
         F.get(F.col("probability"), F.col("prediction").cast("int")).alias("confidence"),
         "text",
     )
+
+
+# Reference SQL (DuckDB dialect) for the evaluation queries.
+
+DISTINCT_SCORES_SQL = """
+SELECT run_id, model, review_id, any_value(label) AS label, any_value(prediction) AS prediction,
+       any_value(probability) AS probability, any_value(scored_at) AS scored_at
+FROM model_scores GROUP BY run_id, model, review_id
+"""
+
+CONFUSION_MATRIX_SQL = f"""
+SELECT run_id, model, label, prediction, count(*) AS reviews
+FROM ({DISTINCT_SCORES_SQL}) GROUP BY ALL
+"""
+
+PER_CLASS_COUNTS_SQL = f"""
+WITH s AS ({DISTINCT_SCORES_SQL}),
+classes AS (SELECT run_id, model, label AS c FROM s UNION SELECT run_id, model, prediction FROM s)
+SELECT k.run_id, k.model, k.c AS label,
+       (SELECT count(*) FROM s WHERE s.run_id = k.run_id AND s.model = k.model AND s.label = k.c)
+         AS support,
+       (SELECT count(*) FROM s WHERE s.run_id = k.run_id AND s.model = k.model
+          AND s.prediction = k.c) AS predicted,
+       (SELECT count(*) FROM s WHERE s.run_id = k.run_id AND s.model = k.model AND s.label = k.c
+          AND s.prediction = k.c) AS correct
+FROM classes k
+"""
+
+MODEL_METRICS_SQL = f"""
+WITH k AS ({PER_CLASS_COUNTS_SQL}),
+s AS ({DISTINCT_SCORES_SQL}),
+sq AS (SELECT run_id, model, sum((label - prediction) ^ 2) AS sq, count(*) AS n
+       FROM s GROUP BY ALL),
+w AS (
+  SELECT run_id, model, sum(support) AS n, sum(correct) AS tp,
+         sum(support * coalesce(2.0 * correct / nullif(support + predicted, 0), 0)) AS f1,
+         sum(support * coalesce(correct / nullif(support, 0), 0)) AS recall,
+         sum(support * coalesce(correct / nullif(predicted, 0), 0)) AS precision
+  FROM k GROUP BY ALL)
+SELECT w.run_id, w.model,
+       round(tp / w.n, 3) AS accuracy, round(f1 / w.n, 3) AS f1,
+       round(recall / w.n, 3) AS recall, round(precision / w.n, 3) AS precision,
+       round(sqrt(sq.sq / sq.n), 3) AS rmse
+FROM w JOIN sq USING (run_id, model)
+"""
+
+BEST_MODEL_SQL = f"""
+SELECT run_id, model, accuracy,
+       row_number() OVER (PARTITION BY run_id ORDER BY accuracy DESC,
+         CASE model WHEN 'Logistic Regression' THEN 0 WHEN 'Decision Tree' THEN 1
+                    WHEN 'Random Forest' THEN 2 ELSE 3 END, model)::INT AS rank,
+       rank = 1 AS best
+FROM ({MODEL_METRICS_SQL})
+"""
+
+METRIC_REPORT_SQL = f"""
+SELECT run_id, model, metric, value, printf('%.3f', value) AS label
+FROM (UNPIVOT ({MODEL_METRICS_SQL}) ON accuracy, f1, precision, recall, rmse
+      INTO NAME metric VALUE value)
+"""
+
+PER_CLASS_METRICS_SQL = f"""
+SELECT run_id, model, label,
+       CASE label WHEN 0 THEN 'positive' WHEN 1 THEN 'negative' WHEN 2 THEN 'neutral' END
+         AS sentiment,
+       support, predicted, correct,
+       coalesce(correct / nullif(predicted, 0), 0) AS precision,
+       coalesce(correct / nullif(support, 0), 0) AS recall,
+       coalesce(2.0 * correct / nullif(support + predicted, 0), 0) AS f1
+FROM ({PER_CLASS_COUNTS_SQL})
+"""
+
+ACCURACY_BY_CONFIDENCE_SQL = f"""
+SELECT run_id, model, least(floor(conf * 10), 9) / 10 AS bucket, count(*) AS reviews,
+       avg(conf) AS mean_confidence, avg(CASE WHEN prediction = label THEN 1.0 ELSE 0.0 END)
+         AS accuracy
+FROM (SELECT *, list_max(probability) AS conf FROM ({DISTINCT_SCORES_SQL}))
+GROUP BY ALL
+"""
+
+PROBABILITY_CALIBRATION_SQL = f"""
+SELECT run_id, model, c AS label, least(floor(p * 10), 9) / 10 AS bucket, count(*) AS entries,
+       avg(p) AS mean_probability, avg(CASE WHEN label = c THEN 1.0 ELSE 0.0 END) AS observed_rate
+FROM (SELECT run_id, model, label, generate_subscripts(probability, 1) - 1.0 AS c,
+             unnest(probability) AS p
+      FROM ({DISTINCT_SCORES_SQL}))
+GROUP BY ALL
+"""
+
+MODEL_AGREEMENT_SQL = f"""
+WITH s AS ({DISTINCT_SCORES_SQL})
+SELECT a.run_id, a.model AS model_a, b.model AS model_b, count(*) AS reviews,
+       count(*) FILTER (WHERE a.prediction = b.prediction) AS agree,
+       count(*) FILTER (WHERE a.prediction = b.prediction) / count(*) AS agreement,
+       count(*) FILTER (WHERE a.prediction <> a.label AND b.prediction <> a.label) AS both_wrong
+FROM s a JOIN s b ON a.run_id = b.run_id AND a.review_id = b.review_id
+  AND a.model COLLATE "binary" < b.model COLLATE "binary"
+GROUP BY ALL
+"""

@@ -147,3 +147,14 @@ def near_duplicate_reviews(spark: SparkSession, data_dir: str, threshold: float
 
     docs = feat.apply_text_stages(current_reviews(spark, data_dir).select("review_id", "text"))
     return near_duplicate_pairs(docs, threshold)
+
+
+# Reference SQL (DuckDB dialect).
+
+LABEL_INDEX_SQL = """
+SELECT sentiment, (row_number() OVER (ORDER BY reviews DESC, sentiment) - 1)::DOUBLE AS label,
+       reviews
+FROM (SELECT CASE WHEN stars >= 4 THEN 'positive' WHEN stars = 3 THEN 'neutral'
+                  ELSE 'negative' END AS sentiment, count(*) AS reviews
+      FROM review_records GROUP BY 1)
+"""
