@@ -30,14 +30,18 @@ FEED_SCHEMA = "feed_seq bigint, source_file string, line_no bigint, landed_at ti
 
 @dataclass(frozen=True)
 class StreamSource:
-    """A folder of landed feed files; ``glob`` narrows it to matching file names."""
+    """A folder of landed feed files, searched recursively (such as one subfolder
+    per landing day); ``glob`` narrows it to matching file names."""
 
     path: str
     glob: str | None = None
     max_files_per_trigger: int | None = None
+    recursive: bool = True
 
     def read(self, spark: SparkSession) -> DataFrame:
         reader = spark.readStream.schema(FEED_SCHEMA)
+        if self.recursive:
+            reader = reader.option("recursiveFileLookup", "true")
         if self.glob:
             reader = reader.option("pathGlobFilter", self.glob)
         if self.max_files_per_trigger:

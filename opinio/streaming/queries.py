@@ -16,7 +16,7 @@ from opinio.streaming import feed_stream as fs
 
 
 def _source(data_dir: str) -> fs.StreamSource:
-    return fs.StreamSource(data_dir.rstrip("/"), glob=f"{REVIEW_FEED}.parquet")
+    return fs.StreamSource(data_dir.rstrip("/"), glob=f"{REVIEW_FEED}.parquet", recursive=False)
 
 
 def _roots(spark: SparkSession, data_dir: str, name: str) -> tuple[str, str]:
