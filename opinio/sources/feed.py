@@ -61,24 +61,20 @@ def _field_type(obj: Column, name: str) -> Column:
     return F.schema_of_variant(F.try_variant_get(obj, f"$.{name}", "variant"))
 
 
-def _field_ok(obj: Column, field: Field) -> Column:
-    t = _field_type(obj, field.name)
-    present = t.isNotNull() & (t != "VOID")
-    if field.kind == "string":
-        ok = t == "STRING"
-    elif field.kind == "double":
+def _type_ok(t: Column, value: Column, kind: str) -> Column:
+    """Whether a present field has its declared type (``t`` is its variant type)."""
+    if kind == "string":
+        return t == "STRING"
+    if kind == "double":
         ok = t.isin(*_INTEGRAL)
         for prefix in _NUMERIC_PREFIXES:
             ok = ok | t.startswith(prefix)
-    elif field.kind == "bigint":
-        ok = t.isin(*_INTEGRAL)
-    elif field.kind == "time":
-        ok = (t == "STRING") & parse_utc(
-            F.try_variant_get(obj, f"$.{field.name}", "string"), TIME_FORMAT
-        ).isNotNull()
-    else:
-        raise ValueError(field.kind)
-    return ~present | ok
+        return ok
+    if kind == "bigint":
+        return t.isin(*_INTEGRAL)
+    if kind == "time":
+        return (t == "STRING") & value.isNotNull()
+    raise ValueError(kind)
 
 
 def _field_value(obj: Column, field: Field) -> Column:
@@ -98,7 +94,9 @@ def parse_lines(
 
     ``status`` is ``empty`` for a line with no characters (and, with
     ``skip_blank``, for one of only white space), else ``accepted`` or
-    ``rejected``.  Typed fields are null unless the line is accepted.
+    ``rejected``.  Typed fields are null unless the line is accepted.  The
+    line is parsed once; each field's type and value are read once into
+    struct columns that the checks below share.
     """
     line = F.col(line_col)
     trimmed = F.regexp_replace(line, "^[ \\t\\r\\n]+|[ \\t\\r\\n]+$", "")
@@ -117,9 +115,14 @@ def parse_lines(
 
     df = lines.withColumn("_obj", obj).withColumn("_one", one_object)
     o = F.col("_obj")
+    df = df.withColumn("_t", F.struct(*[_field_type(o, f.name).alias(f.name) for f in fields]))
+    df = df.withColumn("_v", F.struct(*[_field_value(o, f).alias(f.name) for f in fields]))
+
     first_bad: Column = F.lit(None).cast("string")
     for f in reversed(fields):
-        first_bad = F.when(~_field_ok(o, f), F.lit(f.name)).otherwise(first_bad)
+        t = F.col("_t")[f.name]
+        bad = t.isNotNull() & (t != "VOID") & ~_type_ok(t, F.col("_v")[f.name], f.kind)
+        first_bad = F.when(bad, F.lit(f.name)).otherwise(first_bad)
     df = df.withColumn("field", F.when(F.col("_one"), first_bad))
     status = (
         F.when(empty, F.lit("empty"))
@@ -133,13 +136,14 @@ def parse_lines(
         .when(~F.col("_one"), F.lit("malformed"))
         .otherwise(F.lit("wrong_type")),
     )
-    df = df.withColumn(
-        "field", F.when(F.col("reason") == "wrong_type", F.col("field"))
-    )
+    df = df.withColumn("field", F.when(F.col("reason") == "wrong_type", F.col("field")))
     accepted = F.col("status") == "accepted"
     for f in fields:
-        df = df.withColumn(f.name, F.when(accepted, _field_value(o, f)))
-    return df.drop("_obj", "_one")
+        df = df.withColumn(f.name, F.when(accepted, F.col("_v")[f.name]))
+    df = df.drop("_obj", "_one", "_t", "_v")
+    # Emit the rows through a generator: filters on ``status`` stay above it
+    # instead of being pushed down with the whole parse inlined into them.
+    return df.select(F.inline(F.array(F.struct(*df.columns))))
 
 
 def accepted_reviews(feed: DataFrame, fields: tuple[Field, ...] = REVIEW_LINE_FIELDS,

@@ -37,14 +37,27 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(data_dir, name))
 
 
+def spread(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
+    """Spread an under-partitioned scan over the cluster before text-heavy work.
+
+    A scan yields one task per file split; a dataset stored as a few large
+    row groups would leave parsing, cleaning and tokenizing to one or two
+    tasks.  When the scan has fewer partitions than the cluster's default
+    parallelism the rows are dealt round-robin over that many partitions;
+    a large, well-split input is left alone, so no shuffle is added at scale.
+    """
+    target = min_partitions or df.sparkSession.sparkContext.defaultParallelism
+    return df.repartition(target) if df.rdd.getNumPartitions() < target else df
+
+
 def review_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """The typed review dump: every row, repeats and versions included."""
-    return read_table(spark, data_dir, REVIEW_RECORDS)
+    return spread(read_table(spark, data_dir, REVIEW_RECORDS))
 
 
 def review_feed(spark: SparkSession, data_dir: str) -> DataFrame:
     """Landed JSON lines with their sequence number and landing time."""
-    return read_table(spark, data_dir, REVIEW_FEED)
+    return spread(read_table(spark, data_dir, REVIEW_FEED))
 
 
 def businesses(spark: SparkSession, data_dir: str) -> DataFrame:
