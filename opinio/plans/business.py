@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from opinio.operators import business as biz
-from opinio.plans.reviews import current_reviews
+from opinio.plans.reviews import CURRENT_ROWS_SQL, current_reviews
 from opinio.sources.tables import businesses
 
 
@@ -46,10 +46,8 @@ def rolling_business_rating(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # Reference SQL (DuckDB dialect) for the business queries.
 
-_CURRENT = """
-WITH distinct_rows AS (SELECT DISTINCT * FROM review_records),
-latest AS (SELECT review_id, max(ingested_at) AS ingested_at FROM distinct_rows GROUP BY 1),
-cur AS (SELECT d.* FROM distinct_rows d JOIN latest USING (review_id, ingested_at))
+_CURRENT = f"""
+WITH cur AS ({CURRENT_ROWS_SQL})
 """
 _SENTIMENT = (
     "CASE WHEN stars >= 4 THEN 'positive' WHEN stars = 3 THEN 'neutral' ELSE 'negative' END"

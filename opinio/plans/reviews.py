@@ -190,14 +190,23 @@ STARS_DISTRIBUTION_SQL = """
 SELECT stars, count(*) AS reviews FROM review_records GROUP BY 1 ORDER BY 1 NULLS FIRST
 """
 
-REVIEW_DEDUP_LATEST_SQL = """
-WITH distinct_rows AS (SELECT DISTINCT * FROM review_records),
-latest AS (
-  SELECT review_id, max(ingested_at) AS ingested_at, count(*) AS versions
-  FROM distinct_rows GROUP BY review_id)
-SELECT d.review_id, d.user_id, d.business_id, d.stars, d.useful, d.funny, d.cool, d.text,
-       d.posted_at, d.ingested_at, l.versions
-FROM distinct_rows d JOIN latest l USING (review_id, ingested_at)
+# The current row of each review id: latest ingested_at, ties broken by the
+# remaining columns in descending order with nulls lowest.
+CURRENT_ROWS_SQL = """
+SELECT * EXCLUDE (rn) FROM (
+  SELECT *, row_number() OVER (PARTITION BY review_id ORDER BY ingested_at DESC,
+           user_id DESC NULLS LAST, business_id DESC NULLS LAST, stars DESC NULLS LAST,
+           useful DESC NULLS LAST, funny DESC NULLS LAST, cool DESC NULLS LAST,
+           text DESC NULLS LAST, posted_at DESC NULLS LAST) AS rn,
+         count(*) OVER (PARTITION BY review_id) AS versions
+  FROM (SELECT DISTINCT * FROM review_records))
+WHERE rn = 1
+"""
+
+REVIEW_DEDUP_LATEST_SQL = f"""
+SELECT review_id, user_id, business_id, stars, useful, funny, cool, text, posted_at,
+       ingested_at, versions
+FROM ({CURRENT_ROWS_SQL})
 """
 
 DUPLICATE_REVIEW_REPORT_SQL = """
@@ -229,7 +238,8 @@ SENTIMENT_FLIPS_SQL = f"""
 WITH d AS (SELECT DISTINCT * FROM review_records),
 per_id AS (
   SELECT review_id, count(*) AS n, count(DISTINCT ingested_at) AS times,
-         arg_min(stars, ingested_at) AS from_stars, arg_max(stars, ingested_at) AS to_stars,
+         arg_min_null(stars, ingested_at) AS from_stars,
+         arg_max_null(stars, ingested_at) AS to_stars,
          min(ingested_at) AS first_ingested_at, max(ingested_at) AS last_ingested_at
   FROM d GROUP BY review_id)
 SELECT * FROM (

@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
+import os
+
 import pytest
 
 from opinio.plans import business, reviews, scores, text
 from tests.compare import assert_same, duck
+from tests.conftest import data_root
 
 CASES = [
     (reviews.review_projection, reviews.REVIEW_PROJECTION_SQL),
@@ -47,11 +50,30 @@ def con(sf001):
     return duck(sf001)
 
 
+@pytest.fixture(scope="module")
+def odd_dir():
+    """The small copy of the tables with nulls, repeated rows and repeated keys."""
+    path = os.path.join(data_root(), "odd")
+    if not os.path.isdir(path):
+        pytest.skip("no odd folder next to the scale folders")
+    return path
+
+
+@pytest.fixture(scope="module")
+def odd_con(odd_dir):
+    return duck(odd_dir)
+
+
 @pytest.mark.parametrize("query,sql", CASES, ids=[q.__name__ for q, _ in CASES])
 def test_matches_reference_sql(spark, sf001, con, query, sql):
     assert_same(query(spark, sf001), con, sql)
 
 
+@pytest.mark.parametrize("query,sql", CASES, ids=[q.__name__ for q, _ in CASES])
+def test_matches_reference_sql_on_odd_rows(spark, odd_dir, odd_con, query, sql):
+    assert_same(query(spark, odd_dir), odd_con, sql)
+
+
 def test_landing_report_counts(spark, sf001, con):
     from opinio.plans import feed
 
