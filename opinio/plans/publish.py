@@ -10,7 +10,7 @@ from opinio.operators import evaluation as ev
 from opinio.plans import scores as sc
 from opinio.plans.reviews import review_sample
 from opinio.session import output_path
-from opinio.sources.documents import Collection
+from opinio.sources.documents import Collection, stage
 
 DEFAULT_PROJECT = "Review sentiment analytics"
 DEFAULT_LINEAGE = "reviews -> Spark -> features -> models -> evaluation -> collections"
@@ -73,12 +73,22 @@ def publish_summary(spark: SparkSession, data_dir: str, project: str = DEFAULT_P
 
 
 def publish_results(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Publish reviews, metrics and summary; documents per collection after the run."""
-    outputs = {
-        "reviews": publish_reviews(spark, data_dir),
-        "metrics": publish_metrics(spark, data_dir),
-        "summary": publish_summary(spark, data_dir),
+    """Publish reviews, metrics and summary; documents per collection after the run.
+
+    All three document sets are computed and staged before any collection
+    is replaced, so a failing input leaves every collection as it was.
+    """
+    winners = run_metrics(spark, data_dir).where(F.col("best"))
+    staged = {
+        "reviews": stage(review_sample(spark, data_dir, 1000)),
+        "metrics": stage(run_metrics(spark, data_dir).select(*METRIC_DOC_COLUMNS)),
+        "summary": stage(summary_row(winners, DEFAULT_PROJECT, DEFAULT_LINEAGE)),
     }
+    outputs = {}
+    for name, docs in staged.items():
+        target = collection(spark, name)
+        target.write_staged(docs)
+        outputs[name] = target.read(spark, docs.schema)
     counts = None
     for name, docs in outputs.items():
         part = docs.agg(F.count(F.lit(1)).alias("documents")).select(

@@ -266,3 +266,31 @@ FROM review_records
 WHERE text IS NOT NULL AND NOT regexp_full_match(text, '[ \t\n\x0B\f\r]*')
 GROUP BY text HAVING count(DISTINCT review_id) >= 2
 """
+
+DATA_QUALITY_PROFILE_SQL = r"""
+WITH t AS (SELECT count(*) AS n FROM review_records),
+cols AS (
+  SELECT 'review_id' AS column_name, count(*) FILTER (WHERE review_id IS NULL) AS nulls,
+         0 AS invalid, count(DISTINCT review_id) AS "distinct" FROM review_records
+  UNION ALL SELECT 'user_id', count(*) FILTER (WHERE user_id IS NULL), 0,
+         count(DISTINCT user_id) FROM review_records
+  UNION ALL SELECT 'business_id', count(*) FILTER (WHERE business_id IS NULL), 0,
+         count(DISTINCT business_id) FROM review_records
+  UNION ALL SELECT 'stars', count(*) FILTER (WHERE stars IS NULL),
+         count(*) FILTER (WHERE isnan(stars) OR stars NOT IN (1, 2, 3, 4, 5)),
+         count(DISTINCT stars) FROM review_records
+  UNION ALL SELECT 'useful', count(*) FILTER (WHERE useful IS NULL),
+         count(*) FILTER (WHERE useful < 0), count(DISTINCT useful) FROM review_records
+  UNION ALL SELECT 'funny', count(*) FILTER (WHERE funny IS NULL),
+         count(*) FILTER (WHERE funny < 0), count(DISTINCT funny) FROM review_records
+  UNION ALL SELECT 'cool', count(*) FILTER (WHERE cool IS NULL),
+         count(*) FILTER (WHERE cool < 0), count(DISTINCT cool) FROM review_records
+  UNION ALL SELECT 'text', count(*) FILTER (WHERE text IS NULL),
+         count(*) FILTER (WHERE regexp_full_match(text, '[ \t\n\x0B\f\r]*')),
+         count(DISTINCT text) FROM review_records
+  UNION ALL SELECT 'posted_at', count(*) FILTER (WHERE posted_at IS NULL), 0,
+         count(DISTINCT posted_at) FROM review_records
+  UNION ALL SELECT 'ingested_at', count(*) FILTER (WHERE ingested_at IS NULL), 0,
+         count(DISTINCT ingested_at) FROM review_records)
+SELECT column_name, n AS rows, nulls, invalid, "distinct" FROM cols, t
+"""

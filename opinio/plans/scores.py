@@ -179,3 +179,16 @@ FROM s a JOIN s b ON a.run_id = b.run_id AND a.review_id = b.review_id
   AND a.model COLLATE "binary" < b.model COLLATE "binary"
 GROUP BY ALL
 """
+
+METRIC_CHANGE_SQL = f"""
+WITH m AS ({MODEL_METRICS_SQL}),
+r AS (SELECT run_id, max(scored_at) AS run_time FROM model_scores GROUP BY 1),
+o AS (
+  SELECT m.*, lag(run_id) OVER w AS previous_run_id, lag(accuracy) OVER w AS pa,
+         lag(f1) OVER w AS pf, lag(rmse) OVER w AS pr
+  FROM m JOIN r USING (run_id) WINDOW w AS (PARTITION BY model ORDER BY run_time, run_id))
+SELECT model, run_id, previous_run_id, round(accuracy - pa, 3) AS accuracy_change,
+       round(f1 - pf, 3) AS f1_change, round(rmse - pr, 3) AS rmse_change,
+       round(accuracy - pa, 3) < -0.01 AS regressed
+FROM o WHERE previous_run_id IS NOT NULL
+"""

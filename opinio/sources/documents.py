@@ -20,6 +20,12 @@ from pyspark.sql import DataFrame, SparkSession
 from opinio.session import work_root
 
 
+def stage(docs: DataFrame) -> DataFrame:
+    """Compute documents once into the checkpoint folder, cutting their lineage."""
+    work_root(docs.sparkSession)
+    return docs.checkpoint(eager=True)
+
+
 @dataclass(frozen=True)
 class Collection:
     """Where a collection lives and how to write it."""
@@ -36,8 +42,10 @@ class Collection:
 
     def replace(self, docs: DataFrame) -> None:
         """Materialize ``docs``, then overwrite the collection with them."""
-        work_root(docs.sparkSession)
-        staged = docs.checkpoint(eager=True)
+        self.write_staged(stage(docs))
+
+    def write_staged(self, staged: DataFrame) -> None:
+        """Overwrite the collection with documents already materialized by ``stage``."""
         writer = staged.write.format(self.format).options(**self._options()).mode("overwrite")
         if self.path is None:
             writer.save()
