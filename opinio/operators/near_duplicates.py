@@ -1,26 +1,36 @@
 """Near-duplicate reviews by Jaccard similarity of their token sets.
 
-MinHash with banding (locality-sensitive hashing), all in built-in
-expressions:
+MinHash with banding (locality-sensitive hashing), verified exactly:
 
 1. each review's set of distinct non-empty filtered tokens gets a
    collision-safe id (SHA-256 of its sorted JSON form); reviews with the
    very same set are pairs with similarity 1 and need no hashing;
-2. every distinct set gets ``bands * rows`` MinHash values, computed with
-   ``transform`` / ``array_min`` over seeded ``xxhash64``;
-3. sets sharing any band key become candidates -- an equi-join on the band
-   key, never a cross join;
+2. each token is hashed once in the JVM (``xxhash64``); a vectorised pandas
+   UDF turns a set's token hashes into ``bands * rows`` MinHash values with
+   multiply-shift hashing (NumPy, one matrix per set);
+3. sets sharing a band key *and* a length class become candidates -- an
+   equi-join, never a cross join.  Two sets with similarity >= t have sizes
+   within a factor t, so each set is keyed under its geometric length class
+   and the next one, which splits the buckets of common band keys;
 4. candidates are verified with the exact Jaccard similarity
    (``array_intersect`` / ``array_union``), so every returned pair is a
-   true pair with its exact score; with 20 bands of 5 rows a pair at
-   similarity 0.8 is missed with probability about 0.0004.
+   true pair with its exact score.  With 40 bands of 8 rows a pair at
+   similarity 0.8 is missed with probability about 0.0006, while pairs at
+   0.5 become candidates with probability about 0.15.
 """
 
 from __future__ import annotations
 
+import math
+
+import numpy as np
+import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+BANDS = 40
+ROWS = 8
+
 
 def token_sets(docs: DataFrame, tokens_col: str = "filtered_words", key: str = "review_id",
                min_tokens: int = 5) -> DataFrame:
@@ -33,13 +43,31 @@ def token_sets(docs: DataFrame, tokens_col: str = "filtered_words", key: str = "
     )
 
 
-def minhash_bands(sets: DataFrame, bands: int = 20, rows: int = 5, seed: int = 42) -> DataFrame:
+def _minhash_udf(n_hashes: int, seed: int):
+    """A pandas UDF: array of 64-bit token hashes -> ``n_hashes`` MinHash values."""
+    rng = np.random.default_rng(seed)
+    mult = rng.integers(1, 2**63, size=n_hashes, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
+    add = rng.integers(0, 2**63, size=n_hashes, dtype=np.uint64)
+    shift = np.uint64(32)
+
+    @F.pandas_udf("array<bigint>")
+    def minhash(hashes: pd.Series) -> pd.Series:
+        out = []
+        for h in hashes:
+            x = np.asarray(h, dtype=np.int64).view(np.uint64)
+            with np.errstate(over="ignore"):
+                values = (mult[:, None] * x[None, :] + add[:, None]) >> shift
+            out.append(values.min(axis=1).astype(np.int64))
+        return pd.Series(out)
+
+    return minhash
+
+
+def minhash_bands(sets: DataFrame, bands: int = BANDS, rows: int = ROWS, seed: int = 42
+                  ) -> DataFrame:
     """One row per distinct set and band: ``(set_id, band, band_key)``."""
-    seeds = F.array(*[F.lit(seed * 1000003 + i) for i in range(bands * rows)])
-    signature = F.transform(
-        seeds, lambda s: F.array_min(F.transform(F.col("tokens"), lambda t: F.xxhash64(s, t)))
-    )
-    signed = sets.select("set_id", signature.alias("sig"))
+    hashes = F.transform("tokens", lambda t: F.xxhash64(t))
+    signed = sets.select("set_id", _minhash_udf(bands * rows, seed)(hashes).alias("sig"))
     band_keys = F.array(*[
         F.struct(F.lit(b).alias("band"),
                  F.xxhash64(F.lit(b), F.slice("sig", b * rows + 1, rows)).alias("band_key"))
@@ -56,18 +84,35 @@ def jaccard(a: str, b: str):
 
 
 def near_duplicate_pairs(docs: DataFrame, threshold: float = 0.8, tokens_col: str = "filtered_words",
-                         key: str = "review_id", min_tokens: int = 5, bands: int = 20,
-                         rows: int = 5) -> DataFrame:
-    """Pairs ``key_a < key_b`` whose token sets have Jaccard similarity >= ``threshold``."""
-    members = token_sets(docs, tokens_col, key, min_tokens)
-    distinct_sets = members.select("set_id", "tokens").dropDuplicates(["set_id"])
-
-    band_rows = minhash_bands(distinct_sets, bands, rows)
-    left = band_rows.select("band", "band_key", F.col("set_id").alias("set_a"))
-    right = band_rows.select("band", "band_key", F.col("set_id").alias("set_b"))
+                         key: str = "review_id", min_tokens: int = 5, bands: int = BANDS,
+                         rows: int = ROWS) -> DataFrame:
+    """Pairs ``key_a < key_b`` whose token sets have Jaccard similarity >= ``threshold``.
+
+    The token sets feed several branches of the plan, so they are computed
+    once and checkpointed to the shared checkpoint folder, as are the
+    distinct sets that carry the MinHash work.
+    """
+    from opinio.session import ship_package, work_root
+
+    spark = docs.sparkSession
+    work_root(spark)
+    ship_package(spark)
+    members = token_sets(docs, tokens_col, key, min_tokens).checkpoint(eager=True)
+    distinct_sets = members.select("set_id", "tokens", F.size("tokens").alias("n")).dropDuplicates(
+        ["set_id"]).checkpoint(eager=True)
+
+    length_class = F.floor(F.log(F.col("n")) / math.log(1.0 / threshold))
+    keyed = minhash_bands(distinct_sets, bands, rows).join(
+        distinct_sets.select("set_id", "n", F.explode(F.array(length_class, length_class + 1))
+                             .alias("length_class")), "set_id")
+    left = keyed.select("band", "band_key", "length_class", F.col("set_id").alias("set_a"),
+                        F.col("n").alias("na"))
+    right = keyed.select("band", "band_key", "length_class", F.col("set_id").alias("set_b"),
+                         F.col("n").alias("nb"))
     candidates = (
-        left.join(right, ["band", "band_key"])
-        .where(F.col("set_a") < F.col("set_b"))
+        left.join(right, ["band", "band_key", "length_class"])
+        .where((F.col("set_a") < F.col("set_b"))
+               & (F.least("na", "nb") >= F.greatest("na", "nb") * threshold))
         .select("set_a", "set_b")
         .distinct()
     )
