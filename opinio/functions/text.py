@@ -17,9 +17,13 @@ def clean_text(text: Column | str = "text") -> Column:
     """Delete all but ASCII letters and the six whitespace characters, then lower-case.
 
     Deleted characters leave no gap and whitespace is neither trimmed nor
-    collapsed; null stays null.
+    collapsed; null stays null.  The runs of kept characters are extracted
+    and joined rather than deleting the rest with ``regexp_replace``: same
+    result, but it scales with the executor threads where a replacement per
+    deleted character did not.
     """
-    return F.lower(F.regexp_replace(_col(text), "[^a-zA-Z \\t\\n\\x0B\\f\\r]", ""))
+    kept = F.regexp_extract_all(_col(text), F.lit("[a-zA-Z \\t\\n\\x0B\\f\\r]+"), 0)
+    return F.lower(F.array_join(kept, ""))
 
 
 def is_blank(text: Column | str = "text") -> Column:

@@ -66,7 +66,7 @@ def train_models(processed: DataFrame, run_root: str, seed: int = 42,
     train = stored.where(F.col("split") == "train").persist(StorageLevel.MEMORY_AND_DISK)
     test = stored.where(F.col("split") == "test")
     try:
-        fitted = {name: mdl.classifier(name, seed).fit(train) for name in names}
+        fitted = fit_concurrently(train, names, seed)
     finally:
         train.unpersist()
 
@@ -95,6 +95,20 @@ def train_models(processed: DataFrame, run_root: str, seed: int = 42,
                        features_path, predictions_path)
 
 
+def fit_concurrently(train: DataFrame, names: tuple[str, ...], seed: int = 42) -> dict:
+    """Fit the named classifiers on ``train`` at the same time.
+
+    The fits are independent; submitting them from separate driver threads
+    lets Spark run their jobs side by side instead of leaving executors idle
+    between one model's small iterations.
+    """
+    from concurrent.futures import ThreadPoolExecutor
+
+    with ThreadPoolExecutor(max_workers=max(1, len(names))) as pool:
+        futures = {name: pool.submit(mdl.classifier(name, seed).fit, train) for name in names}
+        return {name: f.result() for name, f in futures.items()}
+
+
 def input_fingerprint(spark: SparkSession, path: str) -> str:
     """A short digest of a dataset's location, size and modification time."""
     sc = spark.sparkContext
