@@ -46,7 +46,7 @@ def heavy_hitters(tokens: DataFrame, min_share: float = 0.005,
 
     Token counts combine map-side; the total is a scalar subquery.
     """
-    exploded = tokens.select(F.explode(tokens_col).alias("token")).where(F.col("token") != "")
+    exploded = tokens.select(F.explode_outer(tokens_col).alias("token")).where(F.col("token") != "")
     counts = exploded.groupBy("token").agg(F.count(F.lit(1)).alias("occurrences"))
     total = counts.select(F.sum("occurrences")).scalar()
     return counts.where(F.col("occurrences") >= total * min_share)
@@ -58,7 +58,7 @@ def approx_vocabulary(tokens: DataFrame, rsd: float = 0.01,
 
     A rollup evaluates both levels from one HLL++ sketch pass.
     """
-    exploded = tokens.select("sentiment", F.explode(tokens_col).alias("token")).where(
+    exploded = tokens.select("sentiment", F.explode_outer(tokens_col).alias("token")).where(
         F.col("token") != ""
     )
     return (

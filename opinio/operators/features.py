@@ -86,11 +86,19 @@ def fit_features(train: DataFrame, text_col: str = "text",
 
 def vector_entries(df: DataFrame, vec_col: str, value_name: str,
                    keep: tuple[str, ...] = ()) -> DataFrame:
-    """One row per stored entry of a sparse vector: ``bucket`` and the value."""
+    """One row per stored entry of a sparse vector: ``bucket`` and the value.
+
+    ``explode_outer`` plus a filter on its output keeps Spark from inferring
+    a non-empty-array filter that it would push below the feature stages,
+    evaluating them twice.
+    """
     v = F.unwrap_udt(F.col(vec_col))
-    return df.select(
-        *keep, F.explode(F.arrays_zip(v["indices"].alias("b"), v["values"].alias("w"))).alias("_e")
-    ).select(*keep, F.col("_e.b").alias("bucket"), F.col("_e.w").alias(value_name))
+    entries = F.arrays_zip(v["indices"].alias("b"), v["values"].alias("w"))
+    return (
+        df.select(*keep, F.explode_outer(entries).alias("_e"))
+        .where(F.col("_e").isNotNull())
+        .select(*keep, F.col("_e.b").alias("bucket"), F.col("_e.w").alias(value_name))
+    )
 
 
 def document_frequencies(hashed: DataFrame, vec_col: str = "rawFeatures",
@@ -116,17 +124,22 @@ def document_frequencies(hashed: DataFrame, vec_col: str = "rawFeatures",
 def term_statistics(tokens: DataFrame, tokens_col: str = "filtered_words") -> DataFrame:
     """Per distinct token: documents containing it and total occurrences.
 
-    Each row is one document.  Occurrences come from all tokens and
-    document counts from each row's distinct tokens; both streams meet in
-    one aggregation that combines map-side, so a very common token costs one
-    row per task in the shuffle.
+    Each row is one document.  Every row emits one (token, 1, 0) entry per
+    token and one (token, 0, 1) entry per distinct token, through a single
+    outer generator (no inferred filter re-runs the text stages), so the
+    text is tokenized once; one aggregation that combines
+    map-side then sums both, and a very common token costs one row per task
+    in the shuffle.
     """
     t = F.col(tokens_col)
-    occurrences = tokens.select(F.explode(t).alias("token"), F.lit(1).alias("_occ"),
-                                F.lit(0).alias("_doc"))
-    documents = tokens.select(F.explode(F.array_distinct(t)).alias("token"),
-                              F.lit(0).alias("_occ"), F.lit(1).alias("_doc"))
-    return occurrences.unionByName(documents).groupBy("token").agg(
+    entries = F.concat(
+        F.transform(t, lambda x: F.struct(x.alias("token"), F.lit(1).alias("_occ"),
+                                          F.lit(0).alias("_doc"))),
+        F.transform(F.array_distinct(t), lambda x: F.struct(x.alias("token"), F.lit(0).alias("_occ"),
+                                                            F.lit(1).alias("_doc"))),
+    )
+    return tokens.select(F.inline_outer(entries)).where(F.col("token").isNotNull()).groupBy(
+        "token").agg(
         F.sum("_doc").cast("long").alias("documents"),
         F.sum("_occ").cast("long").alias("occurrences"),
     )

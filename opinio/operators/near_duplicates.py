@@ -36,8 +36,12 @@ def token_sets(docs: DataFrame, tokens_col: str = "filtered_words", key: str = "
                min_tokens: int = 5) -> DataFrame:
     """``(key, set_id, tokens)`` for documents with at least ``min_tokens`` distinct tokens."""
     tokens = F.array_sort(F.array_distinct(F.filter(F.col(tokens_col), lambda t: t != "")))
+    # The outer generator keeps the size filter from being pushed below the
+    # text stages, which would run them twice.
+    sets = docs.select(F.inline_outer(F.array(F.struct(F.col(key).alias(key),
+                                                       tokens.alias("tokens")))))
     return (
-        docs.select(key, tokens.alias("tokens"))
+        sets
         .where(F.size("tokens") >= min_tokens)
         .withColumn("set_id", F.sha2(F.to_json("tokens"), 256))
     )
@@ -73,7 +77,7 @@ def minhash_bands(sets: DataFrame, bands: int = BANDS, rows: int = ROWS, seed: i
                  F.xxhash64(F.lit(b), F.slice("sig", b * rows + 1, rows)).alias("band_key"))
         for b in range(bands)
     ])
-    return signed.select("set_id", F.explode(band_keys).alias("_b")).select(
+    return signed.select("set_id", F.explode_outer(band_keys).alias("_b")).select(
         "set_id", "_b.band", "_b.band_key")
 
 

@@ -69,10 +69,12 @@ def top_terms_by_sentiment(spark: SparkSession, data_dir: str, k: int = 20) -> D
     window, so a class with a huge vocabulary never lands in one task whole.
     """
     toks = _with_text_stages(spark, data_dir).select(
-        "sentiment", F.explode("filtered_words").alias("token")
+        "sentiment", F.explode_outer("filtered_words").alias("token")
     ).where(F.col("token") != "")
     counts = toks.groupBy("sentiment", "token").agg(F.count(F.lit(1)).alias("occurrences"))
-    totals = toks.groupBy("sentiment").agg(F.count(F.lit(1)).alias("_total"))
+    # Totals come from the per-token counts, so both branches share one
+    # exchange and the text is tokenized once.
+    totals = counts.groupBy("sentiment").agg(F.sum("occurrences").alias("_total"))
     w = Window.partitionBy("sentiment").orderBy(F.col("occurrences").desc(), F.col("token"))
     top = counts.withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= k)
     return top.join(totals, "sentiment").select(

@@ -143,7 +143,7 @@ def parse_lines(
     df = df.drop("_obj", "_one", "_t", "_v")
     # Emit the rows through a generator: filters on ``status`` stay above it
     # instead of being pushed down with the whole parse inlined into them.
-    return df.select(F.inline(F.array(F.struct(*df.columns))))
+    return df.select(F.inline_outer(F.array(F.struct(*df.columns))))
 
 
 def accepted_reviews(feed: DataFrame, fields: tuple[Field, ...] = REVIEW_LINE_FIELDS,
