@@ -164,3 +164,24 @@ def rejected_lines(feed: DataFrame, fields: tuple[Field, ...] = REVIEW_LINE_FIEL
     return parsed.where(F.col("status") == "rejected").select(
         "feed_seq", "source_file", "line_no", "landed_at", "line", "reason", "field"
     )
+
+
+def read_json_lines(spark, path: str) -> DataFrame:
+    """Raw JSON Lines files (any Hadoop URI or glob) as feed rows.
+
+    Returns ``feed_seq, source_file, line_no, landed_at, line``: the file
+    comes from the scan's metadata and ``landed_at`` is the file's
+    modification time.  ``feed_seq`` is unique within the read but not
+    stable across reads; ``line_no`` is null because splits of one file are
+    read independently.  Nothing is inferred: each line stays text until
+    ``parse_lines`` applies the declared schema.
+    """
+    text = spark.read.text(path).select("value", "_metadata.file_path",
+                                        "_metadata.file_modification_time")
+    return text.select(
+        F.monotonically_increasing_id().alias("feed_seq"),
+        F.col("file_path").alias("source_file"),
+        F.lit(None).cast("long").alias("line_no"),
+        F.col("file_modification_time").alias("landed_at"),
+        F.regexp_replace("value", "\r$", "").alias("line"),
+    )

@@ -97,3 +97,12 @@ def test_feed_classes_cover_every_line(spark, sf001):
     acc = fp.accepted_reviews(feed).select("feed_seq")
     rej = fp.rejected_lines(feed).select("feed_seq")
     assert acc.intersect(rej).count() == 0
+
+
+def test_raw_json_lines_files(spark, scratch_dir):
+    path = f"{scratch_dir}/review.json"
+    with open(path, "w", encoding="utf-8") as out:
+        out.write("\n".join(DIRTY[:6]) + "\n")
+    result = prepare_feed(fp.read_json_lines(spark, path), f"{scratch_dir}/p", f"{scratch_dir}/r")
+    assert sorted(r.review_id for r in result.processed.collect()) == ["a", "b", "c"]
+    assert sorted(r.line for r in result.rejects.collect()) == sorted([DIRTY[3], DIRTY[5]])
