@@ -1,8 +1,11 @@
 """Review versions: exact repeats, edits and the current row per review id.
 
 The dump holds exact repeats and edited versions of a review under the same
-id.  All operators here group by ``review_id`` once; the id is close to
-unique, so this shuffle spreads evenly whatever the business or user skew.
+id.  Each operator hash-partitions the rows by ``review_id`` once: removing
+exact repeats (keyed on all columns, which include the id) and grouping by
+id then both run inside that partitioning, so the plan has one shuffle
+instead of one per step.  The id is close to unique, so the shuffle spreads
+evenly whatever the business or user skew.
 """
 
 from __future__ import annotations
@@ -23,7 +26,7 @@ def latest_versions(records: DataFrame, key: str = "review_id",
     """
     cols = records.columns
     others = [c for c in cols if c not in (key, order)]
-    distinct_rows = records.dropDuplicates()
+    distinct_rows = records.repartition(key).dropDuplicates()
     latest = distinct_rows.groupBy(key).agg(
         F.max(F.struct(order, *others)).alias("_row"),
         F.count(F.lit(1)).alias("versions"),
@@ -34,7 +37,8 @@ def latest_versions(records: DataFrame, key: str = "review_id",
 
 def duplicate_report(records: DataFrame) -> DataFrame:
     """Review ids with more than one row: rows, distinct versions, time span, rating change."""
-    versions = records.groupBy(*records.columns).agg(F.count(F.lit(1)).alias("_n"))
+    versions = records.repartition("review_id").groupBy(*records.columns).agg(
+        F.count(F.lit(1)).alias("_n"))
     return (
         versions.groupBy("review_id")
         .agg(
@@ -54,9 +58,7 @@ def sentiment_flips(records: DataFrame) -> DataFrame:
     Versions are ordered by ``ingested_at``; ids whose distinct versions
     share an ``ingested_at`` are left out, since their order is unknown.
     """
-    distinct_rows = records.select("review_id", "stars", "ingested_at", *[
-        c for c in records.columns if c not in ("review_id", "stars", "ingested_at")
-    ]).dropDuplicates()
+    distinct_rows = records.repartition("review_id").dropDuplicates()
     per_id = distinct_rows.groupBy("review_id").agg(
         F.count(F.lit(1)).alias("_n"),
         F.count_distinct("ingested_at").alias("_times"),
