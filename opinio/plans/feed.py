@@ -5,7 +5,7 @@ from __future__ import annotations
 from dataclasses import dataclass
 
 from pyspark import StorageLevel
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from opinio.functions.time import utc_date
@@ -41,27 +41,31 @@ def feed_landing_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per landing day: lines accepted, rejected, empty, re-delivered and unlabelled.
 
     A re-delivered line is a non-empty line whose exact text landed before
-    with a smaller ``feed_seq``; it is found by grouping on the line text
-    (one partial aggregate), not by comparing lines pairwise.
+    with a smaller ``feed_seq``.  Lines are counted per (SHA-256 of the
+    text, day) in one map-side-combined aggregation; a window over those
+    small rows finds the day of each text's first landing, so no line text
+    is shuffled and a line delivered very often collapses before the shuffle.
     """
     feed = review_feed(spark, data_dir)
     parsed = fp.parse_lines(feed.select("feed_seq", "landed_at", "line"))
-    first = parsed.where(F.col("line") != "").groupBy("line").agg(
-        F.min("feed_seq").alias("_first_seq")
-    )
-    flagged = parsed.join(first, "line", "left").select(
-        utc_date("landed_at").alias("day"),
-        "status",
-        (F.col("_first_seq").isNotNull() & (F.col("feed_seq") > F.col("_first_seq"))).alias("_rep"),
-        ((F.col("status") == "accepted") & F.col("stars").isNull()).alias("_unl"),
-    )
-    return flagged.groupBy("day").agg(
+    status = F.col("status")
+    per_text_day = parsed.groupBy(
+        F.sha2("line", 256).alias("_h"), utc_date("landed_at").alias("day")
+    ).agg(
         F.count(F.lit(1)).alias("lines"),
-        F.count_if(F.col("status") == "accepted").alias("accepted"),
-        F.count_if(F.col("status") == "rejected").alias("rejected"),
-        F.count_if(F.col("status") == "empty").alias("empty"),
-        F.count_if("_rep").alias("repeated"),
-        F.count_if("_unl").alias("unlabelled"),
+        F.count_if(status == "accepted").alias("accepted"),
+        F.count_if(status == "rejected").alias("rejected"),
+        F.count_if(status == "empty").alias("empty"),
+        F.count_if((status == "accepted") & F.col("stars").isNull()).alias("unlabelled"),
+        F.count_if(F.col("line") != "").alias("_nonempty"),
+        F.min("feed_seq").alias("_first"),
+    )
+    first_anywhere = F.min("_first").over(Window.partitionBy("_h"))
+    holds_first = (F.col("_first") == first_anywhere).cast("long")
+    repeated = F.greatest(F.col("_nonempty") - holds_first, F.lit(0))
+    return per_text_day.withColumn("repeated", repeated).groupBy("day").agg(
+        *[F.sum(c).cast("long").alias(c) for c in
+          ("lines", "accepted", "rejected", "empty", "repeated", "unlabelled")]
     )
 
 
