@@ -84,6 +84,33 @@ def fit_features(train: DataFrame, text_col: str = "text",
     return Pipeline(stages=stages).fit(train)
 
 
+def fit_and_featurize(rows: DataFrame, fit_filter=None, text_col: str = "text",
+                      num_features: int = NUM_FEATURES, with_label: bool = True,
+                      labels: list[str] | None = None):
+    """Fit label dictionary and IDF on the rows passing ``fit_filter``; featurize all rows.
+
+    The text stages run once: the hashed term frequencies are persisted,
+    then the label counts, the IDF fit and the weighting all read them.
+    Returns ``(model, featurized, release)``; call ``release()`` once the
+    featurized rows have been written.
+    """
+    from pyspark import StorageLevel
+    from pyspark.ml.feature import IDF
+
+    stages = text_stages(text_col, num_features)
+    hashed = PipelineModel(stages).transform(rows).drop("text_input", "words").persist(
+        StorageLevel.MEMORY_AND_DISK)
+    fit_rows = hashed if fit_filter is None else hashed.where(fit_filter)
+    front: list = []
+    if with_label:
+        indexer = label_indexer(labels if labels is not None else class_order(fit_rows))
+        front.append(indexer)
+    idf_model = IDF(inputCol="rawFeatures", outputCol="features", minDocFreq=0).fit(fit_rows)
+    model = PipelineModel([*front, *stages, idf_model])
+    out = idf_model.transform(front[0].transform(hashed) if front else hashed)
+    return model, out, hashed.unpersist
+
+
 def vector_entries(df: DataFrame, vec_col: str, value_name: str,
                    keep: tuple[str, ...] = ()) -> DataFrame:
     """One row per stored entry of a sparse vector: ``bucket`` and the value.

@@ -94,19 +94,23 @@ def approx_vocabulary_size(spark: SparkSession, data_dir: str) -> DataFrame:
 # ---------------------------------------------------------------- feature jobs
 
 
-def featurize(processed: DataFrame, features_path: str, model_path: str | None = None,
-              fit_rows: DataFrame | None = None) -> DataFrame:
-    """Fit label dictionary and IDF (on ``fit_rows``, default all rows), store features.
+def featurize(processed: DataFrame, features_path: str, model_path: str | None = None
+              ) -> DataFrame:
+    """Fit label dictionary and IDF on all rows and store the features.
 
     Writes ``review_id, label, features`` as Parquet (the label column keeps
     its class names as ML metadata) and, when ``model_path`` is given, the
     fitted PipelineModel.  Returns the stored table read back.
     """
-    model = feat.fit_features(fit_rows if fit_rows is not None else processed)
+    model, featurized, release = feat.fit_and_featurize(processed.select("review_id", "text",
+                                                                         "sentiment"))
+    try:
+        featurized.select("review_id", "label", "features").write.mode("overwrite").parquet(
+            features_path)
+    finally:
+        release()
     if model_path:
         model.write().overwrite().save(model_path)
-    out = model.transform(processed).select("review_id", "label", "features")
-    out.write.mode("overwrite").parquet(features_path)
     return processed.sparkSession.read.parquet(features_path)
 
 

@@ -55,13 +55,16 @@ def train_models(processed: DataFrame, run_root: str, seed: int = 42,
     """
     spark = processed.sparkSession
     rows = _split_rows(processed, seed)
-    train_rows = rows.where(F.col("split") == "train")
-    labels = feat.class_order(train_rows)
-    feature_model = feat.fit_features(train_rows, labels=labels)
+    feature_model, featurized, release = feat.fit_and_featurize(
+        rows, fit_filter=F.col("split") == "train")
+    labels = list(feature_model.stages[0].labels)
 
     features_path = f"{run_root}/features"
-    feature_model.transform(rows).select("review_id", "split", "label", "features").write.mode(
-        "overwrite").parquet(features_path)
+    try:
+        featurized.select("review_id", "split", "label", "features").write.mode(
+            "overwrite").parquet(features_path)
+    finally:
+        release()
     stored = spark.read.parquet(features_path)
     train = stored.where(F.col("split") == "train").persist(StorageLevel.MEMORY_AND_DISK)
     test = stored.where(F.col("split") == "test")
@@ -144,12 +147,22 @@ def saved_model(spark: SparkSession, data_dir: str) -> PipelineModel:
 
 
 def _single_model(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Fit one classifier on training features; predictions for the test rows."""
+    """Fit one classifier on training features; predictions for the test rows.
+
+    Features are fitted on the training side, stored under the work root and
+    read back, so the returned predictions do not re-run the text stages.
+    """
     rows = review_records(spark, data_dir).select(
         "review_id", "text", sentiment("stars").alias("sentiment"),
         split_side("review_id").alias("split"))
-    feature_model = feat.fit_features(rows.where(F.col("split") == "train"))
-    features = feature_model.transform(rows).select("review_id", "split", "label", "features")
+    _, featurized, release = feat.fit_and_featurize(rows, fit_filter=F.col("split") == "train")
+    path = f"{run_root_for(spark, data_dir)}/{name.lower().replace(' ', '_')}/features"
+    try:
+        featurized.select("review_id", "split", "label", "features").write.mode(
+            "overwrite").parquet(path)
+    finally:
+        release()
+    features = spark.read.parquet(path)
     train = features.where(F.col("split") == "train").persist(StorageLevel.MEMORY_AND_DISK)
     try:
         model = mdl.classifier(name).fit(train)
