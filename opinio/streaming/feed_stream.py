@@ -289,13 +289,23 @@ def _business_delta(moves: DataFrame) -> DataFrame:
     )
 
 
+def business_table(deltas: DataFrame) -> DataFrame:
+    """Current per-business counts: the sum of every batch's deltas."""
+    return deltas.groupBy("business_id").agg(
+        *[F.sum(c).cast("long").alias(c) for c in ("reviews", "positive", "neutral", "negative")],
+        F.max("last_landed_at").alias("last_landed_at"),
+    ).where(F.col("reviews") > 0)
+
+
 def stream_business_sentiment(spark: SparkSession, source: StreamSource, out_root: str,
                               checkpoint: str, continuous: bool = False) -> DataFrame | None:
-    """Per-business review counts by class, upserted as new and edited reviews land.
+    """Per-business review counts by class, updated as new and edited reviews land.
 
     Per-review state (latest class, latest known business) lives in the
-    checkpoint; each batch turns the reviews it touched into +1/-1 moves,
-    which are added to the business table's previous version.
+    checkpoint.  Each micro-batch turns the reviews it touched into +1/-1
+    moves and appends one delta row per changed business to its own batch
+    folder (merge on read): a batch costs its own size, not the table's, and
+    a replayed batch overwrites its folder.  Reading sums the deltas.
     """
     ship_package(spark)
     rows = _accepted(source.read(spark)).where(F.col("review_id").isNotNull()).select(
@@ -303,10 +313,9 @@ def stream_business_sentiment(spark: SparkSession, source: StreamSource, out_roo
         "landed_at")
     moves = rows.groupBy("review_id").applyInPandasWithState(
         _review_moves, MOVE_SCHEMA, REVIEW_STATE_SCHEMA, "update", GroupStateTimeout.NoTimeout)
-    root = f"{out_root}/businesses"
-    merge = sinks.versioned_merge(root, lambda prev, batch: sinks.add_counts(
-        prev, _business_delta(batch), ["business_id"],
-        ["reviews", "positive", "neutral", "negative"], ["last_landed_at"]))
-    _run(moves.writeStream.outputMode("update").foreachBatch(merge), checkpoint, continuous)
-    table = sinks.read_versioned(spark, root)
-    return None if table is None else table.where(F.col("reviews") > 0)
+    root = f"{out_root}/business_deltas"
+    _run(moves.writeStream.outputMode("update").foreachBatch(
+        lambda batch, i: sinks.append_batch(_business_delta(batch), root, i)), checkpoint,
+        continuous)
+    deltas = sinks.read_appended(spark, root)
+    return None if deltas is None else business_table(deltas)
