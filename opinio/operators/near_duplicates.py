@@ -53,15 +53,27 @@ def _minhash_udf(n_hashes: int, seed: int):
     mult = rng.integers(1, 2**63, size=n_hashes, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
     add = rng.integers(0, 2**63, size=n_hashes, dtype=np.uint64)
     shift = np.uint64(32)
+    chunk_tokens = 16384
 
     @F.pandas_udf("array<bigint>")
     def minhash(hashes: pd.Series) -> pd.Series:
+        # Rows are processed in chunks of at most ``chunk_tokens`` tokens: one
+        # (n_hashes x tokens) matrix per chunk, then a per-row minimum.
         out = []
-        for h in hashes:
-            x = np.asarray(h, dtype=np.int64).view(np.uint64)
+        start = 0
+        lengths = hashes.map(len).to_numpy()
+        while start < len(hashes):
+            stop, total = start, 0
+            while stop < len(hashes) and (stop == start or total + lengths[stop] <= chunk_tokens):
+                total += lengths[stop]
+                stop += 1
+            x = np.concatenate([np.asarray(h, dtype=np.int64) for h in hashes.iloc[start:stop]])
             with np.errstate(over="ignore"):
-                values = (mult[:, None] * x[None, :] + add[:, None]) >> shift
-            out.append(values.min(axis=1).astype(np.int64))
+                values = (mult[:, None] * x.view(np.uint64)[None, :] + add[:, None]) >> shift
+            offsets = np.concatenate(([0], np.cumsum(lengths[start:stop])[:-1]))
+            mins = np.minimum.reduceat(values, offsets, axis=1).astype(np.int64)
+            out.extend(list(mins.T))
+            start = stop
         return pd.Series(out)
 
     return minhash
