@@ -72,3 +72,28 @@ def test_upsert_rerun_changes_nothing(spark, sf0001, scratch_dir):
     assert _multiset(once) == _multiset(twice)
     n_ids = once.select("review_id").distinct().count()
     assert once.count() == n_ids
+
+
+def test_upsert_follows_latest_candidate(spark, sf001):
+    """Brute-force merge in Python against the distributed merge."""
+    from opinio.functions import sentiment
+    from opinio.sources import feed as fp
+    from opinio.sources.tables import review_feed, review_records
+
+    got = {r.review_id: r for r in feed.upsert_processed_reviews(spark, sf001).collect()}
+    best = {}
+    for r in review_records(spark, sf001).select(
+            "review_id", "user_id", "stars", "text", "ingested_at").collect():
+        key = (r.ingested_at, 0, -1)
+        if r.review_id not in best or key > best[r.review_id][0]:
+            best[r.review_id] = (key, r.user_id, r.text)
+    lines = fp.parse_lines(review_feed(spark, sf001), fp.PREPARE_LINE_FIELDS, skip_blank=True)
+    for r in lines.where((F.col("status") == "accepted") & F.col("review_id").isNotNull()).select(
+            "review_id", "user_id", "text", "landed_at", "feed_seq").collect():
+        key = (r.landed_at, 1, r.feed_seq)
+        if r.review_id not in best or key > best[r.review_id][0]:
+            best[r.review_id] = (key, r.user_id, r.text)
+    assert set(got) == set(best)
+    for rid, (key, user, txt) in best.items():
+        assert got[rid].updated_at == key[0]
+        assert got[rid].user_id == user and got[rid].text == txt
