@@ -177,47 +177,50 @@ def merge_latest(candidates: DataFrame) -> DataFrame:
                                       ("updated_at", "source_rank", "source_seq", *others)])
 
 
-def upsert_feed(spark: SparkSession, feed: DataFrame, table_root: str,
-                records: DataFrame | None = None) -> DataFrame:
-    """Merge accepted feed reviews into the versioned processed table.
+ID_BUCKETS = 64
 
-    The table's latest version (or, for a new table, the dump ``records``)
-    is merged with the feed candidates and written as the next version.
-    Running again with the same feed yields the same rows.
+
+def id_bucket(buckets: int = ID_BUCKETS):
+    """Hash bucket of the review id; the processed table is partitioned by it."""
+    return F.pmod(F.xxhash64("review_id"), F.lit(buckets)).cast("int")
+
+
+def upsert_feed(spark: SparkSession, feed: DataFrame, table_path: str,
+                records: DataFrame | None = None, buckets: int = ID_BUCKETS) -> DataFrame:
+    """Merge accepted feed reviews into the processed table in place.
+
+    The table is Parquet partitioned by ``id_bucket``.  A merge reads only
+    the buckets that feed candidates fall in (partition pruning), keeps the
+    latest candidate per review id, stages the result in the checkpoint
+    folder and overwrites just those buckets (dynamic partition overwrite).
+    A new table starts from the dump ``records``.  The merge is idempotent:
+    running it again with the same feed leaves the rows unchanged, and a
+    run that fails part-way is completed by running it again.
     """
-    current = versioned.read_latest(spark, table_root)
-    if current is None:
+    from opinio.session import work_root
+
+    work_root(spark)
+    fresh = _feed_candidates(feed).withColumn("id_bucket", id_bucket(buckets))
+    if versioned.path_exists(spark, table_path):
+        touched = [r[0] for r in fresh.select("id_bucket").distinct().collect()]
+        current = spark.read.parquet(table_path).where(F.col("id_bucket").isin(touched))
+        candidates = current.unionByName(fresh)
+    else:
         if records is None:
             raise ValueError("a new table needs the review records to start from")
-        base = _record_candidates(records)
-        next_version = 0
-    else:
-        base = current
-        next_version = versioned.latest_version(spark, table_root) + 1
-    merged = merge_latest(base.unionByName(_feed_candidates(feed)))
-    versioned.write_version(merged, table_root, next_version)
-    return versioned.read_latest(spark, table_root)
+        candidates = _record_candidates(records).withColumn(
+            "id_bucket", id_bucket(buckets)).unionByName(fresh)
+    merged = merge_latest(candidates).checkpoint(eager=True)
+    merged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(
+        "id_bucket").parquet(table_path)
+    return spark.read.parquet(table_path)
 
 
 def upsert_processed_reviews(spark: SparkSession, data_dir: str,
-                             table_root: str | None = None) -> DataFrame:
-    """Merge the feed into a fresh processed table built from the dump."""
-    table_root = table_root or output_path(spark, "upsert", "processed")
-    records = review_records(spark, data_dir)
-    merged = merge_latest(_record_candidates(records).unionByName(
-        _feed_candidates(review_feed(spark, data_dir))))
-    version = (versioned.latest_version(spark, table_root) or 0) + 1
-    versioned.write_version(merged, table_root, version)
-    return versioned.read_latest(spark, table_root).select(*UPSERT_COLUMNS)
-
-
-# Reference SQL (DuckDB dialect): the landing report's re-delivery count.
-
-FEED_REPEATED_SQL = """
-SELECT (landed_at AT TIME ZONE 'UTC')::DATE AS day, count(*) AS lines,
-       count(*) FILTER (WHERE line = '') AS empty,
-       count(*) FILTER (WHERE line <> '' AND feed_seq > first_seq) AS repeated
-FROM review_feed JOIN (SELECT line, min(feed_seq) AS first_seq FROM review_feed GROUP BY 1)
-  USING (line)
-GROUP BY 1
-"""
+                             table_path: str | None = None) -> DataFrame:
+    """Build the processed table from the dump, then merge the landing feed into it in place."""
+    table_path = table_path or output_path(spark, "upsert", "processed")
+    current = merge_latest(_record_candidates(review_records(spark, data_dir)))
+    current.withColumn("id_bucket", id_bucket()).write.mode("overwrite").partitionBy(
+        "id_bucket").parquet(table_path)
+    return upsert_feed(spark, review_feed(spark, data_dir), table_path).select(*UPSERT_COLUMNS)

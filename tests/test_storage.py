@@ -66,12 +66,29 @@ def test_upsert_rerun_changes_nothing(spark, sf0001, scratch_dir):
     root = f"{scratch_dir}/table"
     from opinio.sources.tables import review_feed, review_records
 
-    once = feed.upsert_feed(spark, review_feed(spark, sf0001), root,
-                            records=review_records(spark, sf0001))
-    twice = feed.upsert_feed(spark, review_feed(spark, sf0001), root)
-    assert _multiset(once) == _multiset(twice)
-    n_ids = once.select("review_id").distinct().count()
-    assert once.count() == n_ids
+    once = _multiset(feed.upsert_feed(spark, review_feed(spark, sf0001), root,
+                                      records=review_records(spark, sf0001)))
+    twice_df = feed.upsert_feed(spark, review_feed(spark, sf0001), root)
+    assert once == _multiset(twice_df)
+    assert twice_df.count() == twice_df.select("review_id").distinct().count()
+
+
+def test_upsert_rewrites_only_touched_buckets(spark, sf0001, scratch_dir):
+    import os
+
+    from opinio.sources.tables import review_feed, review_records
+
+    root = f"{scratch_dir}/table"
+    feed.upsert_feed(spark, review_feed(spark, sf0001).limit(0), root,
+                     records=review_records(spark, sf0001))
+    before = {d: sorted(os.listdir(os.path.join(root, d))) for d in os.listdir(root)
+              if d.startswith("id_bucket=")}
+    one_line = review_feed(spark, sf0001).where(F.col("feed_seq") == 0)
+    feed.upsert_feed(spark, one_line, root)
+    after = {d: sorted(os.listdir(os.path.join(root, d))) for d in os.listdir(root)
+             if d.startswith("id_bucket=")}
+    changed = [d for d in before if before[d] != after.get(d)]
+    assert len(changed) <= 1
 
 
 def test_upsert_follows_latest_candidate(spark, sf001):
