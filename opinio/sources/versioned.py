@@ -56,9 +56,3 @@ def write_version(df: DataFrame, root: str, version: int) -> str:
     path = version_path(root, version)
     df.write.mode("overwrite").parquet(path)
     return path
-
-
-def remove_path(spark: SparkSession, path: str) -> None:
-    """Delete a folder this process created (staging output of the same run)."""
-    fs, p = _fs(spark, path)
-    fs.delete(p, True)

@@ -29,6 +29,7 @@ def test_sentiment_rules(spark):
         assert row.t == strict, stars
 
 
+# Short texts made up for the test, each probing one cleaning or token rule.
 TEXTS = [
     ("Don't GO!", "dont go", ["don't", "go!"], ["go!"]),
     ("table for 12 people", "table for  people", ["table", "for", "12", "people"],
