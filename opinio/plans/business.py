@@ -82,7 +82,7 @@ SELECT user_id, count(*) AS reviews, count(DISTINCT business_id) AS businesses,
        avg({_RATED}) AS avg_stars,
        avg(CASE WHEN {_SENTIMENT} = 'positive' THEN 1.0 ELSE 0.0 END) AS positive_share,
        min(posted_at) AS first_posted_at, max(posted_at) AS last_posted_at,
-       sum(useful) AS useful_votes
+       sum(useful)::BIGINT AS useful_votes
 FROM cur WHERE user_id IS NOT NULL GROUP BY user_id
 """
 
@@ -102,7 +102,7 @@ daily AS (
          sum(stars) AS s
   FROM cur WHERE business_id IS NOT NULL AND stars IN (1, 2, 3, 4, 5) GROUP BY 1, 2)
 SELECT business_id, day, day_reviews,
-       sum(day_reviews) OVER w AS window_reviews, sum(s) OVER w / sum(day_reviews) OVER w
+       (sum(day_reviews) OVER w)::BIGINT AS window_reviews, sum(s) OVER w / sum(day_reviews) OVER w
          AS window_avg_stars
 FROM daily
 WINDOW w AS (PARTITION BY business_id ORDER BY day

@@ -211,7 +211,7 @@ FROM ({CURRENT_ROWS_SQL})
 
 DUPLICATE_REVIEW_REPORT_SQL = """
 WITH v AS (SELECT *, count(*) AS n FROM review_records GROUP BY ALL)
-SELECT review_id, sum(n) AS rows, count(*) AS versions,
+SELECT review_id, sum(n)::BIGINT AS rows, count(*) AS versions,
        min(ingested_at) AS first_ingested_at, max(ingested_at) AS last_ingested_at,
        count(DISTINCT stars) > 1 AS stars_changed
 FROM v GROUP BY review_id HAVING sum(n) > 1

@@ -163,7 +163,7 @@ GROUP BY ALL
 PROBABILITY_CALIBRATION_SQL = f"""
 SELECT run_id, model, c AS label, least(floor(p * 10), 9) / 10 AS bucket, count(*) AS entries,
        avg(p) AS mean_probability, avg(CASE WHEN label = c THEN 1.0 ELSE 0.0 END) AS observed_rate
-FROM (SELECT run_id, model, label, generate_subscripts(probability, 1) - 1.0 AS c,
+FROM (SELECT run_id, model, label, (generate_subscripts(probability, 1) - 1)::DOUBLE AS c,
              unnest(probability) AS p
       FROM ({DISTINCT_SCORES_SQL}))
 GROUP BY ALL
