@@ -294,3 +294,15 @@ cols AS (
          count(DISTINCT ingested_at) FROM review_records)
 SELECT column_name, n AS rows, nulls, invalid, "distinct" FROM cols, t
 """
+
+TEXT_LENGTH_BY_SENTIMENT_SQL = rf"""
+SELECT {SENTIMENT_CASE_SQL} AS sentiment, count(*) AS reviews,
+       count(*) FILTER (WHERE text IS NULL) AS null_texts,
+       min(length(text)) AS min_chars, max(length(text)) AS max_chars,
+       avg(length(text)) AS avg_chars,
+       avg(CASE WHEN text IS NULL THEN NULL
+                WHEN regexp_full_match(text, '[ \t\n\x0B\f\r]+') THEN 0
+                ELSE len(regexp_split_to_array(regexp_replace(text, '[ \t\n\x0B\f\r]+$', ''),
+                                               '[ \t\n\x0B\f\r]')) END) AS avg_tokens
+FROM review_records GROUP BY 1
+"""
