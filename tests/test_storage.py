@@ -114,3 +114,23 @@ def test_upsert_follows_latest_candidate(spark, sf001):
     for rid, (key, user, txt) in best.items():
         assert got[rid].updated_at == key[0]
         assert got[rid].user_id == user and got[rid].text == txt
+
+
+def test_catalog_lists_every_query():
+    from opinio.plans.catalog import QUERIES
+
+    assert len(QUERIES) >= 80 and all(callable(f) for f in QUERIES.values())
+
+
+def test_command_line_prepare_and_query(spark, sf0001, scratch_dir):
+    from opinio.__main__ import main
+
+    # A made-up landing file with one good and one cut-off line.
+    path = f"{scratch_dir}/landing.json"
+    with open(path, "w", encoding="utf-8") as out:
+        out.write('{"review_id":"x1","stars":4,"text":"Nice"}\n{"review_id":"x2",\n')
+    assert main(["prepare", "--feed", path, "--processed", f"{scratch_dir}/p",
+                 "--rejects", f"{scratch_dir}/r"]) == 0
+    assert [r.review_id for r in spark.read.parquet(f"{scratch_dir}/p").collect()] == ["x1"]
+    assert main(["query", "review_count", "--data", sf0001, "--out", f"{scratch_dir}/q"]) == 0
+    assert spark.read.parquet(f"{scratch_dir}/q").count() == 1
