@@ -134,21 +134,27 @@ def approx_distinct_reviewers_per_business(spark: SparkSession, data_dir: str) -
 def exact_duplicate_texts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Texts used by at least two review ids, with their ids and businesses.
 
-    Grouping keys are the whole text; blank texts are skipped.  Distinct
-    counts are planned as a (text, id) aggregate before the per-text one,
-    so a text copied very often is still spread over many tasks first.
+    Texts are grouped by their SHA-256 digest and length, so the shuffles
+    move short keys rather than whole texts; the text itself travels only
+    through the map-side-combined ``any_value``.  Blank texts are skipped.
+    Distinct counts are planned as a (key, id) aggregate before the per-key
+    one, so a text copied very often is still spread over many tasks first.
     """
     from opinio.functions import is_blank
 
     r = review_records(spark, data_dir).where(F.col("text").isNotNull() & ~is_blank("text"))
+    keyed = r.select(F.sha2("text", 256).alias("_h"), F.length("text").alias("_n"), "text",
+                     "review_id", "business_id")
     return (
-        r.groupBy("text")
+        keyed.groupBy("_h", "_n")
         .agg(
+            F.any_value("text").alias("text"),
             F.count_distinct("review_id").alias("review_ids"),
             F.count_distinct("business_id").alias("businesses"),
             F.min("review_id").alias("first_review_id"),
         )
         .where(F.col("review_ids") >= 2)
+        .select("text", "review_ids", "businesses", "first_review_id")
     )
 
 
