@@ -177,7 +177,9 @@ def merge_latest(candidates: DataFrame) -> DataFrame:
                                       ("updated_at", "source_rank", "source_seq", *others)])
 
 
-ID_BUCKETS = 64
+# Buckets of the processed table, fixed when the table is created; size them
+# so that one bucket holds roughly a gigabyte (a table of N GB: about N).
+ID_BUCKETS = 16
 
 
 def id_bucket(buckets: int = ID_BUCKETS):
@@ -211,8 +213,9 @@ def upsert_feed(spark: SparkSession, feed: DataFrame, table_path: str,
         candidates = _record_candidates(records).withColumn(
             "id_bucket", id_bucket(buckets)).unionByName(fresh)
     merged = merge_latest(candidates).checkpoint(eager=True)
-    merged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(
-        "id_bucket").parquet(table_path)
+    # One task per bucket writes one file per bucket.
+    merged.repartition("id_bucket").write.mode("overwrite").option(
+        "partitionOverwriteMode", "dynamic").partitionBy("id_bucket").parquet(table_path)
     return spark.read.parquet(table_path)
 
 
@@ -221,8 +224,8 @@ def upsert_processed_reviews(spark: SparkSession, data_dir: str,
     """Build the processed table from the dump, then merge the landing feed into it in place."""
     table_path = table_path or output_path(spark, "upsert", "processed")
     current = merge_latest(_record_candidates(review_records(spark, data_dir)))
-    current.withColumn("id_bucket", id_bucket()).write.mode("overwrite").partitionBy(
-        "id_bucket").parquet(table_path)
+    current.withColumn("id_bucket", id_bucket()).repartition("id_bucket").write.mode(
+        "overwrite").partitionBy("id_bucket").parquet(table_path)
     return upsert_feed(spark, review_feed(spark, data_dir), table_path).select(*UPSERT_COLUMNS)
 
 
