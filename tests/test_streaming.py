@@ -118,3 +118,30 @@ def test_late_and_reject_rate_streams(spark, sf001, scratch_dir, landing):
     assert rate.agg(F.sum("lines")).first()[0] == nonempty.count()
     assert rate.agg(F.sum("rejected")).first()[0] == nonempty.where(
         F.col("status") == "rejected").count()
+
+
+def test_stream_scores_equal_batch_scores(spark, sf001, scratch_dir, landing):
+    from opinio.operators import models as mdl
+    from opinio.plans.training import saved_model
+
+    model = saved_model(spark, sf001)
+    _land(spark, sf001, landing, 2, 1)
+    fs.stream_score(spark, fs.StreamSource(landing, max_files_per_trigger=1), model,
+                    f"{scratch_dir}/out", f"{scratch_dir}/ckpt")
+    feed = _land(spark, sf001, landing, 2, 2)
+    got = fs.stream_score(spark, fs.StreamSource(landing, max_files_per_trigger=1), model,
+                          f"{scratch_dir}/out", f"{scratch_dir}/ckpt")
+    lines = fp.parse_lines(feed, fp.PREPARE_LINE_FIELDS, skip_blank=True).where(
+        F.col("status") == "accepted")
+    batch = mdl.score_text(model, lines, ("feed_seq", "review_id", "landed_at")).select(
+        "feed_seq", "review_id", "landed_at", "predicted_sentiment",
+        F.array_max("probabilities").alias("probability"))
+    assert _rows(got) == _rows(batch)
+
+    drift = fs.stream_prediction_drift(spark, fs.StreamSource(landing), model,
+                                       f"{scratch_dir}/drift", f"{scratch_dir}/c3")
+    acc = fp.accepted_reviews(feed)
+    days = acc.select(F.to_date("landed_at").alias("d")).distinct().count()
+    assert drift.count() == 3 * days
+    totals = drift.groupBy("day").agg(F.sum("predicted_share").alias("s")).collect()
+    assert all(abs(r.s - 1) < 1e-9 for r in totals)
