@@ -106,3 +106,56 @@ def test_raw_json_lines_files(spark, scratch_dir):
     result = prepare_feed(fp.read_json_lines(spark, path), f"{scratch_dir}/p", f"{scratch_dir}/r")
     assert sorted(r.review_id for r in result.processed.collect()) == ["a", "b", "c"]
     assert sorted(r.line for r in result.rejects.collect()) == sorted([DIRTY[3], DIRTY[5]])
+
+
+def _python_class(line):
+    """Independent classification with Python's json module."""
+    import json
+
+    fields = [("review_id", "s"), ("user_id", "s"), ("business_id", "s"), ("stars", "d"),
+              ("useful", "i"), ("funny", "i"), ("cool", "i"), ("text", "s"), ("date", "t")]
+    if line == "":
+        return ("empty", None, None)
+    dup = []
+
+    def hook(pairs):
+        if len({k for k, _ in pairs}) != len(pairs):
+            dup.append(1)
+        return dict(pairs)
+
+    def no_constants(name):
+        raise ValueError(name)
+
+    try:
+        obj = json.loads(line.strip(" \t\r\n"), object_pairs_hook=hook, parse_constant=no_constants)
+    except ValueError:
+        return ("rejected", "malformed", None)
+    if not isinstance(obj, dict) or dup:
+        return ("rejected", "malformed", None)
+    for name, kind in fields:
+        v = obj.get(name)
+        if v is None:
+            continue
+        if kind == "s":
+            ok = isinstance(v, str)
+        elif kind == "d":
+            ok = isinstance(v, (int, float)) and not isinstance(v, bool)
+        elif kind == "i":
+            ok = isinstance(v, int) and not isinstance(v, bool) and -2**63 <= v < 2**63
+        else:
+            try:
+                ok = isinstance(v, str) and len(v) == 19 and bool(
+                    dt.datetime.strptime(v, "%Y-%m-%d %H:%M:%S"))
+            except ValueError:
+                ok = False
+        if not ok:
+            return ("rejected", "wrong_type", name)
+    return ("accepted", None, None)
+
+
+def test_classification_matches_python_json(spark, sf001):
+    from opinio.sources.tables import review_feed
+
+    rows = fp.parse_lines(review_feed(spark, sf001)).select("line", "status", "reason",
+                                                             "field").collect()
+    assert [(r.status, r.reason, r.field) for r in rows] == [_python_class(r.line) for r in rows]
