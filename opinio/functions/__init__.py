@@ -1,6 +1,6 @@
 """Column-level building blocks; each returns a ``pyspark.sql.Column``."""
 
-from opinio.functions.keys import split_bucket, split_side, uniform_fraction
+from opinio.functions.keys import row_key, split_bucket, split_side, uniform_fraction
 from opinio.functions.sentiment import (
     CLASS_NAMES,
     FIXED_LABELS,
@@ -22,6 +22,7 @@ __all__ = [
     "WHITESPACE_CLASS",
     "clean_text",
     "is_blank",
+    "row_key",
     "sentiment",
     "sentiment_strict",
     "shorten",

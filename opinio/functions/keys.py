@@ -36,3 +36,18 @@ def uniform_fraction(key: Column | str, seed: int = 42) -> Column:
     """A pseudo-random number in [0, 1) derived from the key and seed."""
     h = F.xxhash64(F.lit(seed), _col(key))
     return F.pmod(h, F.lit(1 << 53)).cast("double") / float(1 << 53)
+
+
+def row_key(*cols: Column | str) -> Column:
+    """A 64-bit hash of a whole row, null-aware.
+
+    ``xxhash64`` skips null inputs, so a bit mask of the null columns is
+    hashed too; rows that differ only in which column is null get different
+    keys.  Used to tell versions of one review apart, where a collision would
+    need two versions of the same id to share 64 bits.
+    """
+    columns = [_col(c) for c in cols]
+    mask = F.lit(0).cast("long")
+    for i, c in enumerate(columns):
+        mask = mask + F.when(c.isNull(), F.lit(1 << i)).otherwise(F.lit(0)).cast("long")
+    return F.xxhash64(mask, *columns)

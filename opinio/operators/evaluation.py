@@ -23,11 +23,10 @@ def distinct_scores(scores: DataFrame, keys: tuple[str, ...] = ("run_id", "model
                     ) -> DataFrame:
     """Drop re-appended copies: rows equal on the keys are copies of one score.
 
-    Rows are clustered by (run_id, review_id) first: the de-duplication runs
-    inside that partitioning, and so does a later self-join of models on the
-    same review, which then needs no further shuffle.
+    The de-duplication combines map-side, so copies collapse before the
+    shuffle however many there are.
     """
-    return scores.repartition("run_id", "review_id").dropDuplicates(list(keys))
+    return scores.dropDuplicates(list(keys))
 
 
 def confusion_table(predictions: DataFrame, group: tuple[str, ...] = ("run_id", "model"),

@@ -1,11 +1,11 @@
 """Review versions: exact repeats, edits and the current row per review id.
 
 The dump holds exact repeats and edited versions of a review under the same
-id.  Each operator hash-partitions the rows by ``review_id`` once: removing
-exact repeats (keyed on all columns, which include the id) and grouping by
-id then both run inside that partitioning, so the plan has one shuffle
-instead of one per step.  The id is close to unique, so the shuffle spreads
-evenly whatever the business or user skew.
+id.  Distinct versions are told apart by a 64-bit hash of the whole row
+(``row_key``), so counting them moves only ids and hashes, never the text.
+Every aggregation combines map-side: a group of copies holding a large share
+of all rows collapses before any shuffle, and no id's rows are gathered
+whole in one task.
 """
 
 from __future__ import annotations
@@ -13,32 +13,39 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from opinio.functions import sentiment
+from opinio.functions import row_key, sentiment
+
+
+def _versions(records: DataFrame, key: str, carry: tuple[str, ...] = ()) -> DataFrame:
+    """One row per (key, distinct row): its copy count and the ``carry`` columns."""
+    return records.groupBy(key, row_key(*records.columns).alias("_row")).agg(
+        F.count(F.lit(1)).alias("_n"), *[F.any_value(c).alias(c) for c in carry]
+    )
 
 
 def latest_versions(records: DataFrame, key: str = "review_id",
                     order: str = "ingested_at") -> DataFrame:
     """One current row per key: the row with the latest ``order`` value.
 
-    Exact repeats count once.  ``versions`` is the number of distinct rows
-    of the key.  Ties on the latest time pick one whole row
-    deterministically (the largest row value).
+    ``versions`` is the number of distinct rows of the key.  The latest row
+    is the maximum of a (time, other columns) struct -- copies of one row
+    have the same maximum, so they combine map-side -- and ties on the
+    latest time pick one whole row deterministically.  Both aggregates are
+    partitioned by the key and join without a further shuffle.
     """
     cols = records.columns
     others = [c for c in cols if c not in (key, order)]
-    distinct_rows = records.repartition(key).dropDuplicates()
-    latest = distinct_rows.groupBy(key).agg(
-        F.max(F.struct(order, *others)).alias("_row"),
-        F.count(F.lit(1)).alias("versions"),
-    )
-    return latest.select(key, *[F.col(f"_row.{c}").alias(c) for c in cols if c != key],
+    latest = records.groupBy(key).agg(F.max(F.struct(order, *others)).alias("_row"))
+    counts = _versions(records.select(*cols), key).groupBy(key).agg(
+        F.count(F.lit(1)).alias("versions"))
+    joined = latest.join(counts, key)
+    return joined.select(key, *[F.col(f"_row.{c}").alias(c) for c in cols if c != key],
                          "versions").select(*cols, "versions")
 
 
 def duplicate_report(records: DataFrame) -> DataFrame:
     """Review ids with more than one row: rows, distinct versions, time span, rating change."""
-    versions = records.repartition("review_id").groupBy(*records.columns).agg(
-        F.count(F.lit(1)).alias("_n"))
+    versions = _versions(records, "review_id", carry=("ingested_at", "stars"))
     return (
         versions.groupBy("review_id")
         .agg(
@@ -58,8 +65,8 @@ def sentiment_flips(records: DataFrame) -> DataFrame:
     Versions are ordered by ``ingested_at``; ids whose distinct versions
     share an ``ingested_at`` are left out, since their order is unknown.
     """
-    distinct_rows = records.repartition("review_id").dropDuplicates()
-    per_id = distinct_rows.groupBy("review_id").agg(
+    versions = _versions(records, "review_id", carry=("ingested_at", "stars"))
+    per_id = versions.groupBy("review_id").agg(
         F.count(F.lit(1)).alias("_n"),
         F.count_distinct("ingested_at").alias("_times"),
         F.min_by("stars", "ingested_at").alias("from_stars"),
