@@ -312,3 +312,16 @@ SELECT {SENTIMENT_CASE_SQL} AS sentiment, count(*) AS reviews,
                                                '[ \t\n\x0B\f\r]')) END) AS avg_tokens
 FROM review_records GROUP BY 1
 """
+
+REVIEW_SAMPLE_SQL = rf"""
+SELECT review_id, user_id, stars, text, {SENTIMENT_CASE_SQL} AS sentiment,
+       lower(regexp_replace(text, '[^a-zA-Z \t\n\x0B\f\r]', '', 'g')) AS clean_text
+FROM review_records
+ORDER BY review_id COLLATE "binary", ingested_at LIMIT 1000
+"""
+
+POSTING_HOUR_PROFILE_SQL = f"""
+SELECT hour(posted_at AT TIME ZONE 'UTC')::INT AS hour_of_day, {SENTIMENT_CASE_SQL} AS sentiment,
+       count(*) / (SELECT count(*) FROM review_records) AS share
+FROM review_records GROUP BY 1, 2
+"""

@@ -27,6 +27,8 @@ CASES = [
     (reviews.exact_duplicate_texts, reviews.EXACT_DUPLICATE_TEXTS_SQL),
     (reviews.data_quality_profile, reviews.DATA_QUALITY_PROFILE_SQL),
     (reviews.text_length_by_sentiment, reviews.TEXT_LENGTH_BY_SENTIMENT_SQL),
+    (reviews.review_sample, reviews.REVIEW_SAMPLE_SQL),
+    (reviews.approx_posting_hour_profile, reviews.POSTING_HOUR_PROFILE_SQL),
     (scores.metric_change_between_runs, scores.METRIC_CHANGE_SQL),
     (text.label_index, text.LABEL_INDEX_SQL),
     (scores.confusion_matrix, scores.CONFUSION_MATRIX_SQL),
