@@ -11,7 +11,6 @@ from pyspark.ml.classification import (
 from pyspark.ml.feature import IndexToString, StringIndexerModel
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 LOGISTIC_REGRESSION = "Logistic Regression"
 DECISION_TREE = "Decision Tree"

@@ -14,7 +14,6 @@ from opinio.functions import sentiment, split_side
 from opinio.operators import evaluation as ev
 from opinio.operators import features as feat
 from opinio.operators import models as mdl
-from opinio.operators import prepare as prep
 from opinio.plans.feed import prepared_feed
 from opinio.plans.reviews import processed_dump
 from opinio.session import output_path
@@ -232,4 +231,4 @@ def save_and_load_best_model(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-__all__ = ["TrainResult", "train_models", "prep"]
+__all__ = ["TrainResult", "fit_concurrently", "saved_model", "train_models"]

@@ -93,7 +93,6 @@ def test_upsert_rewrites_only_touched_buckets(spark, sf0001, scratch_dir):
 
 def test_upsert_follows_latest_candidate(spark, sf001):
     """Brute-force merge in Python against the distributed merge."""
-    from opinio.functions import sentiment
     from opinio.sources import feed as fp
     from opinio.sources.tables import review_feed, review_records
 
