@@ -93,6 +93,10 @@ def train_models(processed: DataFrame, run_root: str, seed: int = 42,
     model_path = f"{run_root}/model"
     mdl.scoring_pipeline(feature_model, fitted[winner["model"]], labels).write().overwrite().save(
         model_path)
+    # Written last: its presence means the model folder is complete.
+    spark.createDataFrame([(winner["model"], float(winner["accuracy"]), model_path)],
+                          "model string, accuracy double, path string").write.mode(
+        "overwrite").json(f"{run_root}/model_info")
     return TrainResult(stored_metrics, winner["model"], winner["accuracy"], model_path,
                        features_path, predictions_path)
 
@@ -140,7 +144,7 @@ def saved_model(spark: SparkSession, data_dir: str) -> PipelineModel:
     """The winning model trained on this data folder, training it once if needed."""
     run_root = run_root_for(spark, data_dir)
     model_path = f"{run_root}/model"
-    if not versioned.path_exists(spark, f"{model_path}/metadata/_SUCCESS"):
+    if not versioned.path_exists(spark, f"{run_root}/model_info/_SUCCESS"):
         train_models(processed_dump(spark, data_dir), run_root)
     return PipelineModel.load(model_path)
 
