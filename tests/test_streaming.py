@@ -145,3 +145,27 @@ def test_stream_scores_equal_batch_scores(spark, sf001, scratch_dir, landing):
     assert drift.count() == 3 * days
     totals = drift.groupBy("day").agg(F.sum("predicted_share").alias("s")).collect()
     assert all(abs(r.s - 1) < 1e-9 for r in totals)
+
+
+def test_late_arrival_and_reject_rate_per_period(spark, sf001, scratch_dir, landing):
+    feed = _land(spark, sf001, landing, 3, 3)
+    late = fs.stream_late_arrival_counts(spark, fs.StreamSource(landing, max_files_per_trigger=1),
+                                         f"{scratch_dir}/late", f"{scratch_dir}/c1")
+    want = {}
+    for r in fp.accepted_reviews(feed).where(F.col("posted_at").isNotNull()).collect():
+        gap = int((r.landed_at - r.posted_at).total_seconds())
+        n, d1, d30, mx = want.get(r.landed_at.date(), (0, 0, 0, None))
+        want[r.landed_at.date()] = (n + 1, d1 + (gap > 86400), d30 + (gap > 30 * 86400),
+                                    gap if mx is None else max(mx, gap))
+    got = {r.day: (r.lines, r.late_1d, r.late_30d, r.max_lateness_seconds) for r in late.collect()}
+    assert got == want
+
+    rate = fs.stream_reject_rate(spark, fs.StreamSource(landing, max_files_per_trigger=1),
+                                 f"{scratch_dir}/rate", f"{scratch_dir}/c2")
+    hours = {}
+    for r in fp.parse_lines(feed).where(F.col("status") != "empty").collect():
+        h = r.landed_at.replace(minute=0, second=0, microsecond=0)
+        n, k = hours.get(h, (0, 0))
+        hours[h] = (n + 1, k + (r.status == "rejected"))
+    got_rate = {r.hour: (r.lines, r.rejected, r.reject_share) for r in rate.collect()}
+    assert got_rate == {h: (n, k, k / n) for h, (n, k) in hours.items()}
