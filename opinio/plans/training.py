@@ -149,23 +149,32 @@ def saved_model(spark: SparkSession, data_dir: str) -> PipelineModel:
     return PipelineModel.load(model_path)
 
 
-def _single_model(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Fit one classifier on training features; predictions for the test rows.
+def split_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Features fitted on the training side, stored once per input version.
 
-    Features are fitted on the training side, stored under the work root and
-    read back, so the returned predictions do not re-run the text stages.
+    The table (review_id, split, label, features) lives under the run root,
+    keyed by a fingerprint of the review records; a complete copy (its
+    ``_SUCCESS`` marker written) is reused, so several models train on one
+    featurization.
     """
-    rows = review_records(spark, data_dir).select(
-        "review_id", "text", sentiment("stars").alias("sentiment"),
-        split_side("review_id").alias("split"))
-    _, featurized, release = feat.fit_and_featurize(rows, fit_filter=F.col("split") == "train")
-    path = f"{run_root_for(spark, data_dir)}/{name.lower().replace(' ', '_')}/features"
-    try:
-        featurized.select("review_id", "split", "label", "features").write.mode(
-            "overwrite").parquet(path)
-    finally:
-        release()
-    features = spark.read.parquet(path)
+    path = f"{run_root_for(spark, data_dir)}/split_features"
+    if not versioned.path_exists(spark, f"{path}/_SUCCESS"):
+        rows = review_records(spark, data_dir).select(
+            "review_id", "text", sentiment("stars").alias("sentiment"),
+            split_side("review_id").alias("split"))
+        _, featurized, release = feat.fit_and_featurize(rows,
+                                                        fit_filter=F.col("split") == "train")
+        try:
+            featurized.select("review_id", "split", "label", "features").write.mode(
+                "overwrite").parquet(path)
+        finally:
+            release()
+    return spark.read.parquet(path)
+
+
+def _single_model(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """Fit one classifier on training features; predictions for the test rows."""
+    features = split_features(spark, data_dir)
     train = features.where(F.col("split") == "train").persist(StorageLevel.MEMORY_AND_DISK)
     try:
         model = mdl.classifier(name).fit(train)
