@@ -47,8 +47,16 @@ def summary_row(winners: DataFrame, project: str, lineage: str,
 
 
 def publish_reviews(spark: SparkSession, data_dir: str, n: int = 1000,
-                    target: Collection | None = None) -> DataFrame:
-    return publish(review_sample(spark, data_dir, n), target or collection(spark, "reviews"))
+                    target: Collection | None = None,
+                    columns: tuple[str, ...] | None = None) -> DataFrame:
+    """Replace the review collection with the first ``n`` processed reviews.
+
+    ``columns`` narrows the documents (all six processed columns by default).
+    """
+    docs = review_sample(spark, data_dir, n)
+    if columns:
+        docs = docs.select(*columns)
+    return publish(docs, target or collection(spark, "reviews"))
 
 
 def run_metrics(spark: SparkSession, data_dir: str, run_id: str | None = None) -> DataFrame:

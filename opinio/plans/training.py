@@ -35,27 +35,40 @@ class TrainResult:
     predictions_path: str
 
 
-def _split_rows(processed: DataFrame, seed: int) -> DataFrame:
-    return processed.select(
-        "review_id", "text", "sentiment",
+def _split_rows(processed: DataFrame, seed: int, text_col: str = "text") -> DataFrame:
+    return processed.where(F.col("sentiment").isNotNull()).select(
+        "review_id", F.col(text_col).alias("text"), "sentiment",
         F.when(F.col("review_id").isNull(), F.lit("train"))
         .otherwise(split_side("review_id", seed)).alias("split"),
     )
 
 
 def train_models(processed: DataFrame, run_root: str, seed: int = 42,
-                 names: tuple[str, ...] = mdl.MODEL_NAMES) -> TrainResult:
+                 names: tuple[str, ...] = mdl.MODEL_NAMES, text_col: str = "text",
+                 labels: list[str] | None = None,
+                 sample_fraction: float | None = None) -> TrainResult:
     """Split by key, fit features on training rows, train, evaluate and save the winner.
 
     Stores below ``run_root``: the whole unsplit feature table
     (``features``), test predictions of every model (``predictions``), the
     metrics (``metrics``) and the winning scoring pipeline (``model``).
     The label dictionary and document frequencies see training rows only.
+
+    ``text_col`` picks the text the features come from (the raw ``text`` or
+    ``clean_text``); ``labels`` fixes the class order instead of ordering by
+    training frequency; ``sample_fraction`` keeps that share of review ids,
+    chosen by a hash of the id and ``seed`` so the sample does not depend on
+    partitioning.  Rows without a sentiment (the strict rating rule) are
+    left out.
     """
     spark = processed.sparkSession
-    rows = _split_rows(processed, seed)
+    if sample_fraction is not None:
+        from opinio.functions import uniform_fraction
+
+        processed = processed.where(uniform_fraction("review_id", seed) < sample_fraction)
+    rows = _split_rows(processed, seed, text_col)
     feature_model, featurized, release = feat.fit_and_featurize(
-        rows, fit_filter=F.col("split") == "train")
+        rows, fit_filter=F.col("split") == "train", labels=labels)
     labels = list(feature_model.stages[0].labels)
 
     features_path = f"{run_root}/features"

@@ -68,3 +68,21 @@ def test_quality_floor_on_review_data(spark, sf001):
     assert acc >= majority
     bad = preds.where(F.abs(F.col("p0") + F.col("p1") + F.col("p2") - 1) > 1e-9).count()
     assert bad == 0
+
+
+def test_training_options(spark, tmp_path_factory):
+    from opinio.operators.prepare import with_sentiment
+
+    # Made-up corpus again, with two ratings the strict rule leaves out.
+    rows = [(str(i), "u", PHRASES[i % 3][1], f"{PHRASES[i % 3][0]} visit{i % 7}")
+            for i in range(300)] + [("x1", "u", 3.5, "odd"), ("x2", "u", None, "odd")]
+    raw = spark.createDataFrame(rows, "review_id string, user_id string, stars double, text string")
+    strict = with_sentiment(raw, strict=True).withColumn("clean_text", F.lower("text"))
+    root = str(tmp_path_factory.mktemp("options"))
+    result = train_models(strict, root, text_col="clean_text",
+                          labels=["negative", "neutral", "positive"], sample_fraction=0.8)
+    stored = spark.read.parquet(result.features_path)
+    assert stored.where(F.col("review_id").isin("x1", "x2")).count() == 0
+    assert 200 < stored.count() < 280
+    assert stored.schema["label"].metadata["ml_attr"]["vals"] == ["negative", "neutral", "positive"]
+    assert result.metrics.where("best").count() == 1
