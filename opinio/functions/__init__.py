@@ -13,6 +13,7 @@ from opinio.functions.text import (
     clean_text,
     is_blank,
     shorten,
+    thousands,
     tokenize,
 )
 
@@ -28,6 +29,7 @@ __all__ = [
     "shorten",
     "split_bucket",
     "split_side",
+    "thousands",
     "tokenize",
     "uniform_fraction",
     "valid_rating",

@@ -51,3 +51,8 @@ def shorten(value: Column | str, width: int = 60) -> Column:
     return F.when(
         F.char_length(v) > width, F.concat(F.substring(v, 1, width - 3), F.lit("..."))
     ).otherwise(v)
+
+
+def thousands(count: Column | str) -> Column:
+    """A count written with thousands separators, such as ``6,990,280``."""
+    return F.format_number(_col(count), 0)

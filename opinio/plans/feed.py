@@ -8,6 +8,7 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from opinio.functions import thousands
 from opinio.functions.time import utc_date
 from opinio.operators import prepare as prep
 from opinio.session import output_path
@@ -87,7 +88,9 @@ class PrepareResult:
     rejects: DataFrame
 
     def row_count(self) -> DataFrame:
-        return self.processed.agg(F.count(F.lit(1)).alias("reviews"))
+        """Accepted rows, as a number and written with thousands separators."""
+        counted = self.processed.agg(F.count(F.lit(1)).alias("reviews"))
+        return counted.withColumn("reviews_label", thousands("reviews"))
 
     def sentiment_distribution(self) -> DataFrame:
         return prep.sentiment_distribution(self.processed)

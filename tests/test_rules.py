@@ -117,3 +117,10 @@ def test_label_order_ties(spark):
     assert feat.class_order(df) == ["positive", "negative", "neutral"]
     only_pos = spark.createDataFrame([("positive",)], "sentiment string")
     assert feat.class_order(only_pos) == ["positive", "negative", "neutral"]
+
+
+def test_thousands(spark):
+    from opinio.functions import thousands
+
+    row = spark.createDataFrame([(6990280,)], "n bigint").select(thousands("n").alias("s")).first()
+    assert row.s == "6,990,280"
