@@ -24,18 +24,22 @@ def _versions(records: DataFrame, key: str, carry: tuple[str, ...] = ()) -> Data
 
 
 def latest_versions(records: DataFrame, key: str = "review_id",
-                    order: str = "ingested_at") -> DataFrame:
+                    order: str = "ingested_at", with_versions: bool = True) -> DataFrame:
     """One current row per key: the row with the latest ``order`` value.
 
     ``versions`` is the number of distinct rows of the key.  The latest row
     is the maximum of a (time, other columns) struct -- copies of one row
     have the same maximum, so they combine map-side -- and ties on the
     latest time pick one whole row deterministically.  Both aggregates are
-    partitioned by the key and join without a further shuffle.
+    partitioned by the key and join without a further shuffle.  Without
+    ``with_versions`` only the latest rows are computed.
     """
     cols = records.columns
     others = [c for c in cols if c not in (key, order)]
     latest = records.groupBy(key).agg(F.max(F.struct(order, *others)).alias("_row"))
+    if not with_versions:
+        return latest.select(key, *[F.col(f"_row.{c}").alias(c) for c in cols if c != key]).select(
+            *cols)
     counts = _versions(records.select(*cols), key).groupBy(key).agg(
         F.count(F.lit(1)).alias("versions"))
     joined = latest.join(counts, key)

@@ -16,9 +16,9 @@ def processed_dump(spark: SparkSession, data_dir: str, keep: tuple[str, ...] = (
     return prep.prepare(review_records(spark, data_dir), keep=keep)
 
 
-def current_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One current row per review id, with its number of distinct versions."""
-    return versions.latest_versions(review_records(spark, data_dir))
+def current_reviews(spark: SparkSession, data_dir: str, with_versions: bool = False) -> DataFrame:
+    """One current row per review id (and its number of distinct versions if asked)."""
+    return versions.latest_versions(review_records(spark, data_dir), with_versions=with_versions)
 
 
 def review_projection(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -55,7 +55,7 @@ def stars_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def review_dedup_latest(spark: SparkSession, data_dir: str) -> DataFrame:
-    return current_reviews(spark, data_dir)
+    return current_reviews(spark, data_dir, with_versions=True)
 
 
 def duplicate_review_report(spark: SparkSession, data_dir: str) -> DataFrame:
