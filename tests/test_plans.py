@@ -34,3 +34,20 @@ def test_business_join_after_aggregation(spark, sf001):
     join_at = plan.find("Join")
     agg_at = plan.find("Aggregate", join_at)
     assert join_at >= 0 and agg_at > join_at
+
+
+def test_utc_reports_ignore_session_time_zone(spark, sf001):
+    from opinio.plans import feed
+
+    def run():
+        trend = sorted(tuple(r) for r in reviews.monthly_sentiment_trend(spark, sf001).collect())
+        days = sorted(tuple(r) for r in feed.feed_landing_report(spark, sf001).collect())
+        return trend, days
+
+    utc = run()
+    spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+    try:
+        other = run()
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
+    assert utc == other
