@@ -100,9 +100,8 @@ class PrepareResult:
 
 
 def prepared_feed(feed: DataFrame) -> DataFrame:
-    """Parse lines with the preparation schema; processed columns for accepted lines."""
-    parsed = fp.parse_lines(feed, fp.PREPARE_LINE_FIELDS, skip_blank=True)
-    return parsed
+    """Parse lines with the preparation schema: four declared fields, blank lines skipped."""
+    return fp.parse_lines(feed, fp.PREPARE_LINE_FIELDS, skip_blank=True)
 
 
 def prepare_feed(feed: DataFrame, processed_path: str, rejects_path: str,
@@ -242,3 +241,36 @@ FROM review_feed JOIN (SELECT line, min(feed_seq) AS first_seq FROM review_feed
   USING (line)
 GROUP BY 1
 """
+
+# Reference SQL (DuckDB dialect): accepted lines under the full declared schema.
+_STR_OK = "(t_{f} IS NULL OR t_{f} IN ('NULL', 'VARCHAR'))"
+_INT_OK = ("(t_{f} IS NULL OR t_{f} IN ('NULL', 'BIGINT') OR (t_{f} = 'UBIGINT' AND "
+           "json_extract_string(line, '$.{f}')::HUGEINT <= 9223372036854775807))")
+_TIME = "try_strptime(json_extract_string(line, '$.date'), '%Y-%m-%d %H:%M:%S')"
+
+JSON_REVIEW_INGEST_SQL = f"""
+WITH objects AS (
+  SELECT feed_seq, landed_at, line FROM review_feed
+  WHERE line <> '' AND json_valid(line) AND json_type(line) = 'OBJECT'),
+typed AS (
+  SELECT *, {", ".join(f"json_type(line, '$.{f}') AS t_{f}" for f in (
+      "review_id", "user_id", "business_id", "stars", "useful", "funny", "cool", "text",
+      "date"))}
+  FROM objects)
+SELECT feed_seq,
+       json_extract_string(line, '$.review_id') AS review_id,
+       json_extract_string(line, '$.user_id') AS user_id,
+       json_extract_string(line, '$.business_id') AS business_id,
+       json_extract(line, '$.stars')::DOUBLE AS stars,
+       json_extract(line, '$.useful')::BIGINT AS useful,
+       json_extract(line, '$.funny')::BIGINT AS funny,
+       json_extract(line, '$.cool')::BIGINT AS cool,
+       json_extract_string(line, '$.text') AS text,
+       timezone('UTC', {_TIME}) AS posted_at,
+       landed_at
+FROM typed
+WHERE {" AND ".join(_STR_OK.format(f=f) for f in ("review_id", "user_id", "business_id", "text"))}
+  AND (t_stars IS NULL OR t_stars IN ('NULL', 'BIGINT', 'UBIGINT', 'DOUBLE'))
+  AND {" AND ".join(_INT_OK.format(f=f) for f in ("useful", "funny", "cool"))}
+  AND (t_date IS NULL OR t_date = 'NULL' OR (t_date = 'VARCHAR' AND {_TIME} IS NOT NULL))
+"""

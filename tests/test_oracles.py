@@ -6,7 +6,7 @@ import os
 
 import pytest
 
-from opinio.plans import business, reviews, scores, text
+from opinio.plans import business, feed, reviews, scores, text
 from tests.compare import assert_same, duck
 from tests.conftest import data_root
 
@@ -31,6 +31,7 @@ CASES = [
     (reviews.approx_posting_hour_profile, reviews.POSTING_HOUR_PROFILE_SQL),
     (scores.metric_change_between_runs, scores.METRIC_CHANGE_SQL),
     (text.label_index, text.LABEL_INDEX_SQL),
+    (feed.json_review_ingest, feed.JSON_REVIEW_INGEST_SQL),
     (scores.confusion_matrix, scores.CONFUSION_MATRIX_SQL),
     (scores.model_metrics, scores.MODEL_METRICS_SQL),
     (scores.best_model, scores.BEST_MODEL_SQL),
@@ -80,7 +81,5 @@ def test_matches_reference_sql_on_odd_rows(spark, odd_dir, odd_con, query, sql):
 
 
 def test_landing_report_counts(spark, sf001, con):
-    from opinio.plans import feed
-
     got = feed.feed_landing_report(spark, sf001).select("day", "lines", "empty", "repeated")
     assert_same(got, con, feed.FEED_REPEATED_SQL)
