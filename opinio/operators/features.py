@@ -170,3 +170,23 @@ def term_statistics(tokens: DataFrame, tokens_col: str = "filtered_words") -> Da
         F.sum("_doc").cast("long").alias("documents"),
         F.sum("_occ").cast("long").alias("occurrences"),
     )
+
+
+def feature_preview(features: DataFrame, n: int = 5, vec_col: str = "features",
+                    width: int = 60) -> DataFrame:
+    """The first ``n`` feature rows by review id, with the vector written as text.
+
+    Each row shows its label, the number of stored entries and the vector,
+    cut to ``width`` characters like the processed-review preview.
+    """
+    from opinio.functions import shorten
+
+    v = F.unwrap_udt(F.col(vec_col))
+    head = features.orderBy("review_id").limit(n)
+    text = F.concat(
+        F.lit("("), v["size"].cast("string"), F.lit(",["),
+        F.array_join(v["indices"].cast("array<string>"), ","), F.lit("],["),
+        F.array_join(v["values"].cast("array<string>"), ","), F.lit("])"),
+    )
+    return head.select("review_id", "label", F.size(v["indices"]).alias("entries"),
+                       shorten(text, width).alias(vec_col))

@@ -124,3 +124,12 @@ def test_thousands(spark):
 
     row = spark.createDataFrame([(6990280,)], "n bigint").select(thousands("n").alias("s")).first()
     assert row.s == "6,990,280"
+
+
+def test_feature_preview(spark):
+    docs = spark.createDataFrame([("2", "good food"), ("1", "bad food"), ("3", "slow")],
+                                 "review_id string, text string")
+    model = feat.fit_features(docs, with_label=False)
+    rows = feat.feature_preview(model.transform(docs).withColumn("label", F.lit(0.0)), n=2).collect()
+    assert [r.review_id for r in rows] == ["1", "2"]
+    assert rows[0].entries == 2 and rows[0].features.startswith("(5000,[")
