@@ -14,9 +14,9 @@ MinHash with banding (locality-sensitive hashing), verified exactly:
    and the next one, which splits the buckets of common band keys;
 4. candidates are verified with the exact Jaccard similarity
    (``array_intersect`` / ``array_union``), so every returned pair is a
-   true pair with its exact score.  With 40 bands of 8 rows a pair at
-   similarity 0.8 is missed with probability about 0.0006, while pairs at
-   0.5 become candidates with probability about 0.15.
+   true pair with its exact score.  With 30 bands of 8 rows a pair at
+   similarity 0.8 is missed with probability about 0.004, while pairs at
+   0.5 become candidates with probability about 0.11.
 """
 
 from __future__ import annotations
@@ -28,7 +28,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-BANDS = 40
+BANDS = 30
 ROWS = 8
 
 
