@@ -33,6 +33,7 @@ class TrainResult:
     model_path: str
     features_path: str
     predictions_path: str
+    model: PipelineModel | None = None
 
 
 def _split_rows(processed: DataFrame, seed: int, text_col: str = "text") -> DataFrame:
@@ -104,14 +105,14 @@ def train_models(processed: DataFrame, run_root: str, seed: int = 42,
     winner = stored_metrics.where(F.col("best")).select("model", "accuracy").first()
 
     model_path = f"{run_root}/model"
-    mdl.scoring_pipeline(feature_model, fitted[winner["model"]], labels).write().overwrite().save(
-        model_path)
+    scoring = mdl.scoring_pipeline(feature_model, fitted[winner["model"]], labels)
+    scoring.write().overwrite().save(model_path)
     # Written last: its presence means the model folder is complete.
     spark.createDataFrame([(winner["model"], float(winner["accuracy"]), model_path)],
                           "model string, accuracy double, path string").write.mode(
         "overwrite").json(f"{run_root}/model_info")
     return TrainResult(stored_metrics, winner["model"], winner["accuracy"], model_path,
-                       features_path, predictions_path)
+                       features_path, predictions_path, scoring)
 
 
 def fit_concurrently(train: DataFrame, names: tuple[str, ...], seed: int = 42) -> dict:
@@ -244,16 +245,27 @@ def score_unlabelled_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def save_and_load_best_model(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Score the test reviews with the saved winner and with a reloaded copy, side by side."""
+    """Train and save the winner, reload it, and score the test reviews with both.
+
+    One row per test row: the reloaded model's class and probability, and
+    ``identical``, whether the in-memory model gave the same class and
+    probabilities for the same raw text.
+    """
     run_root = run_root_for(spark, data_dir)
     result = train_models(processed_dump(spark, data_dir), run_root)
     reloaded = PipelineModel.load(result.model_path)
-    test = processed_dump(spark, data_dir).where(split_side("review_id") == "test")
-    scored = mdl.score_text(reloaded, test.select("review_id", "text", "sentiment"),
-                            keep=("review_id", "sentiment"))
-    return scored.select(
-        F.lit(result.best_model).alias("model"), "review_id", "sentiment",
-        "predicted_sentiment", F.array_max("probabilities").alias("probability"),
+    test = processed_dump(spark, data_dir).where(split_side("review_id") == "test").select(
+        "review_id", "text", "sentiment").withColumn("_row", F.monotonically_increasing_id())
+    test = test.checkpoint(eager=True)
+    before = mdl.score_text(result.model, test, keep=("_row",)).select(
+        "_row", F.col("predicted_sentiment").alias("_p0"), F.col("probabilities").alias("_q0"))
+    after = mdl.score_text(reloaded, test, keep=("_row", "review_id", "sentiment"))
+    both = after.join(before, "_row")
+    return both.select(
+        F.lit(result.best_model).alias("model"), "review_id", "sentiment", "predicted_sentiment",
+        F.array_max("probabilities").alias("probability"),
+        ((F.col("predicted_sentiment") == F.col("_p0"))
+         & (F.col("probabilities") == F.col("_q0"))).alias("identical"),
     )
 
 

@@ -111,3 +111,9 @@ def test_end_to_end_on_built_feed(spark, scratch_dir):
                         summary[0].best_model)
     rejects = spark.read.parquet(f"{scratch_dir}/run/rejects")
     assert [r.feed_seq for r in rejects.collect()] == [999]
+
+
+def test_reloaded_model_scores_identically(spark, sf0001):
+    out = training.save_and_load_best_model(spark, sf0001)
+    assert out.count() > 0
+    assert out.where(~F.col("identical")).count() == 0
