@@ -35,9 +35,36 @@ def work_root(spark: SparkSession) -> str:
     return root.rstrip("/")
 
 
+_CODE_VERSION: str | None = None
+
+
+def code_version() -> str:
+    """A digest of this package's source files.
+
+    Outputs, cached models and stream checkpoints live below it, so a
+    changed package never resumes state or reuses tables that older code
+    wrote with a different layout.
+    """
+    global _CODE_VERSION
+    if _CODE_VERSION is None:
+        import hashlib
+        import os
+
+        digest = hashlib.sha1()
+        package_dir = os.path.dirname(os.path.abspath(__file__))
+        for folder, _, files in sorted(os.walk(package_dir)):
+            for name in sorted(files):
+                if name.endswith(".py"):
+                    digest.update(os.path.relpath(os.path.join(folder, name), package_dir).encode())
+                    with open(os.path.join(folder, name), "rb") as source:
+                        digest.update(source.read())
+        _CODE_VERSION = digest.hexdigest()[:12]
+    return _CODE_VERSION
+
+
 def output_path(spark: SparkSession, *parts: str) -> str:
-    """A path below the work root."""
-    return "/".join([work_root(spark), "opinio", *parts])
+    """A path below the work root, for this version of the package."""
+    return "/".join([work_root(spark), "opinio", code_version(), *parts])
 
 
 def ship_package(spark: SparkSession) -> None:

@@ -26,6 +26,12 @@ from opinio.sources import feed as fp
 from opinio.streaming import sinks
 
 FEED_SCHEMA = "feed_seq bigint, source_file string, line_no bigint, landed_at timestamp, line string"
+PREPARED_SCHEMA = ("feed_seq bigint, landed_at timestamp, review_id string, user_id string, "
+                   "stars double, text string, sentiment string, clean_text string")
+SCORED_SCHEMA = ("feed_seq bigint, review_id string, landed_at timestamp, "
+                 "predicted_sentiment string, probability double")
+BUSINESS_DELTA_SCHEMA = ("business_id string, reviews bigint, positive bigint, neutral bigint, "
+                         "negative bigint, last_landed_at timestamp")
 
 
 @dataclass(frozen=True)
@@ -81,7 +87,7 @@ def stream_prepare(spark: SparkSession, source: StreamSource, out_root: str, che
             rejects_root, batch_id)
 
     _run(source.read(spark).writeStream.foreachBatch(write), checkpoint, continuous)
-    return sinks.read_appended(spark, processed_root)
+    return sinks.read_appended(spark, processed_root, PREPARED_SCHEMA)
 
 
 def stream_score(spark: SparkSession, source: StreamSource, model: PipelineModel, out_root: str,
@@ -102,7 +108,7 @@ def stream_score(spark: SparkSession, source: StreamSource, model: PipelineModel
             rejects_root, batch_id)
 
     _run(source.read(spark).writeStream.foreachBatch(write), checkpoint, continuous)
-    return sinks.read_appended(spark, scored_root)
+    return sinks.read_appended(spark, scored_root, SCORED_SCHEMA)
 
 
 # ------------------------------------------------------------------ aggregates
@@ -117,7 +123,7 @@ def _upsert_aggregate(spark: SparkSession, aggregated: DataFrame, keys: list[str
                       checkpoint: str, continuous: bool) -> DataFrame | None:
     merge = sinks.versioned_merge(root, lambda prev, batch: sinks.replace_keys(prev, batch, keys))
     _run(aggregated.writeStream.outputMode("update").foreachBatch(merge), checkpoint, continuous)
-    return sinks.read_versioned(spark, root)
+    return sinks.read_versioned(spark, root, aggregated.schema)
 
 
 def stream_sentiment_counts_hourly(spark: SparkSession, source: StreamSource, out_root: str,
@@ -167,9 +173,7 @@ def stream_reject_rate(spark: SparkSession, source: StreamSource, out_root: str,
         merge(delta, batch_id)
 
     _run(source.read(spark).writeStream.foreachBatch(write), checkpoint, continuous)
-    rates = sinks.read_versioned(spark, rates_root)
-    if rates is None:
-        return None
+    rates = sinks.read_versioned(spark, rates_root, "hour timestamp, lines bigint, rejected bigint")
     return rates.select("hour", "lines", "rejected",
                         (F.col("rejected") / F.col("lines")).alias("reject_share"))
 
@@ -190,8 +194,6 @@ def stream_prediction_drift(spark: SparkSession, source: StreamSource, model: Pi
         *[F.count_if(F.col("_rated") == c).alias(f"rated_{c}") for c in classes],
     )
     table = _upsert_aggregate(spark, counts, ["day"], out_root, checkpoint, continuous)
-    if table is None:
-        return None
     per_class = F.explode(F.array(*[
         F.struct(F.lit(c).alias("sentiment"), F.col(f"scored_{c}").alias("scored"),
                  F.col(f"rated_{c}").alias("_rated_n")) for c in classes]))
@@ -239,7 +241,7 @@ def stream_dedup(spark: SparkSession, source: StreamSource, out_root: str, check
     root = f"{out_root}/passed"
     _run(firsts.writeStream.outputMode("append").foreachBatch(
         lambda b, i: sinks.append_batch(b, root, i)), checkpoint, continuous)
-    return sinks.read_appended(spark, root)
+    return sinks.read_appended(spark, root, DEDUP_SCHEMA)
 
 
 MOVE_SCHEMA = ("review_id string, old_business string, old_sentiment string, "
@@ -317,5 +319,4 @@ def stream_business_sentiment(spark: SparkSession, source: StreamSource, out_roo
     _run(moves.writeStream.outputMode("update").foreachBatch(
         lambda batch, i: sinks.append_batch(_business_delta(batch), root, i)), checkpoint,
         continuous)
-    deltas = sinks.read_appended(spark, root)
-    return None if deltas is None else business_table(deltas)
+    return business_table(sinks.read_appended(spark, root, BUSINESS_DELTA_SCHEMA))

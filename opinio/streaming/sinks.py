@@ -23,11 +23,14 @@ def append_batch(df: DataFrame, root: str, batch_id: int) -> None:
 
 
 def read_appended(spark: SparkSession, root: str, schema=None) -> DataFrame | None:
-    """All appended batches as one table (without the batch column)."""
+    """All appended batches as one table (without the batch column).
+
+    When nothing was appended yet, an empty table of ``schema`` (or None
+    when no schema is given).
+    """
     if not versioned.path_exists(spark, root):
-        return None
-    reader = spark.read
-    return reader.parquet(root).drop(BATCH_COLUMN)
+        return None if schema is None else spark.createDataFrame([], schema)
+    return spark.read.parquet(root).drop(BATCH_COLUMN)
 
 
 def replace_keys(previous: DataFrame | None, updates: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -70,5 +73,9 @@ def versioned_merge(root: str, merge: Callable[[DataFrame | None, DataFrame], Da
     return write
 
 
-def read_versioned(spark: SparkSession, root: str) -> DataFrame | None:
-    return versioned.read_latest(spark, root)
+def read_versioned(spark: SparkSession, root: str, schema=None) -> DataFrame | None:
+    """The latest committed version, or an empty table of ``schema`` (None without one)."""
+    table = versioned.read_latest(spark, root)
+    if table is None and schema is not None:
+        return spark.createDataFrame([], schema)
+    return table
