@@ -169,3 +169,11 @@ def test_late_arrival_and_reject_rate_per_period(spark, sf001, scratch_dir, land
         hours[h] = (n + 1, k + (r.status == "rejected"))
     got_rate = {r.hour: (r.lines, r.rejected, r.reject_share) for r in rate.collect()}
     assert got_rate == {h: (n, k, k / n) for h, (n, k) in hours.items()}
+
+
+def test_streams_over_an_empty_landing_folder(spark, scratch_dir, landing):
+    source = fs.StreamSource(landing)
+    prepared = fs.stream_prepare(spark, source, f"{scratch_dir}/p", f"{scratch_dir}/c1")
+    assert prepared.count() == 0 and "clean_text" in prepared.columns
+    businesses = fs.stream_business_sentiment(spark, source, f"{scratch_dir}/b", f"{scratch_dir}/c2")
+    assert businesses.count() == 0 and "last_landed_at" in businesses.columns
