@@ -21,8 +21,7 @@ import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from opinio.llm.common import packed, unpacked
-from opinio.session import ship_package
+from opinio.llm.common import packed, prepare_workers, unpacked
 
 #: How the vocabulary's byte-level model splits text before merging.
 SPLIT = (r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\p{White_Space}\p{L}\p{N}]+"
@@ -32,7 +31,7 @@ BLANKS = "\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
 #: Stretches that SPLIT never crosses: a run without blanks with the space before it, or blanks.
 STRETCH = f" ?[^{BLANKS}]+|[{BLANKS}]+(?![^{BLANKS}])|[{BLANKS}]+"
 NO_PAIR = 1 << 62
-CACHED_WORDS = 400_000
+CACHED_WORDS = 200_000
 
 
 def byte_letters() -> dict[str, int]:
@@ -152,7 +151,7 @@ def encode_documents(documents: DataFrame, tokenizer_file: str | None = None,
     counts as empty: no ids and an empty decoded text.
     """
     spark = documents.sparkSession
-    ship_package(spark)
+    prepare_workers(spark)
     path = tokenizer_file or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
     with open(path, encoding="utf-8") as file:
         definition = spark.sparkContext.broadcast(file.read())

@@ -7,11 +7,25 @@ import uuid
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from opinio.session import output_path
+from opinio.session import output_path, ship_package
+
+BATCH_CONF = "spark.sql.execution.arrow.maxRecordsPerBatch"
+BATCH_ROWS = 500
 
 WORD = r"[^\x20\x09-\x0D]+"
 
 
+def prepare_workers(spark: SparkSession) -> None:
+    """Make this package importable by Python workers and keep their batches small.
+
+    Spark hands over 10,000 rows at a time by default, which for long texts is
+    more than a worker should hold.  A smaller setting of the session stays.
+    """
+    ship_package(spark)
+    if int(spark.conf.get(BATCH_CONF)) > BATCH_ROWS:
+        spark.conf.set(BATCH_CONF, str(BATCH_ROWS))
+
+
 def packed(rows: DataFrame, **extra: Column) -> DataFrame:
     """All input columns in one struct ``row``, so that working columns can't clash with them."""
     fields = [rows[f"`{c}`"].alias(c) for c in rows.columns]

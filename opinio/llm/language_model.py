@@ -24,8 +24,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from opinio.llm.common import stored
-from opinio.session import ship_package
+from opinio.llm.common import prepare_workers, stored
 
 END = b""  # no word is empty
 CHUNK_DOCUMENTS = 4096
@@ -131,7 +130,7 @@ def score_documents(documents: DataFrame, learn: Column, id_col: str = "doc_id",
     model, all counts are zero and the scores are uniform.
     """
     spark = documents.sparkSession
-    ship_package(spark)
+    prepare_workers(spark)
     rows = documents.select(documents[id_col].alias("id"), documents[text_col].cast("binary").alias("text"),
                             F.coalesce(learn, F.lit(False)).alias("learned"))
     chunks = max(1, -(-rows.count() // CHUNK_DOCUMENTS))

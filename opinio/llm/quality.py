@@ -15,8 +15,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from opinio.llm.common import packed, unpacked
-from opinio.session import ship_package
+from opinio.llm.common import packed, prepare_workers, unpacked
 
 STEP, STEPS = 4, 4  # a chunk is STEPS steps of STEP bytes
 PIECE = 1 << 18  # bytes embedded at a time
@@ -125,7 +124,7 @@ def score(documents: DataFrame, model: ByteConvolution, text_col: str = "text",
     The whole text is read, whatever its length; a null text counts as empty,
     and an empty text has a score like any other.
     """
-    ship_package(documents.sparkSession)
+    prepare_workers(documents.sparkSession)
     shared = documents.sparkSession.sparkContext.broadcast(model)
 
     @F.arrow_udf("double")

@@ -22,9 +22,8 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from opinio.llm.common import packed, unpacked
+from opinio.llm.common import packed, prepare_workers, unpacked
 from opinio.llm.components import roots, smallest_member, tiles
-from opinio.session import ship_package
 
 PIVOTS = 15
 TILE = 1024
@@ -89,7 +88,7 @@ def fingerprint_links(prints: DataFrame, max_bits: int = 3) -> DataFrame:
     a star per component instead of all its pairs, so the rows stay in
     proportion to the fingerprints however dense a group is.
     """
-    ship_package(prints.sparkSession)
+    prepare_workers(prints.sparkSession)
 
     @F.arrow_udf("array<bigint>")
     def keys(node: pa.Array) -> pa.Array:
@@ -123,7 +122,7 @@ def near_duplicates(documents: DataFrame, id_col: str = "doc_id", text_col: str
     empty texts have fingerprint zero and are linked like any other; null ids
     never name a component unless all its ids are null.  Repeated rows stay.
     """
-    ship_package(documents.sparkSession)
+    prepare_workers(documents.sparkSession)
 
     @F.arrow_udf("bigint")
     def prints(text: pa.Array) -> pa.Array:

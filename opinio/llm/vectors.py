@@ -15,9 +15,8 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from opinio.llm.common import packed, unpacked
+from opinio.llm.common import packed, prepare_workers, unpacked
 from opinio.llm.components import roots, smallest_member, tiles
-from opinio.session import ship_package
 
 BITS, TABLES = 64, 8
 TILE = 1024
@@ -117,7 +116,7 @@ def near_duplicate_vectors(vectors: DataFrame, id_col: str = "vec_id", vector_co
     ``sample_size`` distinct vectors; every vector is indexed.
     """
     spark = vectors.sparkSession
-    ship_package(spark)
+    prepare_workers(spark)
     doubles = vectors[vector_col].cast("array<double>")
     square = F.aggregate(doubles, F.lit(0.0), lambda total, x: total + x * x)
     sound = vectors[label_col].isNotNull() & (F.size(doubles) > 0) & (square > 0) & (square < float("inf"))
