@@ -131,10 +131,11 @@ def mix_sources(documents: DataFrame, source_col: str = "source", text_col: str
              .select("source", "class", "_part", "copies", (F.col("_end") - F.col("docs")).alias("_start"), "_all"))
     plan = (dealt.alias("d").join(rates.alias("r"), F.expr("d.source <=> r.source"))
             .select("d.*", "r.source_size", "r.target", "r.rate"))
+    # An outer join, though every cell has a plan: an inner one would count the words again to filter on them.
     rank = Window.partitionBy("source", "class", "_part").orderBy("_order")
     ranked = sized.withColumn("_rank", F.row_number().over(rank))
     joined = ranked.alias("x").join(plan.alias("p"), F.expr(
-        "x.source <=> p.source and x.class = p.class and x._part = p._part"))
+        "x.source <=> p.source and x.class = p.class and x._part = p._part"), "left")
     upto = lambda n: F.floor((F.col("p._start") + n) * F.col("p.copies") / F.col("p._all"))
     result = joined.select("x.row", "x.size", "p.source_size", "p.target", "p.rate",
                            (upto(F.col("x._rank")) - upto(F.col("x._rank") - 1)).cast("long").alias("copies"))

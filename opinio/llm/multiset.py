@@ -99,6 +99,6 @@ def with_next(rows: DataFrame, key: str, text: str, columns: list[str], buckets:
     start = F.first("_first").over(Window.orderBy("_range"))
     after = firsts.select("_range", F.when(following.isNull(), start).otherwise(following).alias("_after"))
     lead = F.lead(F.struct(*columns)).over(Window.partitionBy("_range").orderBy("_order"))
-    return (ranged.withColumn("_lead", lead).join(after, "_range")
+    return (ranged.withColumn("_lead", lead).join(after, "_range", "left")
             .withColumn("next", F.when(F.col("_lead").isNull(), F.col("_after")).otherwise(F.col("_lead")))
             .drop("_range", "_order", "_lead", "_after"))

@@ -100,7 +100,7 @@ def reshard(documents: DataFrame, old_shard: Column, size: Column, order: Column
         start[new] += t["n"]
     table = documents.sparkSession.createDataFrame(plan, "_old int, _block int, _shard int, _start long")
     rank = F.row_number().over(Window.partitionBy("_old", "_block").orderBy("_order"))
-    slotted = rows.withColumn("_rank", rank).join(F.broadcast(table), ["_old", "_block"])
+    slotted = rows.withColumn("_rank", rank).join(F.broadcast(table), ["_old", "_block"], "left")
     return unpacked(slotted, old_shard=F.col("_old"), shard=F.col("_shard"), block=F.col("_block"),
                     slot=F.col("_start") + F.col("_rank") - 1)
 

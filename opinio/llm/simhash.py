@@ -132,7 +132,8 @@ def near_duplicates(documents: DataFrame, id_col: str = "doc_id", text_col: str
     printed = packed(documents, node=prints(documents[text_col].cast("binary")))
     distinct = printed.groupBy("node").agg(F.min(f"row.{id_col}").alias("member")).checkpoint()
     classes = smallest_member(distinct, fingerprint_links(distinct.select("node"), max_bits))
-    return unpacked(printed.join(classes.select("node", "component_id"), "node"),
+    # An outer join: an inner one would filter on the fingerprint and so compute it twice.
+    return unpacked(printed.join(classes.select("node", "component_id"), "node", "left"),
                     fingerprint=F.lower(F.lpad(F.hex("node"), 16, "0")),
                     component_id=F.col("component_id"))
 
