@@ -6,6 +6,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # The six whitespace characters of Java's \s: space, tab, LF, VT, FF, CR.
+# Patterns end in \\z: $ would also match before a final line separator such as U+2028.
 WHITESPACE_CLASS = "[ \\t\\n\\x0B\\f\\r]"
 
 
@@ -28,7 +29,7 @@ def clean_text(text: Column | str = "text") -> Column:
 
 def is_blank(text: Column | str = "text") -> Column:
     """True for empty text or text made only of the six whitespace characters."""
-    return _col(text).rlike("^" + WHITESPACE_CLASS + "*$")
+    return _col(text).rlike("^" + WHITESPACE_CLASS + r"*\z")
 
 
 def tokenize(text: Column | str = "text") -> Column:
@@ -39,9 +40,9 @@ def tokenize(text: Column | str = "text") -> Column:
     text gives one empty token, blank text none, and null is taken as empty.
     """
     t = F.coalesce(_col(text), F.lit(""))
-    trimmed = F.regexp_replace(F.lower(t), WHITESPACE_CLASS + "+$", "")
+    trimmed = F.regexp_replace(F.lower(t), WHITESPACE_CLASS + r"+\z", "")
     return F.when(
-        t.rlike("^" + WHITESPACE_CLASS + "+$"), F.array().cast("array<string>")
+        t.rlike("^" + WHITESPACE_CLASS + r"+\z"), F.array().cast("array<string>")
     ).otherwise(F.split(trimmed, WHITESPACE_CLASS))
 
 

@@ -22,7 +22,7 @@ def _utc_wall(ts: Column | str) -> Column:
 
 def parse_utc(text: Column | str, fmt: str) -> Column:
     """Parse a UTC wall-clock string; null when it is not a valid time."""
-    return F.from_utc_timestamp(F.try_to_timestamp(_col(text), F.lit(fmt)), F.current_timezone())
+    return F.try_to_timestamp(F.concat(_col(text), F.lit("+00:00")), F.lit(fmt + "xxx"))
 
 
 def utc_date(ts: Column | str) -> Column:

@@ -120,7 +120,7 @@ def top_businesses_by_positive_share(summary: DataFrame, min_reviews: int = 20,
 def hot_businesses(current: DataFrame, min_share: float = 0.01) -> DataFrame:
     """Businesses holding at least ``min_share`` of all current reviews."""
     summary = business_summary(current)
-    total = current.where(F.col("business_id").isNotNull()).select(F.count(F.lit(1))).scalar()
+    total = summary.select(F.sum("reviews")).scalar()
     return summary.select(
         "business_id", "reviews", (F.col("reviews") / total).alias("share"), "positive_share"
     ).where(F.col("share") >= min_share)

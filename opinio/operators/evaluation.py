@@ -90,7 +90,6 @@ def model_metrics(confusion: DataFrame, group: tuple[str, ...] = ("run_id", "mod
         F.sum(n).alias("_n"),
         F.sum(tp).alias("_tp"),
         F.sum(n * _ratio(2 * tp, n + p)).alias("_f1"),
-        F.sum(n * _ratio(tp, n)).alias("_recall"),
         F.sum(n * _ratio(tp, p)).alias("_precision"),
     )
     sq = confusion.groupBy(*group).agg(
@@ -101,7 +100,8 @@ def model_metrics(confusion: DataFrame, group: tuple[str, ...] = ("run_id", "mod
     raw = {
         "accuracy": F.col("_tp") / total,
         "f1": F.col("_f1") / total,
-        "recall": F.col("_recall") / total,
+        # Weighting each class's recall by its support leaves the correct rows over all rows.
+        "recall": F.col("_tp") / total,
         "precision": F.col("_precision") / total,
         "rmse": F.sqrt(F.col("_sq") / total),
     }

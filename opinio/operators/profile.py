@@ -39,7 +39,8 @@ def data_quality_profile(records: DataFrame) -> DataFrame:
         aggs += [
             F.count_if(c.isNull()).alias(f"{name}__nulls"),
             F.count_if(c.isNotNull() & _invalid(name, dtype)).alias(f"{name}__invalid"),
-            F.count_distinct(c).alias(f"{name}__distinct"),
+            # Texts are told apart by digest, so the shuffle moves no whole text.
+            F.count_distinct(F.sha2(c, 256) if name == "text" else c).alias(f"{name}__distinct"),
         ]
     wide = records.agg(*aggs)
     per_column = [

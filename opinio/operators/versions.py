@@ -27,24 +27,23 @@ def latest_versions(records: DataFrame, key: str = "review_id",
                     order: str = "ingested_at", with_versions: bool = True) -> DataFrame:
     """One current row per key: the row with the latest ``order`` value.
 
-    ``versions`` is the number of distinct rows of the key.  The latest row
-    is the maximum of a (time, other columns) struct -- copies of one row
-    have the same maximum, so they combine map-side -- and ties on the
-    latest time pick one whole row deterministically.  Both aggregates are
-    partitioned by the key and join without a further shuffle.  Without
-    ``with_versions`` only the latest rows are computed.
+    The latest row is the maximum of a (time, other columns) struct -- copies
+    of one row have the same maximum, so they combine map-side.  ``text``
+    comes last in the struct: a caller that drops it beforehand gets the same
+    values in the other columns, and its scan reads no text.  With
+    ``with_versions`` the number of distinct rows of the key is added; rows
+    are then combined per distinct row first, in the same scan.
     """
     cols = records.columns
-    others = [c for c in cols if c not in (key, order)]
-    latest = records.groupBy(key).agg(F.max(F.struct(order, *others)).alias("_row"))
-    if not with_versions:
-        return latest.select(key, *[F.col(f"_row.{c}").alias(c) for c in cols if c != key]).select(
-            *cols)
-    counts = _versions(records.select(*cols), key).groupBy(key).agg(
-        F.count(F.lit(1)).alias("versions"))
-    joined = latest.join(counts, key)
-    return joined.select(key, *[F.col(f"_row.{c}").alias(c) for c in cols if c != key],
-                         "versions").select(*cols, "versions")
+    others = sorted((c for c in cols if c not in (key, order)), key=lambda c: c == "text")
+    row = F.struct(order, *others)
+    if with_versions:
+        distinct = records.groupBy(key, row_key(*cols).alias("_h")).agg(F.max(row).alias("_row"))
+        latest = distinct.groupBy(key).agg(F.max("_row").alias("_row"), F.count(F.lit(1)).alias("versions"))
+    else:
+        latest = records.groupBy(key).agg(F.max(row).alias("_row"))
+    extra = ["versions"] if with_versions else []
+    return latest.select(key, *[F.col(f"_row.{c}").alias(c) for c in cols if c != key], *extra).select(*cols, *extra)
 
 
 def duplicate_report(records: DataFrame) -> DataFrame:

@@ -10,15 +10,15 @@ from opinio.sources.tables import businesses
 
 
 def sentiment_by_business(spark: SparkSession, data_dir: str) -> DataFrame:
-    return biz.sentiment_by_business(current_reviews(spark, data_dir), businesses(spark, data_dir))
+    return biz.sentiment_by_business(current_reviews(spark, data_dir, with_text=False), businesses(spark, data_dir))
 
 
 def business_rating_check(spark: SparkSession, data_dir: str) -> DataFrame:
-    return biz.business_rating_check(current_reviews(spark, data_dir), businesses(spark, data_dir))
+    return biz.business_rating_check(current_reviews(spark, data_dir, with_text=False), businesses(spark, data_dir))
 
 
 def sentiment_by_city_category(spark: SparkSession, data_dir: str) -> DataFrame:
-    return biz.sentiment_by_city_category(current_reviews(spark, data_dir),
+    return biz.sentiment_by_city_category(current_reviews(spark, data_dir, with_text=False),
                                           businesses(spark, data_dir))
 
 
@@ -29,19 +29,19 @@ def top_businesses_by_positive_share(spark: SparkSession, data_dir: str, min_rev
 
 
 def hot_business_sentiment_share(spark: SparkSession, data_dir: str) -> DataFrame:
-    return biz.hot_businesses(current_reviews(spark, data_dir))
+    return biz.hot_businesses(current_reviews(spark, data_dir, with_text=False))
 
 
 def reviewer_profile(spark: SparkSession, data_dir: str) -> DataFrame:
-    return biz.reviewer_profile(current_reviews(spark, data_dir))
+    return biz.reviewer_profile(current_reviews(spark, data_dir, with_text=False))
 
 
 def most_useful_reviews_per_business(spark: SparkSession, data_dir: str) -> DataFrame:
-    return biz.most_useful_reviews(current_reviews(spark, data_dir))
+    return biz.most_useful_reviews(current_reviews(spark, data_dir, with_text=False))
 
 
 def rolling_business_rating(spark: SparkSession, data_dir: str) -> DataFrame:
-    return biz.rolling_business_rating(current_reviews(spark, data_dir))
+    return biz.rolling_business_rating(current_reviews(spark, data_dir, with_text=False))
 
 
 # Reference SQL (DuckDB dialect) for the business queries.

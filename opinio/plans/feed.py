@@ -21,14 +21,17 @@ INGEST_COLUMNS = ("feed_seq", "review_id", "user_id", "business_id", "stars", "u
 REJECT_COLUMNS = ("feed_seq", "source_file", "line_no", "line")
 
 
-def json_review_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Accepted lines typed by the full declared review schema."""
+def json_review_ingest(spark: SparkSession, data_dir: str, rejects_path: str | None = None) -> DataFrame:
+    """Accepted lines typed by the full declared review schema; rejected ones are quarantined in a table."""
+    review_rejects(spark, data_dir, rejects_path)
     return fp.accepted_reviews(review_feed(spark, data_dir)).select(*INGEST_COLUMNS)
 
 
-def review_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Non-empty lines the declared schema rejects, exactly as landed."""
-    return fp.rejected_lines(review_feed(spark, data_dir)).select(*REJECT_COLUMNS)
+def review_rejects(spark: SparkSession, data_dir: str, path: str | None = None) -> DataFrame:
+    """Non-empty lines the declared schema rejects, exactly as landed, read back from the rejects table."""
+    path = path or output_path(spark, "processed", "rejects")
+    fp.rejected_lines(review_feed(spark, data_dir)).write.mode("overwrite").parquet(path)
+    return spark.read.parquet(path).select(*REJECT_COLUMNS)
 
 
 def rejects_by_reason(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -71,7 +74,7 @@ def feed_landing_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def late_feed_reviews(spark: SparkSession, data_dir: str, min_seconds: int = 86400) -> DataFrame:
-    rows = json_review_ingest(spark, data_dir).where(F.col("posted_at").isNotNull())
+    rows = fp.accepted_reviews(review_feed(spark, data_dir)).where(F.col("posted_at").isNotNull())
     late = F.unix_timestamp("landed_at") - F.unix_timestamp("posted_at")
     return rows.select("feed_seq", "review_id", "posted_at", "landed_at",
                        late.alias("lateness_seconds")).where(F.col("lateness_seconds") > min_seconds)
@@ -99,6 +102,14 @@ class PrepareResult:
         return prep.stars_distribution(self.processed)
 
 
+def write_reports(processed: DataFrame, root: str) -> None:
+    """Write the row count and the sentiment and star distributions as tables below ``root``."""
+    result = PrepareResult(processed, processed)
+    for name, report in (("row_count", result.row_count()), ("sentiment", result.sentiment_distribution()),
+                         ("stars", result.stars_distribution())):
+        report.write.mode("overwrite").parquet(f"{root}/{name}")
+
+
 def prepared_feed(feed: DataFrame) -> DataFrame:
     """Parse lines with the preparation schema: four declared fields, blank lines skipped."""
     return fp.parse_lines(feed, fp.PREPARE_LINE_FIELDS, skip_blank=True)
@@ -127,14 +138,20 @@ def prepare_feed(feed: DataFrame, processed_path: str, rejects_path: str,
 def prepare_reviews(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     root = root or output_path(spark, "prepare_reviews")
     result = prepare_feed(review_feed(spark, data_dir), f"{root}/processed", f"{root}/rejects")
+    write_reports(result.processed, f"{root}/reports")
     return result.processed
 
 
 def prepare_review_dump(spark: SparkSession, data_dir: str, path: str | None = None) -> DataFrame:
-    """Overwrite the processed table from the whole dump and return it read back."""
+    """Overwrite the processed table from the whole dump and return it read back.
+
+    The reports on it go to ``<path>_reports``.
+    """
     path = path or output_path(spark, "processed", "reviews")
     prep.prepare(review_records(spark, data_dir)).write.mode("overwrite").parquet(path)
-    return spark.read.parquet(path)
+    processed = spark.read.parquet(path)
+    write_reports(processed, f"{path}_reports")
+    return processed
 
 
 def processed_roundtrip(spark: SparkSession, data_dir: str, path: str | None = None) -> DataFrame:
@@ -215,8 +232,8 @@ def upsert_feed(spark: SparkSession, feed: DataFrame, table_path: str,
         candidates = _record_candidates(records).withColumn(
             "id_bucket", id_bucket(buckets)).unionByName(fresh)
     merged = merge_latest(candidates).checkpoint(eager=True)
-    # One task per bucket writes one file per bucket.
-    merged.repartition("id_bucket").write.mode("overwrite").option(
+    # Small buckets share a task and large ones are split over several.
+    merged.hint("rebalance", "id_bucket").write.mode("overwrite").option(
         "partitionOverwriteMode", "dynamic").partitionBy("id_bucket").parquet(table_path)
     return spark.read.parquet(table_path)
 
@@ -226,7 +243,7 @@ def upsert_processed_reviews(spark: SparkSession, data_dir: str,
     """Build the processed table from the dump, then merge the landing feed into it in place."""
     table_path = table_path or output_path(spark, "upsert", "processed")
     current = merge_latest(_record_candidates(review_records(spark, data_dir)))
-    current.withColumn("id_bucket", id_bucket()).repartition("id_bucket").write.mode(
+    current.withColumn("id_bucket", id_bucket()).hint("rebalance", "id_bucket").write.mode(
         "overwrite").partitionBy("id_bucket").parquet(table_path)
     return upsert_feed(spark, review_feed(spark, data_dir), table_path).select(*UPSERT_COLUMNS)
 

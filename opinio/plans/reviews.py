@@ -16,9 +16,14 @@ def processed_dump(spark: SparkSession, data_dir: str, keep: tuple[str, ...] = (
     return prep.prepare(review_records(spark, data_dir), keep=keep)
 
 
-def current_reviews(spark: SparkSession, data_dir: str, with_versions: bool = False) -> DataFrame:
-    """One current row per review id (and its number of distinct versions if asked)."""
-    return versions.latest_versions(review_records(spark, data_dir), with_versions=with_versions)
+def current_reviews(spark: SparkSession, data_dir: str, with_versions: bool = False,
+                    with_text: bool = True) -> DataFrame:
+    """One current row per review id (and its number of distinct versions if asked).
+
+    Without ``with_text`` the review texts are neither read nor shuffled.
+    """
+    records = review_records(spark, data_dir)
+    return versions.latest_versions(records if with_text else records.drop("text"), with_versions=with_versions)
 
 
 def review_projection(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -98,7 +103,7 @@ def train_test_split(spark: SparkSession, data_dir: str, seed: int = 42,
 def monthly_sentiment_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     from opinio.operators.business import monthly_sentiment_trend as trend
 
-    return trend(current_reviews(spark, data_dir))
+    return trend(current_reviews(spark, data_dir, with_text=False))
 
 
 def stratified_sample_by_sentiment(spark: SparkSession, data_dir: str, seed: int = 42,
@@ -134,28 +139,29 @@ def approx_distinct_reviewers_per_business(spark: SparkSession, data_dir: str) -
 def exact_duplicate_texts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Texts used by at least two review ids, with their ids and businesses.
 
-    Texts are grouped by their SHA-256 digest and length, so the shuffles
-    move short keys rather than whole texts; the text itself travels only
-    through the map-side-combined ``any_value``.  Blank texts are skipped.
-    Distinct counts are planned as a (key, id) aggregate before the per-key
-    one, so a text copied very often is still spread over many tasks first.
+    Texts are grouped by their SHA-256 digest and length, so the counting
+    moves short keys only; whole texts are fetched afterwards, for repeated
+    digests alone.  Blank texts are skipped.  Distinct counts are planned as a
+    (key, id) aggregate before the per-key one, so a text copied very often is
+    still spread over many tasks first.
     """
     from opinio.functions import is_blank
 
     r = review_records(spark, data_dir).where(F.col("text").isNotNull() & ~is_blank("text"))
-    keyed = r.select(F.sha2("text", 256).alias("_h"), F.length("text").alias("_n"), "text",
-                     "review_id", "business_id")
-    return (
-        keyed.groupBy("_h", "_n")
+    digest = [F.sha2("text", 256).alias("_h"), F.length("text").alias("_n")]
+    repeated = (
+        r.select(*digest, "review_id", "business_id")
+        .groupBy("_h", "_n")
         .agg(
-            F.any_value("text").alias("text"),
             F.count_distinct("review_id").alias("review_ids"),
             F.count_distinct("business_id").alias("businesses"),
             F.min("review_id").alias("first_review_id"),
         )
         .where(F.col("review_ids") >= 2)
-        .select("text", "review_ids", "businesses", "first_review_id")
     )
+    texts = (r.select(*digest, "text").join(repeated.select("_h", "_n"), ["_h", "_n"], "left_semi")
+             .groupBy("_h", "_n").agg(F.any_value("text").alias("text")))
+    return repeated.join(texts, ["_h", "_n"]).select("text", "review_ids", "businesses", "first_review_id")
 
 
 # Reference SQL (DuckDB dialect) stating what some of these queries return;

@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 
 from opinio.functions.sentiment import class_name
 from opinio.operators import evaluation as ev
-from opinio.plans.reviews import current_reviews
-from opinio.sources.tables import model_scores
+from opinio.operators.versions import latest_versions
+from opinio.sources.tables import model_scores, review_records
 
 
 def scores(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -72,7 +72,9 @@ def metric_change_between_runs(spark: SparkSession, data_dir: str) -> DataFrame:
 def misclassified_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
     """Wrong predictions with the review's current text (null when unknown)."""
     wrong = scores(spark, data_dir).where(F.col("prediction") != F.col("label"))
-    texts = current_reviews(spark, data_dir).select("review_id", "text")
+    # Only the reviews in question are searched for their current version.
+    records = review_records(spark, data_dir).join(wrong.select("review_id"), "review_id", "left_semi")
+    texts = latest_versions(records, with_versions=False).select("review_id", "text")
     return wrong.join(texts, "review_id", "left").select(
         "run_id", "model", "review_id",
         class_name("label").alias("true_sentiment"),

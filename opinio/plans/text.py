@@ -140,8 +140,10 @@ def fitted_features_table(records: DataFrame, seed: int = 42) -> tuple[PipelineM
     return model, model.transform(rows)
 
 
-def fitted_features(spark: SparkSession, data_dir: str) -> DataFrame:
-    _, out = fitted_features_table(review_records(spark, data_dir))
+def fitted_features(spark: SparkSession, data_dir: str, model_path: str | None = None) -> DataFrame:
+    """Features of every row, fitted on the training side; the fitted labels and weights are saved."""
+    model, out = fitted_features_table(review_records(spark, data_dir))
+    model.write().overwrite().save(model_path or output_path(spark, "fitted_features", "model"))
     return feat.vector_entries(out, "features", "weight", keep=("review_id", "split", "label"))
 
 

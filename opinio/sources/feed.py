@@ -69,7 +69,8 @@ def _type_ok(t: Column, value: Column, kind: str) -> Column:
         ok = t.isin(*_INTEGRAL)
         for prefix in _NUMERIC_PREFIXES:
             ok = ok | t.startswith(prefix)
-        return ok
+        # A number beyond the range of a double has no value.
+        return ok & value.isNotNull() & (F.abs(value) < float("inf"))
     if kind == "bigint":
         return t.isin(*_INTEGRAL)
     if kind == "time":
@@ -100,13 +101,15 @@ def parse_lines(
     """
     line = F.col(line_col)
     trimmed = F.regexp_replace(line, "^[ \\t\\r\\n]+|[ \\t\\r\\n]+$", "")
-    # Wrapping the line in brackets makes the parser read it to the end, so
-    # trailing commas or a second value fail instead of being ignored.
-    wrapped = F.try_parse_json(F.concat(F.lit("["), line, F.lit("]")))
+    # The parser ignores what follows the first value.  With the line in an
+    # array that ends in the line's own hash, any second value, trailing comma
+    # or early bracket leaves the hash out of second place.
+    seal = F.xxhash64(line)
+    wrapped = F.try_parse_json(F.concat(F.lit("["), line, F.lit(","), seal.cast("string"), F.lit("]")))
     obj = F.try_variant_get(wrapped, "$[0]", "variant")
     one_object = (
         wrapped.isNotNull()
-        & F.try_variant_get(wrapped, "$[1]", "variant").isNull()
+        & F.coalesce(F.try_variant_get(wrapped, "$[1]", "bigint") == seal, F.lit(False))
         & F.coalesce(F.schema_of_variant(obj).startswith("OBJECT"), F.lit(False))
         & trimmed.startswith("{")
         & trimmed.endswith("}")

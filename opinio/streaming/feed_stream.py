@@ -11,17 +11,14 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-import pandas as pd
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from opinio.functions import sentiment
 from opinio.functions.time import utc_date, utc_truncate
 from opinio.operators import models as mdl
 from opinio.operators import prepare as prep
-from opinio.session import ship_package
 from opinio.sources import feed as fp
 from opinio.streaming import sinks
 
@@ -30,8 +27,6 @@ PREPARED_SCHEMA = ("feed_seq bigint, landed_at timestamp, review_id string, user
                    "stars double, text string, sentiment string, clean_text string")
 SCORED_SCHEMA = ("feed_seq bigint, review_id string, landed_at timestamp, "
                  "predicted_sentiment string, probability double")
-BUSINESS_DELTA_SCHEMA = ("business_id string, reviews bigint, positive bigint, neutral bigint, "
-                         "negative bigint, last_landed_at timestamp")
 
 
 @dataclass(frozen=True)
@@ -212,111 +207,63 @@ DEDUP_SCHEMA = ("review_id string, feed_seq bigint, user_id string, business_id
                 "stars double, text string, posted_at timestamp, landed_at timestamp")
 
 
-def _first_line(key, frames, state: GroupState):
-    """Emit the smallest-``feed_seq`` line of a review id the first time it is seen."""
-    best = None
-    for pdf in frames:
-        if state.exists or pdf.empty:
-            continue
-        row = pdf.loc[[pdf["feed_seq"].idxmin()]]
-        if best is None or row["feed_seq"].iloc[0] < best["feed_seq"].iloc[0]:
-            best = row
-    if best is not None:
-        state.update((True,))
-        yield best[list(DEDUP_COLUMNS)]
-
-
 def stream_dedup(spark: SparkSession, source: StreamSource, out_root: str, checkpoint: str,
                  continuous: bool = False) -> DataFrame | None:
     """Pass the first accepted line of each review id once; later copies are dropped.
 
-    The set of seen ids is streaming state keyed by review id, kept in the
-    checkpoint, so copies arriving days later are still recognised.
+    Each batch is reduced to its first line per id, map-side first, so copies
+    of a line re-delivered very often never meet.  Ids that earlier batches
+    passed are dropped by an anti-join that reads only the id column of the
+    output; a replayed batch compares with the batches before it and
+    overwrites its own folder.
     """
-    ship_package(spark)
-    rows = _accepted(source.read(spark)).where(F.col("review_id").isNotNull()).select(
-        *DEDUP_COLUMNS)
-    firsts = rows.groupBy("review_id").applyInPandasWithState(
-        _first_line, DEDUP_SCHEMA, "seen boolean", "append", GroupStateTimeout.NoTimeout)
     root = f"{out_root}/passed"
-    _run(firsts.writeStream.outputMode("append").foreachBatch(
-        lambda b, i: sinks.append_batch(b, root, i)), checkpoint, continuous)
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        lines = _accepted(batch).where(F.col("review_id").isNotNull()).select(*DEDUP_COLUMNS)
+        others = [c for c in DEDUP_COLUMNS if c not in ("review_id", "feed_seq")]
+        first = lines.groupBy("review_id").agg(F.min(F.struct("feed_seq", *others)).alias("_first"))
+        passed = sinks.read_appended(batch.sparkSession, root, DEDUP_SCHEMA, below=batch_id)
+        fresh = first.join(passed.select("review_id"), "review_id", "left_anti")
+        sinks.append_batch(fresh.select("review_id", "_first.*"), root, batch_id)
+
+    _run(source.read(spark).writeStream.foreachBatch(write), checkpoint, continuous)
     return sinks.read_appended(spark, root, DEDUP_SCHEMA)
 
 
-MOVE_SCHEMA = ("review_id string, old_business string, old_sentiment string, "
-               "new_business string, new_sentiment string, last_landed_at timestamp")
-REVIEW_STATE_SCHEMA = ("seq long, sentiment string, business_seq long, business string, "
-                       "last_landed timestamp")
-
-
-def _review_moves(key, frames, state: GroupState):
-    """Track a review's latest class and business; emit how it moved in this batch."""
-    if state.exists:
-        seq, sent, bseq, biz, last = state.get
-    else:
-        seq, sent, bseq, biz, last = -1, None, -1, None, None
-    old_sent, old_biz = sent, biz
-    for pdf in frames:
-        for row in pdf.itertuples(index=False):
-            if row.feed_seq > seq:
-                seq, sent = row.feed_seq, row.sentiment
-            if row.business_id is not None and not pd.isna(row.business_id) and row.feed_seq > bseq:
-                bseq, biz = row.feed_seq, row.business_id
-            landed = pd.Timestamp(row.landed_at)
-            last = landed if last is None or landed > pd.Timestamp(last) else last
-    state.update((int(seq), sent, int(bseq), biz, last))
-    yield pd.DataFrame([{
-        "review_id": key[0], "old_business": old_biz, "old_sentiment": old_sent,
-        "new_business": biz, "new_sentiment": sent, "last_landed_at": last,
-    }])
-
-
-def _business_delta(moves: DataFrame) -> DataFrame:
-    """Per business: +1 for a review's new class, -1 for the class it left."""
-    def side(business, sent, sign, landed):
-        return moves.where(F.col(business).isNotNull()).select(
-            F.col(business).alias("business_id"),
-            F.lit(sign).alias("reviews"),
-            *[(F.when(F.col(sent) == c, F.lit(sign)).otherwise(F.lit(0))).alias(c)
-              for c in ("positive", "neutral", "negative")],
-            landed.alias("last_landed_at"),
-        )
-
-    gained = side("new_business", "new_sentiment", 1, F.col("last_landed_at"))
-    lost = side("old_business", "old_sentiment", -1, F.lit(None).cast("timestamp"))
-    return gained.unionByName(lost).groupBy("business_id").agg(
-        *[F.sum(c).cast("long").alias(c) for c in ("reviews", "positive", "neutral", "negative")],
-        F.max("last_landed_at").alias("last_landed_at"),
-    )
+REVIEW_STATE_SCHEMA = ("review_id string, feed_seq bigint, sentiment string, landed_at timestamp, "
+                       "business_seq bigint, business_id string")
 
 
-def business_table(deltas: DataFrame) -> DataFrame:
-    """Current per-business counts: the sum of every batch's deltas."""
-    return deltas.groupBy("business_id").agg(
-        *[F.sum(c).cast("long").alias(c) for c in ("reviews", "positive", "neutral", "negative")],
-        F.max("last_landed_at").alias("last_landed_at"),
-    ).where(F.col("reviews") > 0)
+def _review_states(lines: DataFrame) -> DataFrame:
+    """Per review id: class and landing time of its latest line, business of the latest line with one."""
+    latest = F.max(F.struct("feed_seq", "sentiment", "landed_at"))
+    placed = F.max(F.when(F.col("business_id").isNotNull(), F.struct("business_seq", "business_id")))
+    return lines.groupBy("review_id").agg(latest.alias("_l"), placed.alias("_b")).select(
+        "review_id", "_l.*", "_b.*")
 
 
 def stream_business_sentiment(spark: SparkSession, source: StreamSource, out_root: str,
                               checkpoint: str, continuous: bool = False) -> DataFrame | None:
     """Per-business review counts by class, updated as new and edited reviews land.
 
-    Per-review state (latest class, latest known business) lives in the
-    checkpoint.  Each micro-batch turns the reviews it touched into +1/-1
-    moves and appends one delta row per changed business to its own batch
-    folder (merge on read): a batch costs its own size, not the table's, and
-    a replayed batch overwrites its folder.  Reading sums the deltas.
+    Each batch upserts the state of the reviews it touched: it appends one row
+    per review to its own folder, and the later row wins on reading.  The
+    counts and ``last_landed_at``, the latest landing time among the current
+    lines of a business's reviews, follow from the merged states alone, so
+    they don't depend on how lines fell into batches.
     """
-    ship_package(spark)
-    rows = _accepted(source.read(spark)).where(F.col("review_id").isNotNull()).select(
-        "review_id", "feed_seq", "business_id", sentiment("stars").alias("sentiment"),
-        "landed_at")
-    moves = rows.groupBy("review_id").applyInPandasWithState(
-        _review_moves, MOVE_SCHEMA, REVIEW_STATE_SCHEMA, "update", GroupStateTimeout.NoTimeout)
-    root = f"{out_root}/business_deltas"
-    _run(moves.writeStream.outputMode("update").foreachBatch(
-        lambda batch, i: sinks.append_batch(_business_delta(batch), root, i)), checkpoint,
-        continuous)
-    return business_table(sinks.read_appended(spark, root, BUSINESS_DELTA_SCHEMA))
+    root = f"{out_root}/review_states"
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        lines = _accepted(batch).where(F.col("review_id").isNotNull()).select(
+            "review_id", "feed_seq", sentiment("stars").alias("sentiment"), "landed_at",
+            F.col("feed_seq").alias("business_seq"), "business_id")
+        sinks.append_batch(_review_states(lines), root, batch_id)
+
+    _run(source.read(spark).writeStream.foreachBatch(write), checkpoint, continuous)
+    current = _review_states(sinks.read_appended(spark, root, REVIEW_STATE_SCHEMA))
+    return current.where(F.col("business_id").isNotNull()).groupBy("business_id").agg(
+        F.count(F.lit(1)).alias("reviews"),
+        *[F.count_if(F.col("sentiment") == c).alias(c) for c in ("positive", "neutral", "negative")],
+        F.max("landed_at").alias("last_landed_at"))

@@ -1,26 +1,31 @@
 """Streaming jobs run over a data folder's landing feed, as named queries.
 
-The feed table of the folder is read as a file stream.  Outputs and the
-checkpoint sit below the work root under a digest of the feed file, so
-calling a query again resumes the same stream instead of starting over.
+The feed table of the folder, one file or many, is read as a file stream.
+Outputs and the checkpoint sit below the work root under a digest of the
+table's location, so calling a query again resumes the same stream and adds
+what has landed since.
 """
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import DataFrame, SparkSession
 
-from opinio.plans.training import input_fingerprint, saved_model
+from opinio.plans.training import saved_model
 from opinio.session import output_path
 from opinio.sources.tables import REVIEW_FEED, table_path
 from opinio.streaming import feed_stream as fs
 
 
 def _source(data_dir: str) -> fs.StreamSource:
-    return fs.StreamSource(data_dir.rstrip("/"), glob=f"{REVIEW_FEED}.parquet", recursive=False)
+    # As a pattern, the path may name one file or a folder of part files.
+    path = table_path(data_dir, REVIEW_FEED)
+    return fs.StreamSource(f"{path[:-1]}[{path[-1]}]", recursive=False)
 
 
 def _roots(spark: SparkSession, data_dir: str, name: str) -> tuple[str, str]:
-    digest = input_fingerprint(spark, table_path(data_dir, REVIEW_FEED))
+    digest = hashlib.sha1(table_path(data_dir, REVIEW_FEED).encode()).hexdigest()[:16]
     root = output_path(spark, "streams", name, digest)
     return f"{root}/out", f"{root}/checkpoint"
 

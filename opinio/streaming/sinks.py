@@ -22,15 +22,18 @@ def append_batch(df: DataFrame, root: str, batch_id: int) -> None:
     df.write.mode("overwrite").parquet(batch_folder(root, batch_id))
 
 
-def read_appended(spark: SparkSession, root: str, schema=None) -> DataFrame | None:
-    """All appended batches as one table (without the batch column).
+def read_appended(spark: SparkSession, root: str, schema=None, below: int | None = None) -> DataFrame | None:
+    """All appended batches, or those before ``below``, as one table (without the batch column).
 
     When nothing was appended yet, an empty table of ``schema`` (or None
     when no schema is given).
     """
     if not versioned.path_exists(spark, root):
         return None if schema is None else spark.createDataFrame([], schema)
-    return spark.read.parquet(root).drop(BATCH_COLUMN)
+    batches = spark.read.parquet(root)
+    if below is not None:
+        batches = batches.where(F.col(BATCH_COLUMN) < below)
+    return batches.drop(BATCH_COLUMN)
 
 
 def replace_keys(previous: DataFrame | None, updates: DataFrame, keys: Sequence[str]) -> DataFrame:
