@@ -184,6 +184,55 @@ def rolling_business_rating(current: DataFrame, days: int = 90) -> DataFrame:
     )
 
 
+def rating_drops(current: DataFrame, threshold: float = 0.5, days: int = 30) -> DataFrame:
+    """Days on which a business's mean rating lies more than ``threshold`` below that of the period before.
+
+    The recent period is the day and the ``days - 1`` before it, the previous
+    one the ``days`` before those; both need a whole-star rating.  Sums are
+    compared instead of means, so a fall of exactly the threshold never counts.
+    """
+    daily = (
+        current.where(F.col("business_id").isNotNull() & valid_rating("stars"))
+        .groupBy("business_id", utc_date("posted_at").alias("day"))
+        .agg(F.count(F.lit(1)).alias("_n"), F.sum("stars").alias("_sum"))
+    )
+    by_day = Window.partitionBy("business_id").orderBy(F.unix_date("day"))
+    recent, previous = by_day.rangeBetween(-(days - 1), 0), by_day.rangeBetween(-(2 * days - 1), -days)
+    periods = daily.select(
+        "business_id", "day",
+        F.sum("_n").over(recent).alias("recent_reviews"), F.sum("_sum").over(recent).alias("_recent"),
+        F.sum("_n").over(previous).alias("previous_reviews"), F.sum("_sum").over(previous).alias("_previous"),
+    )
+    n, m = F.col("recent_reviews"), F.col("previous_reviews")
+    fell = periods.where(F.col("_previous") * n - F.col("_recent") * m > threshold * n * m)
+    return fell.select(
+        "business_id", "day", "recent_reviews", (F.col("_recent") / n).alias("recent_avg_stars"),
+        "previous_reviews", (F.col("_previous") / m).alias("previous_avg_stars"),
+        (F.col("_previous") / m - F.col("_recent") / n).alias("rating_drop"),
+    )
+
+
+def reviewer_bursts(current: DataFrame, day_min: int = 3, business_min: int = 3) -> DataFrame:
+    """Users with at least ``day_min`` reviews on one UTC day or ``business_min`` of one business.
+
+    Both kinds come from one pass over the reviews; a very active user is
+    counted down map-side to one row per task, day and business.
+    """
+    posts = current.where(F.col("user_id").isNotNull()).select(
+        "user_id", "business_id", utc_date("posted_at").alias("day"), "posted_at")
+    counted = posts.groupingSets([["user_id", "day"], ["user_id", "business_id"]],
+                                 "user_id", "day", "business_id").agg(
+        F.when(F.grouping("business_id") == 1, "day").otherwise("business").alias("kind"),
+        F.count(F.lit(1)).alias("reviews"),
+        F.min("posted_at").alias("first_posted_at"),
+        F.max("posted_at").alias("last_posted_at"),
+    )
+    day_burst = (F.col("kind") == "day") & F.col("day").isNotNull() & (F.col("reviews") >= day_min)
+    business_burst = F.col("business_id").isNotNull() & (F.col("reviews") >= business_min)
+    return counted.where(day_burst | business_burst).select(
+        "user_id", "kind", "day", "business_id", "reviews", "first_posted_at", "last_posted_at")
+
+
 def monthly_sentiment_trend(current: DataFrame) -> DataFrame:
     """Reviews and share per UTC month and sentiment."""
     counts = current.groupBy(

@@ -17,6 +17,10 @@ MinHash with banding (locality-sensitive hashing), verified exactly:
    true pair with its exact score.  With 30 bands of 8 rows a pair at
    similarity 0.8 is missed with probability about 0.004, while pairs at
    0.5 become candidates with probability about 0.11.
+
+Pairs can also be gathered into groups of reviews that copy one another,
+directly or through further copies.  Groups are formed on distinct sets, so a
+text posted a million times adds a million rows and no pairs.
 """
 
 from __future__ import annotations
@@ -28,6 +32,8 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from opinio.operators.components import connected
+
 BANDS = 30
 ROWS = 8
 
@@ -81,16 +87,16 @@ def _minhash_udf(n_hashes: int, seed: int):
 
 def minhash_bands(sets: DataFrame, bands: int = BANDS, rows: int = ROWS, seed: int = 42
                   ) -> DataFrame:
-    """One row per distinct set and band: ``(set_id, band, band_key)``."""
+    """One row per distinct set and band: ``(set_id, n, band, band_key)``; ``n`` is the set's size."""
     hashes = F.transform("tokens", lambda t: F.xxhash64(t))
-    signed = sets.select("set_id", _minhash_udf(bands * rows, seed)(hashes).alias("sig"))
+    signed = sets.select("set_id", F.size("tokens").alias("n"), _minhash_udf(bands * rows, seed)(hashes).alias("sig"))
     band_keys = F.array(*[
         F.struct(F.lit(b).alias("band"),
                  F.xxhash64(F.lit(b), F.slice("sig", b * rows + 1, rows)).alias("band_key"))
         for b in range(bands)
     ])
-    return signed.select("set_id", F.explode_outer(band_keys).alias("_b")).select(
-        "set_id", "_b.band", "_b.band_key")
+    return signed.select("set_id", "n", F.explode_outer(band_keys).alias("_b")).select(
+        "set_id", "n", "_b.band", "_b.band_key")
 
 
 def jaccard(a: str, b: str):
@@ -99,10 +105,10 @@ def jaccard(a: str, b: str):
     return inter / union
 
 
-def near_duplicate_pairs(docs: DataFrame, threshold: float = 0.8, tokens_col: str = "filtered_words",
-                         key: str = "review_id", min_tokens: int = 5, bands: int = BANDS,
-                         rows: int = ROWS) -> DataFrame:
-    """Pairs ``key_a < key_b`` whose token sets have Jaccard similarity >= ``threshold``.
+def similar_sets(docs: DataFrame, threshold: float = 0.8, tokens_col: str = "filtered_words",
+                 key: str = "review_id", min_tokens: int = 5, bands: int = BANDS,
+                 rows: int = ROWS) -> tuple[DataFrame, DataFrame]:
+    """``members`` (key, set_id, tokens) and the pairs ``(set_a, set_b, jaccard)`` of similar distinct sets.
 
     The token sets feed several branches of the plan, so they are computed
     once and checkpointed to the shared checkpoint folder, as are the
@@ -114,13 +120,11 @@ def near_duplicate_pairs(docs: DataFrame, threshold: float = 0.8, tokens_col: st
     work_root(spark)
     ship_package(spark)
     members = token_sets(docs, tokens_col, key, min_tokens).checkpoint(eager=True)
-    distinct_sets = members.select("set_id", "tokens", F.size("tokens").alias("n")).dropDuplicates(
-        ["set_id"]).checkpoint(eager=True)
+    distinct_sets = members.select("set_id", "tokens").dropDuplicates(["set_id"]).checkpoint(eager=True)
 
     length_class = F.floor(F.log(F.col("n")) / math.log(1.0 / threshold))
-    keyed = minhash_bands(distinct_sets, bands, rows).join(
-        distinct_sets.select("set_id", "n", F.explode(F.array(length_class, length_class + 1))
-                             .alias("length_class")), "set_id")
+    keyed = minhash_bands(distinct_sets, bands, rows).withColumn(
+        "length_class", F.explode(F.array(length_class, length_class + 1)))
     left = keyed.select("band", "band_key", "length_class", F.col("set_id").alias("set_a"),
                         F.col("n").alias("na"))
     right = keyed.select("band", "band_key", "length_class", F.col("set_id").alias("set_b"),
@@ -139,7 +143,14 @@ def near_duplicate_pairs(docs: DataFrame, threshold: float = 0.8, tokens_col: st
         .select("set_a", "set_b", jaccard("ta", "tb").alias("jaccard"))
         .where(F.col("jaccard") >= threshold)
     )
+    return members, similar
+
 
+def near_duplicate_pairs(docs: DataFrame, threshold: float = 0.8, tokens_col: str = "filtered_words",
+                         key: str = "review_id", min_tokens: int = 5, bands: int = BANDS,
+                         rows: int = ROWS) -> DataFrame:
+    """Pairs ``key_a < key_b`` whose token sets have Jaccard similarity >= ``threshold``."""
+    members, similar = similar_sets(docs, threshold, tokens_col, key, min_tokens, bands, rows)
     ma = members.select(F.col(key).alias("_ka"), F.col("set_id").alias("set_a"))
     mb = members.select(F.col(key).alias("_kb"), F.col("set_id").alias("set_b"))
     across = similar.join(ma, "set_a").join(mb, "set_b").select("_ka", "_kb", "jaccard")
@@ -154,3 +165,19 @@ def near_duplicate_pairs(docs: DataFrame, threshold: float = 0.8, tokens_col: st
         F.greatest("_ka", "_kb").alias(f"{key}_b"),
         "jaccard",
     )
+
+
+def copied_groups(docs: DataFrame, threshold: float = 0.8, tokens_col: str = "filtered_words",
+                  key: str = "review_id", min_tokens: int = 5) -> DataFrame:
+    """Documents joined by chains of similar pairs: key, ``group_id`` and ``group_reviews``.
+
+    ``group_id`` is the smallest key of the group; documents without a copy
+    are left out.
+    """
+    members, similar = similar_sets(docs, threshold, tokens_col, key, min_tokens)
+    roots = connected(similar.select(F.col("set_a").alias("a"), F.col("set_b").alias("b")))
+    rooted = members.join(roots, F.col("set_id") == F.col("node"), "left").select(
+        key, F.coalesce("root", "set_id").alias("_root"))
+    groups = rooted.groupBy("_root").agg(
+        F.min(key).alias("group_id"), F.count(F.lit(1)).alias("group_reviews")).where("group_reviews > 1")
+    return rooted.join(groups, "_root").select(key, "group_id", "group_reviews")

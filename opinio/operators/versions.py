@@ -10,7 +10,7 @@ whole in one task.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from opinio.functions import row_key, sentiment
@@ -90,3 +90,33 @@ def sentiment_flips(records: DataFrame) -> DataFrame:
         )
         .where(F.col("from_sentiment") != F.col("to_sentiment"))
     )
+
+
+def version_history(candidates: DataFrame) -> DataFrame:
+    """Every version of each review with the period in which it was current.
+
+    ``candidates`` are dated rows (``updated_at``, then ``source_rank`` and
+    ``source_seq`` for equal times).  One starts a version unless rating and
+    text equal those of the row before it.  ``valid_to`` is the start of the
+    next version, null for the last.  Exact copies collapse map-side; the
+    windows only look one row back or ahead, so an id with many rows is
+    streamed from its sorted run rather than held.
+    """
+    order = ("updated_at", "source_rank", "source_seq", "stars", "text")
+    rows = candidates.select("review_id", *order).distinct()
+    by_time = Window.partitionBy("review_id").orderBy(*order)
+    before = rows.withColumn("_before", F.lag(F.struct("stars", "text")).over(by_time))
+    same = F.col("stars").eqNullSafe(F.col("_before.stars")) & F.col("text").eqNullSafe(F.col("_before.text"))
+    starts = before.where(F.col("_before").isNull() | ~same)
+    return starts.select(
+        "review_id", F.row_number().over(by_time).alias("version"), "stars", "text",
+        sentiment("stars").alias("sentiment"), F.col("updated_at").alias("valid_from"),
+        F.lead("updated_at").over(by_time).alias("valid_to"),
+    )
+
+
+def edited_texts(records: DataFrame) -> DataFrame:
+    """Ids of reviews whose rows hold at least two different texts; null is a text of its own."""
+    digest = F.coalesce(F.sha2("text", 256), F.lit(""))
+    return (records.groupBy("review_id").agg(F.min(digest).alias("_a"), F.max(digest).alias("_b"))
+            .where("_a < _b").select("review_id"))

@@ -44,6 +44,14 @@ def rolling_business_rating(spark: SparkSession, data_dir: str) -> DataFrame:
     return biz.rolling_business_rating(current_reviews(spark, data_dir, with_text=False))
 
 
+def rating_drop_alerts(spark: SparkSession, data_dir: str, threshold: float = 0.5) -> DataFrame:
+    return biz.rating_drops(current_reviews(spark, data_dir, with_text=False), threshold)
+
+
+def reviewer_burst_report(spark: SparkSession, data_dir: str, day_min: int = 3, business_min: int = 3) -> DataFrame:
+    return biz.reviewer_bursts(current_reviews(spark, data_dir, with_text=False), day_min, business_min)
+
+
 # Reference SQL (DuckDB dialect) for the business queries.
 
 _CURRENT = f"""
@@ -109,6 +117,37 @@ WINDOW w AS (PARTITION BY business_id ORDER BY day
              RANGE BETWEEN INTERVAL 89 DAYS PRECEDING AND CURRENT ROW)
 """
 
+RATING_DROPS_SQL = f"""
+{_CURRENT},
+rated AS (SELECT business_id, (posted_at AT TIME ZONE 'UTC')::DATE AS day, stars
+          FROM cur WHERE business_id IS NOT NULL AND stars IN (1, 2, 3, 4, 5)),
+judged AS (
+  SELECT d.business_id, d.day,
+         count(*) FILTER (WHERE r.day > d.day - 30) AS recent_reviews,
+         sum(r.stars) FILTER (WHERE r.day > d.day - 30) AS recent,
+         count(*) FILTER (WHERE r.day <= d.day - 30) AS previous_reviews,
+         sum(r.stars) FILTER (WHERE r.day <= d.day - 30) AS previous
+  FROM (SELECT DISTINCT business_id, day FROM rated) d JOIN rated r
+    ON r.business_id = d.business_id AND r.day BETWEEN d.day - 59 AND d.day
+  GROUP BY ALL)
+SELECT business_id, day, recent_reviews, recent / recent_reviews AS recent_avg_stars,
+       previous_reviews, previous / previous_reviews AS previous_avg_stars,
+       previous / previous_reviews - recent / recent_reviews AS rating_drop
+FROM judged
+WHERE previous_reviews > 0
+  AND 2 * (previous * recent_reviews - recent * previous_reviews) > recent_reviews * previous_reviews
+"""
+
+REVIEWER_BURSTS_SQL = f"""
+{_CURRENT}
+SELECT user_id, 'day' AS kind, (posted_at AT TIME ZONE 'UTC')::DATE AS day, NULL::VARCHAR AS business_id,
+       count(*) AS reviews, min(posted_at) AS first_posted_at, max(posted_at) AS last_posted_at
+FROM cur WHERE user_id IS NOT NULL AND posted_at IS NOT NULL GROUP BY 1, 3 HAVING count(*) >= 3
+UNION ALL
+SELECT user_id, 'business', NULL, business_id, count(*), min(posted_at), max(posted_at)
+FROM cur WHERE user_id IS NOT NULL AND business_id IS NOT NULL GROUP BY user_id, business_id HAVING count(*) >= 3
+"""
+
 HOT_BUSINESS_SHARE_SQL = f"""
 {_CURRENT},
 b AS (SELECT business_id, count(*) AS reviews,

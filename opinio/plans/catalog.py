@@ -87,6 +87,12 @@ QUERIES: dict[str, Callable[[SparkSession, str], DataFrame]] = {
     "publish_summary": publish.publish_summary,
     "publish_results": publish.publish_results,
     "sentiment_end_to_end": end_to_end.sentiment_end_to_end,
+    "rating_drop_alerts": business.rating_drop_alerts,
+    "reviewer_burst_report": business.reviewer_burst_report,
+    "review_history": feed.review_history,
+    "copied_review_groups": text.copied_review_groups,
+    "class_weighted_training": training.class_weighted_training,
+    "score_changed_reviews": training.score_changed_reviews,
     "stream_prepare_feed": streams.stream_prepare_feed,
     "stream_score_feed": streams.stream_score_feed,
     "stream_sentiment_counts_hourly": streams.stream_sentiment_counts_hourly,

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from opinio.functions import thousands
 from opinio.functions.time import utc_date
 from opinio.operators import prepare as prep
+from opinio.operators.versions import version_history
 from opinio.session import output_path
 from opinio.sources import feed as fp
 from opinio.sources import versioned
@@ -248,6 +249,15 @@ def upsert_processed_reviews(spark: SparkSession, data_dir: str,
     return upsert_feed(spark, review_feed(spark, data_dir), table_path).select(*UPSERT_COLUMNS)
 
 
+def review_history(spark: SparkSession, data_dir: str, path: str | None = None) -> DataFrame:
+    """Write all versions of every review, from dump and landing feed, as a table and return it."""
+    path = path or output_path(spark, "history", "reviews")
+    candidates = _record_candidates(review_records(spark, data_dir)).unionByName(
+        _feed_candidates(review_feed(spark, data_dir)))
+    version_history(candidates).write.mode("overwrite").parquet(path)
+    return spark.read.parquet(path)
+
+
 # Reference SQL (DuckDB dialect): the landing report's re-delivery count.
 
 FEED_REPEATED_SQL = """

@@ -157,6 +157,15 @@ def near_duplicate_reviews(spark: SparkSession, data_dir: str, threshold: float
     return near_duplicate_pairs(docs, threshold)
 
 
+def copied_review_groups(spark: SparkSession, data_dir: str, threshold: float = 0.8) -> DataFrame:
+    """Current reviews that copy one another, directly or through further copies, by group."""
+    from opinio.operators.near_duplicates import copied_groups
+    from opinio.plans.reviews import current_reviews
+
+    docs = feat.apply_text_stages(current_reviews(spark, data_dir).select("review_id", "text"))
+    return copied_groups(docs, threshold)
+
+
 # Reference SQL (DuckDB dialect).
 
 LABEL_INDEX_SQL = """

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import hashlib
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark import StorageLevel
 from pyspark.ml import PipelineModel
@@ -11,14 +12,17 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from opinio.functions import sentiment, split_side
+from opinio.functions.sentiment import class_name
 from opinio.operators import evaluation as ev
 from opinio.operators import features as feat
 from opinio.operators import models as mdl
+from opinio.operators.versions import edited_texts, latest_versions
 from opinio.plans.feed import prepared_feed
 from opinio.plans.reviews import processed_dump
+from opinio.plans.scores import best_model
 from opinio.session import output_path
 from opinio.sources import versioned
-from opinio.sources.tables import REVIEW_RECORDS, review_feed, review_records, table_path
+from opinio.sources.tables import REVIEW_RECORDS, model_scores, review_feed, review_records, table_path
 
 TRAIN_COLUMNS = ("model", "accuracy", "f1", "recall", "precision", "rmse", "best")
 
@@ -115,8 +119,9 @@ def train_models(processed: DataFrame, run_root: str, seed: int = 42,
                        features_path, predictions_path, scoring)
 
 
-def fit_concurrently(train: DataFrame, names: tuple[str, ...], seed: int = 42) -> dict:
-    """Fit the named classifiers on ``train`` at the same time.
+def fit_concurrently(train: DataFrame, names: tuple[str, ...], seed: int = 42,
+                     weight_col: str | None = None) -> dict:
+    """Fit the named classifiers on ``train`` at the same time, rows weighted by ``weight_col`` if given.
 
     The fits are independent; submitting them from separate driver threads
     lets Spark run their jobs side by side instead of leaving executors idle
@@ -124,8 +129,12 @@ def fit_concurrently(train: DataFrame, names: tuple[str, ...], seed: int = 42) -
     """
     from concurrent.futures import ThreadPoolExecutor
 
+    def estimator(name: str):
+        plain = mdl.classifier(name, seed)
+        return plain.setWeightCol(weight_col) if weight_col else plain
+
     with ThreadPoolExecutor(max_workers=max(1, len(names))) as pool:
-        futures = {name: pool.submit(mdl.classifier(name, seed).fit, train) for name in names}
+        futures = {name: pool.submit(estimator(name).fit, train) for name in names}
         return {name: f.result() for name, f in futures.items()}
 
 
@@ -210,6 +219,53 @@ def random_forest(spark: SparkSession, data_dir: str) -> DataFrame:
     return _single_model(spark, data_dir, mdl.RANDOM_FOREST)
 
 
+def class_weighted_training(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Metrics of each model trained plainly and with inverse class-frequency weights.
+
+    A training row of a class with ``n`` of all ``N`` rows weighs
+    ``N / (classes * n)``; test rows are never weighted.
+    """
+    features = split_features(spark, data_dir)
+    train = features.where(F.col("split") == "train")
+    counts = {r["label"]: r["count"] for r in train.groupBy("label").count().collect()}
+    weight = F.lit(1.0)
+    for label, n in counts.items():
+        weight = F.when(F.col("label") == label, sum(counts.values()) / (len(counts) * n)).otherwise(weight)
+    train = train.withColumn("weight", weight).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        fitted = {False: fit_concurrently(train, mdl.MODEL_NAMES),
+                  True: fit_concurrently(train, mdl.MODEL_NAMES, weight_col="weight")}
+    finally:
+        train.unpersist()
+    test = features.where(F.col("split") == "test")
+    parts = [model.transform(test).select(F.lit(name).alias("model"), F.lit(weighted).alias("weighted"),
+                                          "label", "prediction")
+             for weighted, models in fitted.items() for name, model in models.items()]
+    group = ("model", "weighted")
+    confusion = ev.confusion_table(reduce(DataFrame.unionByName, parts), group).checkpoint()
+    per_class = ev.per_class_metrics(confusion, group).where("support > 0")
+    macro = per_class.groupBy(*group).agg(F.round(F.avg("recall"), 3).alias("macro_recall"))
+    return ev.model_metrics(confusion, group).join(macro, list(group))
+
+
+def score_changed_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Edited reviews rescored by the saved model, next to the class stored for them before.
+
+    The stored class is the latest one that the best model of its run gave.
+    """
+    records = review_records(spark, data_dir)
+    changed = records.join(edited_texts(records), "review_id", "left_semi")
+    current = latest_versions(changed, with_versions=False).select("review_id", "text")
+    winners = best_model(spark, data_dir).where("best").select("run_id", "model")
+    stored = (model_scores(spark, data_dir).join(winners, ["run_id", "model"], "left_semi")
+              .groupBy("review_id").agg(F.max_by("prediction", "scored_at").alias("_stored")))
+    rescored = mdl.score_text(saved_model(spark, data_dir), current, keep=("review_id",))
+    return rescored.join(stored, "review_id", "left").select(
+        "review_id", class_name("_stored").alias("stored_sentiment"), "predicted_sentiment",
+        F.array_max("probabilities").alias("probability"),
+        (class_name("_stored") != F.col("predicted_sentiment")).alias("sentiment_changed"))
+
+
 def score_with_saved_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Test-side processed reviews scored from raw text by the saved winner."""
     model = saved_model(spark, data_dir)

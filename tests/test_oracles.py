@@ -45,6 +45,8 @@ CASES = [
     (business.reviewer_profile, business.REVIEWER_PROFILE_SQL),
     (business.most_useful_reviews_per_business, business.MOST_USEFUL_REVIEWS_SQL),
     (business.rolling_business_rating, business.ROLLING_BUSINESS_RATING_SQL),
+    (business.rating_drop_alerts, business.RATING_DROPS_SQL),
+    (business.reviewer_burst_report, business.REVIEWER_BURSTS_SQL),
     (business.hot_business_sentiment_share, business.HOT_BUSINESS_SHARE_SQL),
     (business.sentiment_by_city_category, business.SENTIMENT_BY_CITY_CATEGORY_SQL),
     (business.top_businesses_by_positive_share, business.TOP_BUSINESSES_SQL),
