@@ -5,6 +5,10 @@ codes.  Vectors of small angle have codes of few differing bits, so they agree
 on at least one of several short stretches of the code with near certainty;
 each stretch is the key of one hash table.  Pairs that meet and whose whole
 codes are close are reranked by the cosine of the original vectors.
+
+At a cosine of 0.98 about one bit in sixteen differs, so a stretch of 16 bits
+agrees with a chance of a third and one of twelve does with 99 %.  Unrelated
+vectors share a stretch once in 65,536 times.
 """
 
 from __future__ import annotations
@@ -18,7 +22,8 @@ from pyspark.sql import functions as F
 from opinio.llm.common import packed, prepare_workers, unpacked
 from opinio.llm.components import roots, smallest_member, tiles
 
-BITS, TABLES = 64, 8
+TABLES, KEY_BITS = 12, 16
+BITS = TABLES * KEY_BITS  # whole 64-bit words
 TILE = 1024
 
 
@@ -46,19 +51,22 @@ def learn_rotation(sample: np.ndarray, bits: int = BITS, rounds: int = 30, seed:
 
 
 def codes(vectors: np.ndarray, projection: np.ndarray) -> np.ndarray:
-    """64-bit codes of vectors."""
-    return np.packbits(vectors @ projection >= 0, axis=1).view(">u8").ravel().astype(np.uint64)
+    """Codes of vectors, one row of 64-bit words each."""
+    return np.packbits(vectors @ projection >= 0, axis=1).view(np.uint64)
 
 
 def table_keys(code: np.ndarray) -> np.ndarray:
     """The stretch of the code that each table looks up."""
-    return code.astype(">u8").view(np.uint8).reshape(-1, TABLES)
+    return code.view(np.uint16)
 
 
 def tile_links(vectors: np.ndarray, code: np.ndarray, parts: np.ndarray, cross: bool, table: int,
                min_cosine: float, max_bits: int) -> tuple[np.ndarray, np.ndarray]:
     """Pairs of a tile with at least ``min_cosine``, each in the first table where it meets only."""
-    near = np.triu(np.bitwise_count(code[:, None] ^ code) <= max_bits, 1)
+    distance = np.zeros((len(code), len(code)), np.uint8)
+    for word in code.T:
+        distance += np.bitwise_count(word[:, None] ^ word)
+    near = np.triu(distance <= max_bits, 1)
     if cross:
         near &= parts[:, None] != parts
     keys = table_keys(code)
@@ -103,7 +111,7 @@ def _search(rotation: Broadcast, min_cosine: float, max_bits: int):
 
 
 def near_duplicate_vectors(vectors: DataFrame, id_col: str = "vec_id", vector_col: str = "embedding",
-                           label_col: str = "label", min_cosine: float = 0.98, max_bits: int = 20,
+                           label_col: str = "label", min_cosine: float = 0.98, max_bits: int = 40,
                            sample_size: int = 4096) -> DataFrame:
     """Add ``n_links``, ``component_id`` and ``kept`` to each vector.
 
