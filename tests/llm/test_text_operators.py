@@ -18,6 +18,7 @@ from opinio.llm import bpe, language_model, multiset, personal_data, quality
 # Invented contact data, and text broken on purpose.
 ODD_TEXTS = [None, "", " ", "a", "it's  a\n\ntest <|endoftext|> x", "\u2028\x1c\x85", "é漢字🙂" * 9, "ab" * 20_000,
              "x@y.example.org, a@b.c_d@e.f.g;1.2.3.4.5.6.7.8 001.2.3.255 1.2.3.256", "+1 (361) 555-8283 +1+2+33 44 55 66 77 8",
+             "10.0.0.1, 0.0.0.0 and 010.000.0.255 but not 10.0.0.256",
              "4111 1111 1111 1111 and 4111111111111112 and 12 34", "9" * 30_000, "a.b" * 10_000, "1 " * 10_000]
 
 
