@@ -105,6 +105,25 @@ def jaccard(a: str, b: str):
     return inter / union
 
 
+def pairs_within(rows: DataFrame, keys: list[str], member: str, carry: tuple[str, ...] = (),
+                 part_rows: int = 1000) -> DataFrame:
+    """Pairs of ``rows`` with equal ``keys`` and different ``member``: columns end in ``_a`` and ``_b``, a before b.
+
+    Each group is dealt into parts of about ``part_rows`` rows and joined part
+    by part, so the pairs of one very large group spread over many tasks.
+    """
+    parts = rows.groupBy(*keys).agg(F.ceil(F.count(F.lit(1)) / part_rows).cast("int").alias("_parts"),
+                                    F.count(F.lit(1)).alias("_n")).where("_n > 1").drop("_n")
+    dealt = rows.join(parts, keys).select(
+        *keys, member, *carry, F.pmod(F.xxhash64(member), "_parts").cast("int").alias("_own"),
+        F.explode(F.sequence(F.lit(0), F.col("_parts") - 1)).alias("_other"))
+    side = lambda suffix, first, second: dealt.select(
+        *keys, F.col(first).alias("_pa"), F.col(second).alias("_pb"),
+        *[F.col(c).alias(f"{c}_{suffix}") for c in (member, *carry)])
+    return (side("a", "_own", "_other").join(side("b", "_other", "_own"), [*keys, "_pa", "_pb"])
+            .where(F.col(f"{member}_a") < F.col(f"{member}_b")).drop("_pa", "_pb"))
+
+
 def similar_sets(docs: DataFrame, threshold: float = 0.8, tokens_col: str = "filtered_words",
                  key: str = "review_id", min_tokens: int = 5, bands: int = BANDS,
                  rows: int = ROWS) -> tuple[DataFrame, DataFrame]:
@@ -125,15 +144,10 @@ def similar_sets(docs: DataFrame, threshold: float = 0.8, tokens_col: str = "fil
     length_class = F.floor(F.log(F.col("n")) / math.log(1.0 / threshold))
     keyed = minhash_bands(distinct_sets, bands, rows).withColumn(
         "length_class", F.explode(F.array(length_class, length_class + 1)))
-    left = keyed.select("band", "band_key", "length_class", F.col("set_id").alias("set_a"),
-                        F.col("n").alias("na"))
-    right = keyed.select("band", "band_key", "length_class", F.col("set_id").alias("set_b"),
-                         F.col("n").alias("nb"))
     candidates = (
-        left.join(right, ["band", "band_key", "length_class"])
-        .where((F.col("set_a") < F.col("set_b"))
-               & (F.least("na", "nb") >= F.greatest("na", "nb") * threshold))
-        .select("set_a", "set_b")
+        pairs_within(keyed.checkpoint(), ["band", "band_key", "length_class"], "set_id", ("n",))
+        .where(F.least("n_a", "n_b") >= F.greatest("n_a", "n_b") * threshold)
+        .select(F.col("set_id_a").alias("set_a"), F.col("set_id_b").alias("set_b"))
         .distinct()
     )
     sets_a = distinct_sets.select(F.col("set_id").alias("set_a"), F.col("tokens").alias("ta"))
@@ -154,11 +168,8 @@ def near_duplicate_pairs(docs: DataFrame, threshold: float = 0.8, tokens_col: st
     ma = members.select(F.col(key).alias("_ka"), F.col("set_id").alias("set_a"))
     mb = members.select(F.col(key).alias("_kb"), F.col("set_id").alias("set_b"))
     across = similar.join(ma, "set_a").join(mb, "set_b").select("_ka", "_kb", "jaccard")
-    within = (
-        ma.join(mb.withColumnRenamed("set_b", "set_a"), "set_a")
-        .where(F.col("_ka") < F.col("_kb"))
-        .select("_ka", "_kb", F.lit(1.0).alias("jaccard"))
-    )
+    within = pairs_within(members.select("set_id", F.col(key).alias("_k")), ["set_id"], "_k").select(
+        F.col("_k_a").alias("_ka"), F.col("_k_b").alias("_kb"), F.lit(1.0).alias("jaccard"))
     pairs = across.unionByName(within)
     return pairs.select(
         F.least("_ka", "_kb").alias(f"{key}_a"),

@@ -9,7 +9,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from opinio.plans import business, end_to_end, feed, publish, reviews, scores, text, training
+from opinio.plans import business, end_to_end, feed, publish, reviews, scores, text, training, tuning
 from opinio.streaming import queries as streams
 
 QUERIES: dict[str, Callable[[SparkSession, str], DataFrame]] = {
@@ -93,6 +93,9 @@ QUERIES: dict[str, Callable[[SparkSession, str], DataFrame]] = {
     "copied_review_groups": text.copied_review_groups,
     "class_weighted_training": training.class_weighted_training,
     "score_changed_reviews": training.score_changed_reviews,
+    "tune_sentiment_models": tuning.tune_sentiment_models,
+    "retrain_with_landed_reviews": tuning.retrain_with_landed_reviews,
+    "complaint_topics": text.complaint_topics,
     "stream_prepare_feed": streams.stream_prepare_feed,
     "stream_score_feed": streams.stream_score_feed,
     "stream_sentiment_counts_hourly": streams.stream_sentiment_counts_hourly,

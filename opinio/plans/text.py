@@ -3,14 +3,17 @@
 from __future__ import annotations
 
 from pyspark.ml import PipelineModel
+from pyspark.ml.clustering import LDA
+from pyspark.ml.feature import CountVectorizer
+from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from opinio.functions import sentiment, split_side
+from opinio.functions import clean_text, sentiment, split_side
 from opinio.operators import approx
 from opinio.operators import features as feat
 from opinio.plans.reviews import processed_dump
-from opinio.session import output_path
+from opinio.session import output_path, work_root
 from opinio.sources.tables import review_records
 
 
@@ -166,6 +169,43 @@ def copied_review_groups(spark: SparkSession, data_dir: str, threshold: float =
     return copied_groups(docs, threshold)
 
 
+def complaint_topics(spark: SparkSession, data_dir: str, topics: int = 8, terms: int = 10,
+                     vocabulary: int = 5000) -> DataFrame:
+    """Topics of the current negative reviews, most frequent first.
+
+    Topics come from latent Dirichlet allocation over the ``vocabulary`` most
+    frequent terms.  A review counts for its strongest topic; one without any
+    of these terms counts for none, but is part of the total behind ``share``.
+    """
+    from opinio.plans.reviews import current_reviews
+
+    work_root(spark)
+    letters = current_reviews(spark, data_dir).where(sentiment("stars") == "negative").select(
+        clean_text("text").alias("text"))
+    words = feat.apply_text_stages(letters).select(F.filter("filtered_words", lambda w: F.length(w) > 1).alias("words"))
+    words = words.checkpoint()
+    total = words.count()
+    used = words.where(F.size("words") > 0)
+    schema = "topic int, terms array<string>, reviews long, share double"
+    if used.isEmpty():
+        return spark.createDataFrame([], schema)
+    counter = CountVectorizer(inputCol="words", outputCol="features", vocabSize=vocabulary).fit(used)
+    counted = counter.transform(used).select("features").persist()
+    # A small offset lets the first batches move the topics; reviews are short, so few topics each.
+    model = LDA(k=topics, maxIter=40, seed=42, optimizer="online", learningOffset=10.0, subsamplingRate=0.25,
+                docConcentration=[0.1], topicConcentration=0.01).fit(counted)
+    weights = vector_to_array("topicDistribution")
+    strongest = (F.array_position(weights, F.array_max(weights)) - 1).cast("int")
+    sizes = {r["t"]: r["n"] for r in model.transform(counted).groupBy(strongest.alias("t")).agg(
+        F.count(F.lit(1)).alias("n")).collect()}
+    counted.unpersist()
+    typical = {r["topic"]: [counter.vocabulary[i] for i in r["termIndices"]]
+               for r in model.describeTopics(terms).collect()}
+    ranked = sorted(typical, key=lambda t: (-sizes.get(t, 0), t))
+    return spark.createDataFrame([(i + 1, typical[t], sizes.get(t, 0), sizes.get(t, 0) / total)
+                                  for i, t in enumerate(ranked)], schema)
+
+
 # Reference SQL (DuckDB dialect).
 
 LABEL_INDEX_SQL = """

@@ -40,7 +40,8 @@ class TrainResult:
     model: PipelineModel | None = None
 
 
-def _split_rows(processed: DataFrame, seed: int, text_col: str = "text") -> DataFrame:
+def split_rows(processed: DataFrame, seed: int = 42, text_col: str = "text") -> DataFrame:
+    """Labelled rows with the side of the split their review id falls on; a null id trains."""
     return processed.where(F.col("sentiment").isNotNull()).select(
         "review_id", F.col(text_col).alias("text"), "sentiment",
         F.when(F.col("review_id").isNull(), F.lit("train"))
@@ -71,7 +72,7 @@ def train_models(processed: DataFrame, run_root: str, seed: int = 42,
         from opinio.functions import uniform_fraction
 
         processed = processed.where(uniform_fraction("review_id", seed) < sample_fraction)
-    rows = _split_rows(processed, seed, text_col)
+    rows = split_rows(processed, seed, text_col)
     feature_model, featurized, release = feat.fit_and_featurize(
         rows, fit_filter=F.col("split") == "train", labels=labels)
     labels = list(feature_model.stages[0].labels)

@@ -6,9 +6,12 @@ import pytest
 from pyspark.ml import PipelineModel
 from pyspark.sql import functions as F
 
+from opinio.functions import split_side
 from opinio.operators import models as mdl
 from opinio.operators.prepare import prepare
 from opinio.plans.training import train_models
+from opinio.plans.tuning import retrain, tune_models
+from opinio.sources import versioned
 
 # A made-up corpus whose class is given by its words.
 PHRASES = {0: ("great tasty friendly", 5.0), 1: ("okay average plain", 3.0),
@@ -86,3 +89,31 @@ def test_training_options(spark, tmp_path_factory):
     assert 200 < stored.count() < 280
     assert stored.schema["label"].metadata["ml_attr"]["vals"] == ["negative", "neutral", "positive"]
     assert result.metrics.where("best").count() == 1
+
+
+def test_tuning_never_reads_test_rows_before_the_choice(trained):
+    _, raw = trained
+    settings = (("Logistic Regression", "regularisation", 0.0), ("Decision Tree", "depth", 5.0))
+    rows = prepare(raw)
+    tuned = tune_models(rows, settings).collect()
+    # The same reviews, with every test review's rating turned around.
+    turned = raw.withColumn("stars", F.when(split_side("review_id") == "test", 6 - F.col("stars")).otherwise(F.col("stars")))
+    again = tune_models(prepare(turned), settings).collect()
+    assert [r.cv_accuracy for r in tuned] == [r.cv_accuracy for r in again]
+    assert [r.chosen for r in tuned] == [r.chosen for r in again] == [r.test_accuracy is not None for r in tuned]
+    best = next(r for r in tuned if r.chosen)
+    assert best.test_accuracy >= 0.9 > next(r for r in again if r.chosen).test_accuracy
+
+
+def test_retraining_replaces_only_a_worse_model(spark, trained, tmp_path):
+    result, raw = trained
+    registry = str(tmp_path / "registry")
+    # A made-up model that learned the ratings the wrong way round.
+    wrong = train_models(prepare(raw.withColumn("stars", 6 - F.col("stars"))), str(tmp_path / "wrong"))
+    first = retrain(prepare(raw), wrong.model, wrong.best_model, registry).collect()
+    kept = [r for r in first if r.kept]
+    assert len(kept) == 1 and kept[0].source == "new" and kept[0].accuracy == result.best_accuracy
+    name, path = versioned.read_latest(spark, registry).select("model", "path").first()
+    second = retrain(prepare(raw), PipelineModel.load(path), name, registry).collect()
+    assert [(r.model, r.source, r.accuracy) for r in second if r.kept] == [(name, "saved", kept[0].accuracy)]
+    assert versioned.committed_versions(spark, registry) == [1]
