@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from opinio.llm.common import packed, unpacked, word_count
 
-CELL_PARTS = 64
+PART_ROWS = 5000
 
 
 def source_targets(totals: DataFrame, weights: tuple[int, ...] = (1, 2, 3), max_repeat: int = 3) -> DataFrame:
@@ -108,12 +108,14 @@ def mix_sources(documents: DataFrame, source_col: str = "source", text_col: str
     A null source is a source of its own, a null text has no words.  The same
     rows always get the same copies: rows are ordered by id and text hash, and
     rows equal in both are interchangeable.  Documents without words are taken
-    once.
+    once.  Rows are dealt into parts of about ``PART_ROWS``, so the cells in
+    which documents are ranked stay small however many rows a source has.
     """
+    parts = -(-documents.count() // PART_ROWS) or 1
     sized = packed(documents, source=documents[source_col], size=word_count(documents[text_col]),
                    _order=F.struct(documents[id_col].alias("id"), F.xxhash64(documents[text_col]).alias("text")))
     sized = (sized.withColumn("class", size_class(F.col("size")))
-             .withColumn("_part", F.pmod(F.xxhash64("_order", F.lit("part")), F.lit(CELL_PARTS)).cast("int")))
+             .withColumn("_part", F.pmod(F.xxhash64("_order", F.lit("part")), F.lit(parts)).cast("int")))
     cells = sized.groupBy("source", "class", "_part").agg(
         F.count(F.lit(1)).alias("docs"), F.sum("size").alias("tokens")).checkpoint()
     rates = balanced_rates(source_targets(
