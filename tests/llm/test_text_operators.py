@@ -85,7 +85,10 @@ def test_quality_scores_odd_texts(spark, documents):
     rows = quality.score(documents, model).collect()
     assert len(rows) == documents.count() and all(0 <= r.score <= 1 for r in rows)
     long = b"plain " * 100_000 + b"### $$$"
-    assert model.maxima(long).tolist() == model.responses(model.blocks(long)).max(0).tolist()
+    # Single-precision products of differently shaped matrices differ in the last digits.
+    whole = model.responses(model.blocks(long)).max(0)
+    assert np.abs(model.maxima(long) - whole).max() < 1e-5
+    assert np.abs(model.maxima(long[:-7]) - whole).max() > 1e-2
 
 
 def test_fingerprints_add_up(spark):
