@@ -1,36 +1,39 @@
-"""Text scores from a hierarchical Pitman-Yor language model.
-
-The model counts every token of the training documents.  The most frequent
-tokens are symbols of their own and the others share one; the restaurant of
-the last two symbols has the restaurant of the last symbol as its parent, and
-all of those share the root.  Seatings are drawn by Gibbs sweeps over the
-symbol counts, whose number depends on a parameter only, and the predictive
-probabilities of several sweeps are averaged.  A token that is not a symbol is
-drawn from a restaurant over the whole vocabulary with one table per token.
-
-Token counts cover the whole corpus and are never gathered in one place:
-documents are dealt into chunks of bounded size, and every chunk gets the
-counts of its own tokens only.
+"""Text scores from a hierarchical Pitman-Yor language model over the whole vocabulary.
+
+Every pair of tokens that precedes another has a restaurant, whose parent is
+the restaurant of the last token alone; all of those share the root, which
+holds every token of the training documents and one place for unseen ones.
+Seatings are drawn by sweeps over all counts, and the predictive probabilities
+of several sweeps are averaged.  The root has one table per token.
+
+No task holds the whole model.  Token positions are dealt into buckets by the
+last token of their context, so that a restaurant and its parent meet in one
+task.  A first round of sweeps finds how many tables each bucket sends to the
+root, a second one scores the positions under the common root.  A context too
+frequent for one task is split by the token before it, a too frequent pair by
+document; each part then has restaurants of its own.
 """
 
 from __future__ import annotations
 
-from collections import Counter
+import hashlib
 from dataclasses import dataclass
-from itertools import chain
+from typing import Iterator
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from opinio.llm.common import prepare_workers, stored
+from opinio.llm.common import prepare_workers
 
 END = b""  # no word is empty
-CHUNK_DOCUMENTS = 4096
-DISCOUNTS = (0.5, 0.7, 0.8)  # root, one symbol of context, two
+BUCKET_TOKENS = 4_000_000
+CHUNK_TOKENS = 3_000_000
+SAMPLE_DOCUMENTS = 2000
+DISCOUNTS = (0.5, 0.7, 0.8)  # root, one token of context, two
 STRENGTH = 1.0
-RARE_DISCOUNT = 0.5
+MIX = np.uint64(0x9E3779B97F4A7C15)
 
 
 def tokens(text: bytes | None) -> list[bytes]:
@@ -38,156 +41,317 @@ def tokens(text: bytes | None) -> list[bytes]:
     return [*(text or b"").lower().split(), END]
 
 
-def seat(customers: np.ndarray, base: np.ndarray, discount: float, rng: np.random.Generator) -> np.ndarray:
-    """Tables per (restaurant, dish), drawn by seating all customers anew.
+def token_hash(token: bytes) -> int:
+    return int.from_bytes(hashlib.blake2b(token, digest_size=8).digest(), "little")
+
+
+def mixed(a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    """One hash of two."""
+    c = (a ^ (b + MIX + (a << np.uint64(6)))) * MIX
+    return c ^ (c >> np.uint64(32))
+
+
+def squeeze(values: np.ndarray) -> bytes:
+    """Compressed bytes, those of equal weight together."""
+    planes = np.ascontiguousarray(values.view(np.uint8).reshape(len(values), values.itemsize).T)
+    return pa.compress(planes.tobytes(), codec="zstd", asbytes=True)
+
+
+def expand(data: bytes, n: int, kind: type) -> np.ndarray:
+    width = np.dtype(kind).itemsize
+    planes = np.frombuffer(pa.decompress(data, n * width, codec="zstd", asbytes=True), np.uint8)
+    return np.ascontiguousarray(planes.reshape(width, n).T).view(kind).ravel()
+
+
+def seat(customers: np.ndarray, room: np.ndarray, rooms: int, prior: np.ndarray, discount: float,
+         rng: np.random.Generator) -> np.ndarray:
+    """Tables per (room, dish), drawn by seating all customers anew.
 
     A customer opens a table with the probability that the seating so far
     gives.  The first few of a dish sit down one by one, later ones in groups
     of an eighth of those seated, so even 10**9 customers take few steps.
     """
-    room, dish = np.nonzero(customers)
-    total = customers[room, dish].astype(float)
-    prior = base[room, dish]
-    seated, tables = np.ones(len(total)), np.ones(len(total))
-    opened = np.bincount(room, tables, len(customers))
-    active = np.nonzero(total > 1)[0]
+    tables = np.minimum(customers, 1.0)
+    opened = np.bincount(room, tables, rooms)
+    active = np.nonzero(customers > 1)[0]
+    seated = np.ones(len(active))
     while len(active):
-        group = np.minimum(np.maximum(1, seated[active] // 8), total[active] - seated[active])
-        fresh = (STRENGTH + discount * opened[room[active]]) * prior[active]
-        new = rng.binomial(group.astype(np.int64), fresh / (fresh + seated[active] - discount * tables[active]))
+        here, total = room[active], customers[active]
+        group = np.minimum(np.maximum(1, seated // 8), total - seated)
+        fresh = (STRENGTH + discount * opened[here]) * prior[active]
+        new = rng.binomial(group.astype(np.int64), fresh / (fresh + seated - discount * tables[active]))
         tables[active] += new
-        seated[active] += group
-        opened += np.bincount(room[active], new, len(customers))
-        active = active[seated[active] < total[active]]
-    out = np.zeros(customers.shape)
-    out[room, dish] = tables
-    return out
-
-
-def predictive(customers: np.ndarray, tables: np.ndarray, base: np.ndarray, discount: float) -> np.ndarray:
-    new = STRENGTH + discount * tables.sum(1, keepdims=True)
-    return (customers - discount * tables + new * base) / (STRENGTH + customers.sum(1, keepdims=True))
-
-
-def sample_model(counts: np.ndarray, sweeps: int = 6, burn_in: int = 2, seed: int = 9) -> np.ndarray:
-    """Averaged P(symbol | two symbols before) from counts [before last, last, symbol]."""
-    rng = np.random.default_rng(seed)
-    s, n = counts.shape[1:]
-    pairs = counts.reshape(-1, n)
-    uniform = np.full((1, n), 1 / n)
-    one, two = np.repeat(uniform, s, 0), np.repeat(uniform, len(pairs), 0)
-    root, total = uniform, np.zeros_like(two)
-    for sweep in range(sweeps):
-        tables_two = seat(pairs, two, DISCOUNTS[2], rng)
-        guests_one = tables_two.reshape(-1, s, n).sum(0)
-        tables_one = seat(guests_one, one, DISCOUNTS[1], rng)
-        guests_root = tables_one.sum(0, keepdims=True)
-        tables_root = seat(guests_root, uniform, DISCOUNTS[0], rng)
-        root = predictive(guests_root, tables_root, uniform, DISCOUNTS[0])
-        one = np.repeat(root, s, 0)
-        given_one = predictive(guests_one, tables_one, one, DISCOUNTS[1])
-        two = np.tile(given_one, (len(counts), 1))
-        if sweep >= burn_in:
-            total += predictive(pairs, tables_two, two, DISCOUNTS[2])
-    return (total / (sweeps - burn_in)).reshape(counts.shape)
+        opened += np.bincount(here, new, rooms)
+        seated += group
+        left = seated < total
+        active, seated = active[left], seated[left]
+    return tables
+
+
+def predictive(customers: np.ndarray, tables: np.ndarray, room: np.ndarray, rooms: int, base: np.ndarray,
+               discount: float) -> np.ndarray:
+    new = STRENGTH + discount * np.bincount(room, tables, rooms)
+    return (customers - discount * tables + new[room] * base) / (STRENGTH + np.bincount(room, customers, rooms))[room]
+
+
+def root_probability(guests: np.ndarray, total: float, types: int) -> np.ndarray:
+    """P(token) at the root, where ``total`` guests eat ``types`` dishes; unseen tokens share one more place."""
+    spare = (STRENGTH + DISCOUNTS[0] * types) / (types + 1)
+    return (np.where(guests > 0, guests - DISCOUNTS[0], 0) + spare) / (STRENGTH + total)
+
+
+@dataclass
+class Restaurants:
+    """Distinct (last token, token before it, next token) with their counts, and the rooms they belong to."""
+
+    n: np.ndarray
+    pair: np.ndarray  # room of both context tokens
+    pairs: int
+    below: np.ndarray  # index of (last, next) in the parents' lists
+    last: np.ndarray  # room of each (last, next)
+    dish: np.ndarray  # next token of each (last, next)
+    size: int  # distinct tokens
+
+    @classmethod
+    def build(cls, before: np.ndarray, last: np.ndarray, following: np.ndarray, weight: np.ndarray,
+              size: int) -> tuple[Restaurants, np.ndarray]:
+        """The restaurants of all positions, and the place of each position in them."""
+        rooms, room = np.unique(last.astype(np.int64) * size + before, return_inverse=True)
+        cells, cell = np.unique(room * size + following, return_inverse=True)
+        pair, dish = np.divmod(cells, size)
+        parents, below = np.unique(rooms[pair] // size * size + dish, return_inverse=True)
+        n = np.bincount(cell, weight, len(cells))
+        return cls(n, pair, len(rooms), below, *np.divmod(parents, size), size), cell
+
+    def sweeps(self, count: int, seed: int, root: np.ndarray | None = None) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """After each sweep: P(next | both) of every cell, and the tables that each token has below the root.
+
+        Without a given root, that of these restaurants alone is used and follows the sweeps.
+        """
+        rng = np.random.default_rng(seed)
+        own = root is None
+        if own:
+            guests = np.bincount(self.dish[self.below], self.n, self.size)
+            root = root_probability(guests, guests.sum(), np.count_nonzero(guests))
+        two = root[self.dish][self.below]
+        for _ in range(count):
+            tables_two = seat(self.n, self.pair, self.pairs, two, DISCOUNTS[2], rng)
+            guests_one = np.bincount(self.below, tables_two, len(self.dish))
+            tables_one = seat(guests_one, self.last, self.size, root[self.dish], DISCOUNTS[1], rng)
+            guests = np.bincount(self.dish, tables_one, self.size)
+            if own:
+                root = root_probability(guests, guests.sum(), np.count_nonzero(guests))
+            one = predictive(guests_one, tables_one, self.last, self.size, root[self.dish], DISCOUNTS[1])
+            two = predictive(self.n, tables_two, self.pair, self.pairs, one[self.below], DISCOUNTS[2])
+            yield two, guests
+
+    def probabilities(self, root: np.ndarray, sweeps: int = 6, burn_in: int = 2, seed: int = 9) -> np.ndarray:
+        """P(next | both) of every cell, averaged over the sweeps after ``burn_in``."""
+        total = np.zeros(len(self.n))
+        for sweep, (two, _) in enumerate(self.sweeps(sweeps, seed, root)):
+            if sweep >= burn_in:
+                total += two
+        return total / (sweeps - burn_in)
+
+
+class Chunk:
+    """Token numbers of some documents."""
+
+    def __init__(self) -> None:
+        self.numbers: dict[bytes, int] = {END: 0}
+        self.texts: list[np.ndarray] = []
+        self.documents: list[tuple[int, bool]] = []
+        self.size = 0
+
+    def add(self, document: int, learned: bool, text: bytes | None) -> None:
+        words, numbers = tokens(text), self.numbers
+        self.texts.append(np.fromiter((numbers.setdefault(w, len(numbers)) for w in words), np.int32, len(words)))
+        self.documents.append((document, learned))
+        self.size += len(words)
+
+    def positions(self) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Per position: the two tokens before and the token itself, and its document; a text starts after two ends."""
+        lengths = np.array([len(t) for t in self.texts])
+        following = np.concatenate(self.texts)
+        starts = np.cumsum(lengths) - lengths
+        last, before = np.roll(following, 1), np.roll(following, 2)
+        last[starts] = before[starts] = 0
+        before[starts[lengths > 1] + 1] = 0
+        return np.stack([before, last, following]), np.repeat(np.arange(len(lengths), dtype=np.int32), lengths)
+
+    def hashes(self) -> np.ndarray:
+        return np.fromiter(map(token_hash, self.numbers), np.uint64, len(self.numbers))
+
+
+def chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[Chunk]:
+    chunk = Chunk()
+    for batch in batches:
+        for row in zip(*(batch.column(c).to_pylist() for c in ("document", "learned", "text"))):
+            chunk.add(*row)
+            if chunk.size >= CHUNK_TOKENS:
+                yield chunk
+                chunk = Chunk()
+    if chunk.size:
+        yield chunk
 
 
 @dataclass
-class ContextModel:
-    """Symbols, the logarithms of their probabilities, and what the vocabulary holds besides them."""
-
-    symbols: dict[bytes, int]
-    log_table: np.ndarray
-    rare_tokens: int
-    rare_types: int
-    train_tokens: int
-    train_types: int
-
-    def codes(self, words: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
-        """Symbols of a text and the index of each in the flattened table; a text starts after two ends."""
-        get, rare = self.symbols.get, len(self.symbols)
-        ids = np.fromiter((get(w, rare) for w in words), np.int64, len(words))
-        padded = np.concatenate([[0, 0], ids])
-        n = rare + 1
-        return ids, (padded[:-2] * n + padded[1:-1]) * n + ids
-
-    def score(self, words: list[bytes], counts: np.ndarray) -> tuple[float, float]:
-        """log10 probability of a text under add-one token counts, and under this model."""
-        base = np.log10((counts + 1) / (self.train_tokens + self.train_types + 1)).sum()
-        ids, codes = self.codes(words)
-        seen = counts[ids == len(self.symbols)]
-        spare = RARE_DISCOUNT * self.rare_types / (self.rare_types + 1) if self.rare_types else 1.0
-        rare = np.log10((np.where(seen > 0, seen - RARE_DISCOUNT, 0) + spare) / max(1, self.rare_tokens))
-        return float(base), float(self.log_table[codes].sum() + rare.sum())
-
-
-def score_documents(documents: DataFrame, learn: Column, id_col: str = "doc_id", text_col: str = "text",
-                    n_symbols: int = 62) -> DataFrame:
+class Deal:
+    """Into how many buckets positions go, and in how many parts the contexts too frequent for one."""
+
+    buckets: int
+    frequent: np.ndarray  # sorted hashes of tokens and pairs
+    parts: np.ndarray
+
+    def parts_of(self, keys: np.ndarray) -> np.ndarray:
+        if not len(self.frequent):
+            return np.ones(len(keys), np.uint64)
+        at = np.minimum(np.searchsorted(self.frequent, keys), len(self.frequent) - 1)
+        return np.where(self.frequent[at] == keys, self.parts[at], 1).astype(np.uint64)
+
+    def bucket(self, before: np.ndarray, last: np.ndarray, document: np.ndarray) -> np.ndarray:
+        pair = mixed(last, before)
+        key = mixed(last, pair % self.parts_of(last))
+        parts = self.parts_of(pair)
+        split = parts > 1
+        key[split] = mixed(pair[split], document[split] % parts[split])
+        return (key % np.uint64(self.buckets)).astype(np.int32)
+
+
+SLICE = "bucket int, n long, vocabulary binary, types long, codes binary, documents binary, n_documents long"
+
+
+def slices(chunk: Chunk, deal: Deal) -> Iterator[pa.RecordBatch]:
+    """The chunk's positions by bucket, with the hashes of the tokens that each bucket needs."""
+    codes, owner = chunk.positions()
+    hashes = chunk.hashes()
+    ids = np.array([d for d, _ in chunk.documents], np.int64).view(np.uint64)
+    learned = np.array([x for _, x in chunk.documents], np.uint64)
+    bucket = deal.bucket(hashes[codes[0]], hashes[codes[1]], ids[owner])
+    order = np.argsort(bucket, kind="stable")
+    ends = np.cumsum(np.bincount(bucket, minlength=deal.buckets))
+    for b, at in enumerate(np.split(order, ends[:-1])):
+        if len(at):
+            used = np.zeros(len(hashes), bool)
+            own = codes[:, at]
+            used[own] = True
+            number = (np.cumsum(used) - 1).astype(np.uint32)
+            documents, lengths = np.unique(owner[at], return_counts=True)
+            about = np.concatenate([ids[documents], lengths.astype(np.uint64) * np.uint64(2) + learned[documents]])
+            yield pa.RecordBatch.from_pylist([{
+                "bucket": b, "n": len(at), "vocabulary": squeeze(hashes[used]), "types": int(used.sum()),
+                "codes": squeeze(number[own].ravel()), "documents": squeeze(about), "n_documents": len(documents)}],
+                pa.schema([("bucket", pa.int32()), ("n", pa.int64()), ("vocabulary", pa.binary()), ("types", pa.int64()),
+                           ("codes", pa.binary()), ("documents", pa.binary()), ("n_documents", pa.int64())]))
+
+
+def gather(table: pa.Table) -> tuple[np.ndarray, Restaurants, np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """Of one bucket: token hashes, restaurants, and per position its cell, next token and document; document ids."""
+    rows = table.to_pylist()
+    words = [expand(r["vocabulary"], r["types"], np.uint64) for r in rows]
+    vocabulary = np.unique(np.concatenate(words))
+    codes = np.concatenate([np.searchsorted(vocabulary, w).astype(np.int32)[
+        expand(r["codes"], 3 * r["n"], np.uint32)].reshape(3, -1) for r, w in zip(rows, words)], 1)
+    about = np.concatenate([expand(r["documents"], 2 * r["n_documents"], np.uint64).reshape(2, -1) for r in rows], 1)
+    lengths = (about[1] >> np.uint64(1)).astype(np.int64)
+    learned = np.repeat((about[1] & np.uint64(1)).astype(np.float32), lengths)
+    restaurants, cell = Restaurants.build(*codes, learned, len(vocabulary))
+    owner = np.repeat(np.arange(len(lengths), dtype=np.int32), lengths)
+    return vocabulary, restaurants, cell, codes[2], owner, about[0].view(np.int64)
+
+
+def plan(rows: DataFrame) -> Deal:
+    """Number of buckets and the frequent contexts, estimated from some documents; it only balances the tasks."""
+    step = max(1, rows.count() // SAMPLE_DOCUMENTS)
+
+    def count(batches):
+        for chunk in chunks(batches):
+            codes, _ = chunk.positions()
+            before, last = chunk.hashes()[codes[:2]]
+            keys, n = np.unique(np.concatenate([last, mixed(last, before)]), return_counts=True)
+            yield pa.record_batch({"key": pa.array(keys.view(np.int64)), "n": pa.array(n)})
+
+    counted = rows.where(F.pmod("document", F.lit(step)) == 0).mapInArrow(count, "key long, n long").groupBy("key").agg(
+        (F.sum("n") * step).alias("n"))
+    share = BUCKET_TOKENS // 8
+    top = counted.groupBy((F.col("n") > share).alias("frequent")).agg(
+        F.sum("n").alias("n"), F.collect_list(F.when(F.col("n") > share, F.struct("key", "n"))).alias("keys")).collect()
+    found = sorted((k["key"] % 2**64, -(-k["n"] // share)) for r in top for k in r["keys"])
+    return Deal(max(1, -(-sum(r["n"] for r in top) // (2 * BUCKET_TOKENS))), np.array([k for k, _ in found], np.uint64),
+                np.array([p for _, p in found], np.int64))
+
+
+def score_documents(documents: DataFrame, learn: Column, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """Per document: id, ``learned``, ``n_tokens``, ``n_known``, ``train_tokens``, ``base_score``, ``score``.
 
     Rows where ``learn`` holds train the model; all rows are scored.  A null
     text counts as empty, which leaves its end token.  If no row trains the
     model, all counts are zero and the scores are uniform.
     """
-    spark = documents.sparkSession
-    prepare_workers(spark)
+    prepare_workers(documents.sparkSession)
     rows = documents.select(documents[id_col].alias("id"), documents[text_col].cast("binary").alias("text"),
-                            F.coalesce(learn, F.lit(False)).alias("learned"))
-    chunks = max(1, -(-rows.count() // CHUNK_DOCUMENTS))
-    dealt = rows.withColumn("chunk", F.pmod(F.xxhash64("id", F.crc32("text")), F.lit(chunks)).cast("int"))
-
-    def count_tokens(table: pa.Table) -> pa.Table:
-        counts: Counter = Counter()
-        others: set[bytes] = set()
-        for text, learned in zip(table["text"].to_pylist(), table["learned"].to_pylist()):
-            (counts if learned else others).update(tokens(text))
-        counts.update(dict.fromkeys(others - counts.keys(), 0))
-        return pa.table({"chunk": pa.array([table["chunk"][0].as_py()] * len(counts), pa.int32()),
-                         "token": pa.array(counts.keys(), pa.binary()), "n": pa.array(counts.values(), pa.int64())})
-
-    by_chunk = stored(dealt.groupBy("chunk").applyInArrow(count_tokens, "chunk int, token binary, n long"), "tokens")
-    counted = by_chunk.groupBy("token").agg(F.sum("n").alias("c"))
-    n, v = counted.agg(F.coalesce(F.sum("c"), F.lit(0)), F.count_if(F.col("c") > 0)).first()
-    top = counted.where(F.length("token") > 0).orderBy(F.desc("c"), "token").limit(n_symbols).collect()
-    top = [r for r in top if r["c"] > 0]
-    symbols = {END: 0} | {bytes(r["token"]): i + 1 for i, r in enumerate(top)}
-    width = len(symbols) + 1
-    ends = rows.where("learned").count()
-    model = ContextModel(symbols, np.zeros(0), n - ends - sum(r["c"] for r in top), v - len(top) - (ends > 0), n, v)
-    draft = spark.sparkContext.broadcast(model)
-
-    def count_contexts(batches):
-        counts = np.zeros(width**3, np.int64)
-        for batch in batches:
-            for text in batch.column("text"):
-                codes, times = np.unique(draft.value.codes(tokens(text.as_py()))[1], return_counts=True)
-                counts[codes] += times
-        used = np.nonzero(counts)[0]
-        yield pa.record_batch({"code": pa.array(used), "n": pa.array(counts[used])})
-
-    cells = (rows.where("learned").select("text").mapInArrow(count_contexts, "code long, n long")
-             .groupBy("code").agg(F.sum("n").alias("n")).collect())
-    table = np.zeros(width**3)
-    for cell in cells:
-        table[cell["code"]] = cell["n"]
-    model.log_table = np.log10(sample_model(table.reshape(width, width, width))).ravel()
-    shared = spark.sparkContext.broadcast(model)
-
-    def score(texts: pa.Table, counts: pa.Table) -> pa.Table:
-        known = dict(zip(counts["token"].to_pylist(), counts["c"].to_pylist()))
-        out = []
-        for text in texts["text"].to_pylist():
-            words = tokens(text)
-            seen = np.fromiter(map(known.__getitem__, words), np.float64, len(words))
-            out.append((len(words), int((seen > 0).sum()), *shared.value.score(words, seen)))
-        columns = list(zip(*out)) or [[]] * 4
-        return pa.table({"id": texts["id"], "learned": texts["learned"], "n_tokens": pa.array(columns[0], pa.int64()),
-                         "n_known": pa.array(columns[1], pa.int64()), "base_score": pa.array(columns[2], pa.float64()),
-                         "score": pa.array(columns[3], pa.float64())})
-
-    wanted = by_chunk.select("chunk", "token").join(counted, "token")
-    id_type = dict(rows.dtypes)["id"]
-    scored = dealt.groupBy("chunk").cogroup(wanted.groupBy("chunk")).applyInArrow(
-        score, f"id {id_type}, learned boolean, n_tokens long, n_known long, base_score double, score double")
-    return scored.select(F.col("id").alias(id_col), "learned", "n_tokens", "n_known",
-                         F.lit(n).cast("long").alias("train_tokens"), "base_score", "score")
+                            F.coalesce(learn, F.lit(False)).alias("learned")).withColumn("document", F.xxhash64("id", "text"))
+    deal = plan(rows)
+    ranges = -(-deal.buckets // 4)
+
+    def deal_out(batches):
+        for chunk in chunks(batches):
+            yield from slices(chunk, deal)
+
+    def send_tables(table: pa.Table) -> pa.Table:
+        """Tables and training tokens of each of the bucket's tokens, one row for every range of hashes."""
+        vocabulary, restaurants, _, _, _, _ = gather(table)
+        *_, (_, guests) = restaurants.sweeps(2, table["bucket"][0].as_py())
+        counts = np.bincount(restaurants.dish[restaurants.below], restaurants.n, len(vocabulary))
+        part = vocabulary % np.uint64(ranges)
+        sent = [(squeeze(vocabulary[own]), squeeze(np.concatenate([guests[own], counts[own]]).astype(np.int64)), int(own.sum()))
+                for own in (part == r for r in range(ranges))]
+        words, numbers, n = zip(*sent)
+        return pa.table({"bucket": pa.array([table["bucket"][0].as_py()] * ranges, pa.int32()),
+                         "range": pa.array(range(ranges), pa.int32()), "words": pa.array(words, pa.binary()),
+                         "numbers": pa.array(numbers, pa.binary()), "n": pa.array(n, pa.int64())})
+
+    def add_up(table: pa.Table) -> pa.Table:
+        """The same over all buckets, sent back to each for its own tokens, with the sums of the range."""
+        sent = table.to_pylist()
+        words = [expand(r["words"], r["n"], np.uint64) for r in sent]
+        numbers = np.concatenate([expand(r["numbers"], 2 * r["n"], np.int64).reshape(2, -1) for r in sent], 1)
+        vocabulary, at = np.unique(np.concatenate(words), return_inverse=True)
+        sums = np.stack([np.bincount(at, x, len(vocabulary)) for x in numbers]).astype(np.int64)
+        own = np.split(at, np.cumsum([len(w) for w in words])[:-1])
+        guests, trained, types = int(sums[0].sum()), int(sums[1].sum()), int(np.count_nonzero(sums[1]))
+        return pa.table({"bucket": table["bucket"], "range": table["range"],
+                         "numbers": pa.array([squeeze(sums[:, i].ravel()) for i in own], pa.binary()), "n": table["n"],
+                         **{k: pa.array([v] * len(sent), pa.int64())
+                            for k, v in (("guests", guests), ("trained", trained), ("types", types))}})
+
+    def score(table: pa.Table, sums: pa.Table) -> pa.Table:
+        """What the bucket's positions add to the scores of their documents."""
+        vocabulary, restaurants, cell, following, owner, ids = gather(table)
+        guests, counts = np.zeros((2, len(vocabulary)))
+        part = vocabulary % np.uint64(ranges)
+        for r in sums.to_pylist():
+            own = part == r["range"]
+            guests[own], counts[own] = expand(r["numbers"], 2 * r["n"], np.int64).reshape(2, -1)
+        total, trained, types = (sum(sums[c].to_pylist()) for c in ("guests", "trained", "types"))
+        found = np.log10(restaurants.probabilities(root_probability(guests, total, types), seed=table["bucket"][0].as_py()))
+        base = np.log10((counts + 1) / (trained + types + 1))
+        end = vocabulary == np.uint64(token_hash(END))
+        add = lambda values: np.bincount(owner, values, len(ids))
+        whole = lambda values: pa.array(add(values).astype(np.int64))
+        return pa.table({"document": pa.array(ids), "copies": whole(end[following]), "n_tokens": whole(None),
+                         "n_known": whole(counts[following] > 0), "train_tokens": pa.array([trained] * len(ids), pa.int64()),
+                         "base_score": pa.array(add(base[following])), "score": pa.array(add(found[cell]))})
+
+    dealt = rows.select("document", "learned", "text").mapInArrow(deal_out, SLICE)
+    tables = dealt.groupBy("bucket").applyInArrow(send_tables, "bucket int, range int, words binary, numbers binary, n long")
+    sums = tables.groupBy("range").applyInArrow(
+        add_up, "bucket int, range int, numbers binary, n long, guests long, trained long, types long")
+    parts = dealt.groupBy("bucket").cogroup(sums.groupBy("bucket")).applyInArrow(
+        score, "document long, copies long, n_tokens long, n_known long, train_tokens long, base_score double, score double")
+    # Rows that repeat id and text add up under one hash; each has one end token, which counts them.
+    mean = lambda name: (F.sum(name) / F.sum("copies")).alias(name)
+    scores = parts.groupBy("document").agg(mean("n_tokens").cast("long").alias("n_tokens"), mean("n_known").cast("long").alias("n_known"),
+                                           F.max("train_tokens").alias("train_tokens"), mean("base_score"), mean("score"))
+    return rows.select("id", "learned", "document").join(scores, "document").select(
+        F.col("id").alias(id_col), "learned", "n_tokens", "n_known", "train_tokens", "base_score", "score")

@@ -130,5 +130,20 @@ def test_language_model_counts_and_probabilities(spark, sf0001):
 
 def test_sampled_probabilities_sum_to_one():
     counts = np.random.default_rng(0).integers(0, 50, (6, 6, 6)) * (np.random.default_rng(1).random((6, 6, 6)) < 0.3)
-    table = language_model.sample_model(counts.astype(float))
+    before, last, following = np.indices(counts.shape).reshape(3, -1)
+    restaurants, cell = language_model.Restaurants.build(before, last, following, counts.ravel(), 6)
+    table = restaurants.probabilities(np.full(6, 1 / 6))[cell].reshape(counts.shape)
     assert np.allclose(table.sum(2), 1) and (table > 0).all()
+
+
+@pytest.mark.parametrize("bucket_tokens", [language_model.BUCKET_TOKENS, 400])
+def test_rare_words_are_contexts_too(spark, monkeypatch, bucket_tokens):
+    monkeypatch.setattr(language_model, "BUCKET_TOKENS", bucket_tokens)
+    # Made-up words: each of 300 first words is always followed by the same second one.
+    train = [(i, f"first{i % 300} second{i % 300}") for i in range(1200)]
+    asked = [(2000, "first7 second7"), (2001, "first7 second8"), (2001, "first7 second8")]
+    rows = spark.createDataFrame(train + asked, "doc_id long, text string")
+    got = language_model.score_documents(rows, F.col("doc_id") < 2000).where("doc_id >= 2000").orderBy("doc_id").collect()
+    assert [(r.n_tokens, r.n_known, r.train_tokens) for r in got] == [(3, 3, 3600)] * 3
+    assert math.isclose(got[0].base_score, got[1].base_score) and got[1] == got[2]
+    assert got[0].score > got[1].score + 1
