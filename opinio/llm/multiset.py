@@ -9,7 +9,8 @@ inserts or deletes it without the rest of the text.
 The first lanes hold hashes of whole paragraphs and decide equality.  In the
 others every piece of a few words adds +1 or -1 to one lane, both chosen by
 its hash, so that the cosine of two fingerprints estimates how many pieces
-their texts share.
+their texts share.  A piece starts at every word, so a word added or removed
+changes only the pieces around it.
 """
 
 from __future__ import annotations
@@ -19,7 +20,8 @@ from pyspark.sql import functions as F
 
 HASH_LANES, HASH_BITS = 4, 56
 PIECE_LANES, PIECE_BITS = 64, 16
-PIECE = r"[^\s]+(?:[^\S\n]+[^\s]+){0,2}"
+# At the start of every word: this word and up to two that follow it in the paragraph.
+PIECE = r"(?<!\S)(?=(\S++(?:[^\S\n]++\S++){0,2}+))"
 PARAGRAPH = "\n"
 
 
@@ -38,7 +40,7 @@ def fingerprint(text: Column) -> Column:
     paragraphs = F.split(text, PARAGRAPH, -1)
     whole = [_hash_lane(paragraphs, lane) for lane in range(HASH_LANES)]
     # One ASCII character per piece names its lane and sign; what is left without it counts it.
-    pieces = F.regexp_extract_all(text, F.lit(PIECE), F.lit(0))
+    pieces = F.regexp_extract_all(text, F.lit(PIECE), F.lit(1))
     letters = F.array_join(F.transform(pieces, lambda p: F.char(_modulo(F.xxhash64(p), 7))), "")
     without = lambda all_letters, code: F.length(F.replace(all_letters, F.char(code), F.lit("")))
     lanes = F.transform(F.array(letters), lambda all_letters: F.transform(

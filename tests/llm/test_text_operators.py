@@ -103,6 +103,12 @@ def test_fingerprints_add_up(spark):
     assert (row.order, row.insert, row.delete, row.differ, row.same) == (True, True, True, False, 1.0)
 
 
+def test_a_word_in_front_keeps_texts_alike(spark):
+    text = " ".join(f"word{i * i % 997}" for i in range(300))
+    row = spark.createDataFrame([(text, f"new {text}")], "a string, b string")
+    assert row.select(multiset.likeness(multiset.fingerprint(F.col("a")), multiset.fingerprint(F.col("b")))).first()[0] > 0.95
+
+
 def test_next_row_over_ranges(spark):
     ids = [5, 1, 9, 3, 100, 42, 7, 8]
     rows = spark.createDataFrame([(i, f"t{i}") for i in ids], "id long, text string")
