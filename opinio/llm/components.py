@@ -46,8 +46,8 @@ def roots(n: int, left: np.ndarray, right: np.ndarray) -> np.ndarray:
 
 
 def smallest_member(nodes: DataFrame, links: DataFrame) -> DataFrame:
-    """``nodes`` (node, member) with ``component_id``, the smallest ``member`` of its component."""
+    """``nodes`` (node, member) with ``root``, one node for each component, and ``component_id``, its smallest ``member``."""
     found = connected(links)
     rooted = nodes.join(found, "node", "left").withColumn("root", F.coalesce("root", "node"))
     least = rooted.groupBy("root").agg(F.min("member").alias("component_id"))
-    return rooted.join(least, "root").drop("root")
+    return rooted.join(least, "root")

@@ -113,15 +113,8 @@ def fingerprint_links(prints: DataFrame, max_bits: int = 3) -> DataFrame:
     return groups.select(F.explode(links("members", F.expr("lo < hi"))).alias("link")).select("link.*")
 
 
-def near_duplicates(documents: DataFrame, id_col: str = "doc_id", text_col: str = "text",
-                    shingle_words: int = 3, max_bits: int = 3) -> DataFrame:
-    """Each document with its ``fingerprint`` and ``component_id``.
-
-    ``component_id`` is the smallest id reachable over links of at most
-    ``max_bits`` differing bits, the document itself included.  Null and
-    empty texts have fingerprint zero and are linked like any other; null ids
-    never name a component unless all its ids are null.  Repeated rows stay.
-    """
+def _components(documents: DataFrame, id_col: str, text_col: str, shingle_words: int = 3, max_bits: int = 3) -> DataFrame:
+    """Each document as ``row`` with its fingerprint ``node``, ``root``, which names its component, and ``component_id``."""
     prepare_workers(documents.sparkSession)
 
     @F.arrow_udf("bigint")
@@ -133,9 +126,23 @@ def near_duplicates(documents: DataFrame, id_col: str = "doc_id", text_col: str
     distinct = printed.groupBy("node").agg(F.min(f"row.{id_col}").alias("member")).checkpoint()
     classes = smallest_member(distinct, fingerprint_links(distinct.select("node"), max_bits))
     # An outer join: an inner one would filter on the fingerprint and so compute it twice.
-    return unpacked(printed.join(classes.select("node", "component_id"), "node", "left"),
-                    fingerprint=F.lower(F.lpad(F.hex("node"), 16, "0")),
-                    component_id=F.col("component_id"))
+    return printed.join(classes.select("node", "root", "component_id"), "node", "left")
+
+
+def _described(grouped: DataFrame) -> DataFrame:
+    return unpacked(grouped, fingerprint=F.lower(F.lpad(F.hex("node"), 16, "0")), component_id=F.col("component_id"))
+
+
+def near_duplicates(documents: DataFrame, id_col: str = "doc_id", text_col: str = "text",
+                    shingle_words: int = 3, max_bits: int = 3) -> DataFrame:
+    """Each document with its ``fingerprint`` and ``component_id``.
+
+    ``component_id`` is the smallest id reachable over links of at most
+    ``max_bits`` differing bits, the document itself included.  Null and
+    empty texts have fingerprint zero and are linked like any other; null ids
+    never name a component unless all its ids are null.  Repeated rows stay.
+    """
+    return _described(_components(documents, id_col, text_col, shingle_words, max_bits))
 
 
 def keep_one(documents: DataFrame, id_col: str = "doc_id", text_col: str = "text", **options) -> DataFrame:
@@ -143,11 +150,10 @@ def keep_one(documents: DataFrame, id_col: str = "doc_id", text_col: str = "text
 
     Rows that repeat this id are told apart by a hash of their text, and exact
     repeats leave one row.  Rows with null ids stay only if their component
-    has no other.
+    has no other.  Components that share an id keep one row each.
     """
-    grouped = near_duplicates(documents, id_col, text_col, **options)
+    grouped = _components(documents, id_col, text_col, **options)
     # The winner is found on ids and hashes and then taken whole; a group is never gathered in one task.
-    candidates = grouped.where(F.col(id_col).eqNullSafe(F.col("component_id")))
-    first = F.min_by(F.struct(*[F.col(f"`{c}`") for c in grouped.columns]), F.xxhash64(text_col))
-    return candidates.groupBy(F.col("component_id").alias("_id"), F.when(F.col("component_id").isNull(), F.col(
-        "fingerprint")).alias("_print")).agg(first.alias("kept")).select("kept.*")
+    candidates = grouped.where(F.col("row").getField(id_col).eqNullSafe(F.col("component_id")))
+    first = F.min_by(F.struct("row", "node", "component_id"), F.xxhash64(F.col("row").getField(text_col)))
+    return _described(candidates.groupBy("root").agg(first.alias("kept")).select("kept.*"))

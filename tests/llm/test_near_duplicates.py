@@ -55,6 +55,12 @@ def test_documents_match_all_pairs(spark):
     assert sorted(r.doc_id for r in kept) == sorted({r.component_id for r in got.values()})
 
 
+def test_unrelated_texts_under_one_id_are_kept(spark):
+    rows = [(1, "alpha beta gamma delta"), (1, "one two three four five six"), (2, "alpha beta gamma delta")]
+    kept = simhash.keep_one(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert sorted((r.doc_id, r.text) for r in kept) == rows[:2]
+
+
 def test_search_over_small_tiles_loses_no_link(spark, monkeypatch):
     monkeypatch.setattr(simhash, "TILE", 16)
     rng = np.random.default_rng(1)
