@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 HASH_LANES, HASH_BITS = 4, 56
-PIECE_LANES, PIECE_BITS = 64, 16
+PIECE_LANES, PIECE_BITS = 64, 32
 # At the start of every word: this word and up to two that follow it in the paragraph.
 PIECE = r"(?<!\S)(?=(\S++(?:[^\S\n]++\S++){0,2}+))"
 PARAGRAPH = "\n"

@@ -109,6 +109,11 @@ def test_a_word_in_front_keeps_texts_alike(spark):
     assert row.select(multiset.likeness(multiset.fingerprint(F.col("a")), multiset.fingerprint(F.col("b")))).first()[0] > 0.95
 
 
+def test_long_repetition_stays_alike(spark):
+    row = spark.createDataFrame([("word " * 40_000, "word " * 30_000)], "a string, b string")
+    assert row.select(multiset.likeness(multiset.fingerprint(F.col("a")), multiset.fingerprint(F.col("b")))).first()[0] > 0.95
+
+
 def test_next_row_over_ranges(spark):
     ids = [5, 1, 9, 3, 100, 42, 7, 8]
     rows = spark.createDataFrame([(i, f"t{i}") for i in ids], "id long, text string")
