@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from opinio.llm import bpe, language_model, mixing, multiset, personal_data, quality, resharding, simhash, url_filter, vectors
+from opinio.llm import (bpe, decontamination, language_model, mixing, multiset, personal_data, quality, resharding, search,
+                        simhash, url_filter, vectors)
 from opinio.llm.common import held_out
 from opinio.sources.tables import read_table
 
@@ -105,3 +106,18 @@ def vector_near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Links and component of every embedding among those of its label."""
     return vectors.near_duplicate_vectors(read_table(spark, data_dir, "embeddings")).select(
         "vec_id", "n_links", "component_id", "kept")
+
+
+def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much of every document stands in benchmark items, and in which."""
+    found = decontamination.find_leaks(_texts(spark, data_dir), read_table(spark, data_dir, "benchmark"))
+    ids = F.array_join(F.array_sort(F.transform("leaked_items", lambda i: i.cast("string"))), ",")
+    return found.select("doc_id", "n_words", F.size("hit_words").cast("long").alias("n_hit"),
+                        F.size("leaked_items").cast("long").alias("n_items"),
+                        F.sha2(ids.cast("binary"), 256).alias("items_sha256"),
+                        (F.size("hit_words") > 0).alias("contaminated"))
+
+
+def benchmark_search(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten documents that match each benchmark item best by its words."""
+    return search.search(_texts(spark, data_dir), read_table(spark, data_dir, "benchmark"))
