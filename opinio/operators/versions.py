@@ -109,7 +109,7 @@ def version_history(candidates: DataFrame) -> DataFrame:
     same = F.col("stars").eqNullSafe(F.col("_before.stars")) & F.col("text").eqNullSafe(F.col("_before.text"))
     starts = before.where(F.col("_before").isNull() | ~same)
     return starts.select(
-        "review_id", F.row_number().over(by_time).alias("version"), "stars", "text",
+        "review_id", F.row_number().over(by_time).cast("long").alias("version"), "stars", "text",
         sentiment("stars").alias("sentiment"), F.col("updated_at").alias("valid_from"),
         F.lead("updated_at").over(by_time).alias("valid_to"),
     )

@@ -9,7 +9,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from opinio.plans import business, end_to_end, feed, publish, reviews, scores, text, training, tuning
+from opinio.plans import business, end_to_end, feed, publish, reviews, scores, text, timeline, training, tuning
 from opinio.streaming import queries as streams
 
 QUERIES: dict[str, Callable[[SparkSession, str], DataFrame]] = {
@@ -104,4 +104,8 @@ QUERIES: dict[str, Callable[[SparkSession, str], DataFrame]] = {
     "stream_late_arrival_counts": streams.stream_late_arrival_counts,
     "stream_reject_rate": streams.stream_reject_rate,
     "stream_prediction_drift": streams.stream_prediction_drift,
+    "scored_review_version": timeline.scored_review_version,
+    "rating_when_posted": timeline.rating_when_posted,
+    "stream_reviewer_bursts": streams.stream_reviewer_bursts,
+    "reviewer_sessions": streams.reviewer_sessions,
 }

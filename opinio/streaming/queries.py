@@ -16,6 +16,7 @@ from opinio.plans.training import saved_model
 from opinio.session import output_path
 from opinio.sources.tables import REVIEW_FEED, table_path
 from opinio.streaming import feed_stream as fs
+from opinio.streaming import reviewers
 
 
 def _source(data_dir: str) -> fs.StreamSource:
@@ -70,3 +71,13 @@ def stream_prediction_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     out, ckpt = _roots(spark, data_dir, "drift")
     return fs.stream_prediction_drift(spark, _source(data_dir), saved_model(spark, data_dir),
                                       out, ckpt)
+
+
+def stream_reviewer_bursts(spark: SparkSession, data_dir: str) -> DataFrame:
+    out, ckpt = _roots(spark, data_dir, "bursts")
+    return reviewers.stream_reviewer_bursts(spark, _source(data_dir), out, ckpt)
+
+
+def reviewer_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
+    out, ckpt = _roots(spark, data_dir, "sessions")
+    return reviewers.stream_reviewer_sessions(spark, _source(data_dir), out, ckpt)
