@@ -3,8 +3,10 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from opinio.operators import business as biz
+from opinio.operators.nearby import nearest_neighbours
 from opinio.plans.reviews import CURRENT_ROWS_SQL, current_reviews
 from opinio.sources.tables import businesses
 
@@ -52,6 +54,13 @@ def reviewer_burst_report(spark: SparkSession, data_dir: str, day_min: int = 3,
     return biz.reviewer_bursts(current_reviews(spark, data_dir, with_text=False), day_min, business_min)
 
 
+def nearby_businesses(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The five nearest neighbours of every business, with the difference of their published ratings."""
+    near = nearest_neighbours(businesses(spark, data_dir), "business_id", "stars")
+    return near.select("business_id", "rank", F.col("near_key").alias("nearby_business_id"), "distance_km",
+                       (F.col("own") - F.col("near")).alias("rating_gap"))
+
+
 # Reference SQL (DuckDB dialect) for the business queries.
 
 _CURRENT = f"""
@@ -177,3 +186,16 @@ SELECT row_number() OVER (ORDER BY positive_share DESC, reviews DESC,
 FROM ({SENTIMENT_BY_BUSINESS_SQL}) WHERE reviews >= 20
 ORDER BY rank LIMIT 10
 """
+
+NEARBY_BUSINESSES_SQL = """
+WITH b AS (SELECT business_id, stars, radians(latitude) AS lat, radians(longitude) AS lon FROM businesses
+           WHERE latitude BETWEEN -90 AND 90 AND longitude BETWEEN -180 AND 180),
+pairs AS (
+  SELECT a.business_id, o.business_id AS nearby_business_id, a.stars - o.stars AS rating_gap,
+         round(2 * 6371 * asin(sqrt(least(1, pow(sin((o.lat - a.lat) / 2), 2)
+               + cos(a.lat) * cos(o.lat) * pow(sin((o.lon - a.lon) / 2), 2)))), 3) AS distance_km
+  FROM b a JOIN b o ON a.business_id <> o.business_id),
+ranked AS (SELECT *, row_number() OVER (PARTITION BY business_id ORDER BY distance_km, nearby_business_id)::INT AS rank
+           FROM pairs)
+SELECT business_id, rank, nearby_business_id, distance_km, rating_gap FROM ranked WHERE rank <= 5
+"""

@@ -108,4 +108,5 @@ QUERIES: dict[str, Callable[[SparkSession, str], DataFrame]] = {
     "rating_when_posted": timeline.rating_when_posted,
     "stream_reviewer_bursts": streams.stream_reviewer_bursts,
     "reviewer_sessions": streams.reviewer_sessions,
+    "nearby_businesses": business.nearby_businesses,
 }

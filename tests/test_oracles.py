@@ -6,7 +6,7 @@ import os
 
 import pytest
 
-from opinio.plans import business, feed, reviews, scores, text
+from opinio.plans import business, feed, reviews, scores, text, timeline
 from tests.compare import assert_same, duck
 from tests.conftest import data_root
 
@@ -50,6 +50,8 @@ CASES = [
     (business.hot_business_sentiment_share, business.HOT_BUSINESS_SHARE_SQL),
     (business.sentiment_by_city_category, business.SENTIMENT_BY_CITY_CATEGORY_SQL),
     (business.top_businesses_by_positive_share, business.TOP_BUSINESSES_SQL),
+    (business.nearby_businesses, business.NEARBY_BUSINESSES_SQL),
+    (timeline.rating_when_posted, timeline.RATING_WHEN_POSTED_SQL),
 ]
 
 

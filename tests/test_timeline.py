@@ -39,10 +39,6 @@ def test_periods_over_many_buckets(spark):
     assert sorted(map(repr, ((r.id, r.at, r.version) for r in got.collect()))) == sorted(map(repr, want))
 
 
-def test_rating_before_each_review(spark, sf001):
-    assert_same(timeline.rating_when_posted(spark, sf001), duck(sf001), timeline.RATING_WHEN_POSTED_SQL)
-
-
 def test_totals_leave_out_the_same_second_and_null(spark):
     second = lambda n: None if n is None else DAY0 + dt.timedelta(seconds=n)
     rows = [("a", 0, 5.0), ("a", 0, 4.0), ("a", 1, None), ("a", 90_000, 3.0), ("a", 90_001, 1.0), ("a", None, 2.0), ("b", 5, 1.0)]
