@@ -17,8 +17,8 @@ from pyspark.sql import functions as F
 from opinio.session import work_root
 
 RADIUS_KM = 6371.0
-FIRST_WIDTH_KM = 0.25
-STEP = 4
+WIDTHS_KM = tuple(0.25 * 4**i for i in range(9))
+FEW_SITES = 50
 SITE = ("latitude", "longitude")
 
 
@@ -52,16 +52,15 @@ def nearest_neighbours(points: DataFrame, key: str, carry: str, k: int = 5) -> D
                .groupBy(*SITE).agg(F.collect_list(F.struct(F.col(key).alias("key"), F.col(carry).alias("carry"))).alias("offers"))
                .checkpoint())
 
-    open_sites, width, found = offered.select(*SITE), FIRST_WIDTH_KM, []
-    while True:
-        whole = width > RADIUS_KM
+    open_sites, found = offered.select(*SITE), []
+    for width in _widths(offered):
+        whole = width == WIDTHS_KM[-1]
         nearest = _search(open_sites, offered, width, k + 1).checkpoint()
         done = F.lit(whole) | ((F.size("near") > k) & (F.element_at("near", -1)["km"] < width - 0.001))
         found.append(nearest.where(done))
         open_sites = nearest.where(~done).select(*SITE)
         if whole or open_sites.isEmpty():
             break
-        width *= STEP
     near = reduce(DataFrame.unionByName, found)
 
     others = F.slice(F.filter("near", lambda n: n["key"] != F.col(key)), 1, k)
@@ -70,6 +69,15 @@ def nearest_neighbours(points: DataFrame, key: str, carry: str, k: int = 5) -> D
                     F.col("_near.km").alias("distance_km"), F.col("_own").alias("own"), F.col("_near.carry").alias("near")))
 
 
+def _widths(sites: DataFrame) -> list[float]:
+    """Widths to search with, from the widest that puts only a few sites into any cube."""
+    cubes = F.array(*[F.struct(F.lit(width).alias("width"), *_cube(width)) for width in WIDTHS_KM])
+    busiest = (sites.select(F.explode(cubes).alias("cube")).groupBy("cube").count()
+               .groupBy("cube.width").agg(F.max("count").alias("sites")))
+    fitting = busiest.where(F.col("sites") <= FEW_SITES).agg(F.max("width")).first()[0] or WIDTHS_KM[0]
+    return [width for width in WIDTHS_KM if width >= fitting]
+
+
 def _search(sites: DataFrame, offered: DataFrame, width: float, n: int) -> DataFrame:
     """For each site the ``n`` nearest offers, in order, from the cubes of ``width`` kilometres around its own."""
     steps = F.array(*[F.lit(i) for i in (-1, 0, 1)])

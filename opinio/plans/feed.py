@@ -22,10 +22,18 @@ INGEST_COLUMNS = ("feed_seq", "review_id", "user_id", "business_id", "stars", "u
 REJECT_COLUMNS = ("feed_seq", "source_file", "line_no", "line")
 
 
-def json_review_ingest(spark: SparkSession, data_dir: str, rejects_path: str | None = None) -> DataFrame:
-    """Accepted lines typed by the full declared review schema; rejected ones are quarantined in a table."""
-    review_rejects(spark, data_dir, rejects_path)
-    return fp.accepted_reviews(review_feed(spark, data_dir)).select(*INGEST_COLUMNS)
+def json_review_ingest(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+    """Accepted lines typed by the full declared review schema.
+
+    Each line is parsed once and stored by its status below ``root``, so the
+    rejected ones are quarantined in ``status=rejected`` next to the accepted.
+    """
+    root = root or output_path(spark, "ingested")
+    parsed = fp.parse_lines(review_feed(spark, data_dir)).withColumnRenamed("date", "posted_at")
+    raw = [F.when(F.col("status") == "rejected", F.col(c)).alias(c) for c in ("source_file", "line_no", "line")]
+    landed = parsed.where(F.col("status") != "empty").select(*INGEST_COLUMNS, *raw, "reason", "field", "status")
+    landed.write.mode("overwrite").partitionBy("status").parquet(root)
+    return spark.read.schema(landed.schema).parquet(root).where(F.col("status") == "accepted").select(*INGEST_COLUMNS)
 
 
 def review_rejects(spark: SparkSession, data_dir: str, path: str | None = None) -> DataFrame:

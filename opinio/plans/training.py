@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import hashlib
+import uuid
 from dataclasses import dataclass
 from functools import reduce
 
@@ -57,7 +58,8 @@ def train_models(processed: DataFrame, run_root: str, seed: int = 42,
 
     Stores below ``run_root``: the whole unsplit feature table
     (``features``), test predictions of every model (``predictions``), the
-    metrics (``metrics``) and the winning scoring pipeline (``model``).
+    metrics (``metrics``) and the winning scoring pipeline (``models``, a folder
+    per run; ``model_info`` names the one in use).
     The label dictionary and document frequencies see training rows only.
 
     ``text_col`` picks the text the features come from (the raw ``text`` or
@@ -109,13 +111,14 @@ def train_models(processed: DataFrame, run_root: str, seed: int = 42,
     stored_metrics = spark.read.parquet(metrics_path)
     winner = stored_metrics.where(F.col("best")).select("model", "accuracy").first()
 
-    model_path = f"{run_root}/model"
+    model_path = f"{run_root}/models/{uuid.uuid4().hex}"
     scoring = mdl.scoring_pipeline(feature_model, fitted[winner["model"]], labels)
-    scoring.write().overwrite().save(model_path)
-    # Written last: its presence means the model folder is complete.
-    spark.createDataFrame([(winner["model"], float(winner["accuracy"]), model_path)],
-                          "model string, accuracy double, path string").write.mode(
-        "overwrite").json(f"{run_root}/model_info")
+    scoring.write().save(model_path)
+    # Written last: until then the model of an earlier run stays the one in use.
+    saved = f"{run_root}/model_info"
+    versioned.write_version(spark.createDataFrame([(winner["model"], float(winner["accuracy"]), model_path)],
+                                                  "model string, accuracy double, path string"),
+                            saved, (versioned.latest_version(spark, saved) or 0) + 1)
     return TrainResult(stored_metrics, winner["model"], winner["accuracy"], model_path,
                        features_path, predictions_path, scoring)
 
@@ -164,13 +167,18 @@ def train_sentiment_models(spark: SparkSession, data_dir: str, run_root: str | N
     return result.metrics.select(*TRAIN_COLUMNS)
 
 
+def model_in_use(spark: SparkSession, run_root: str) -> tuple[str, str] | None:
+    """Name and path of the model that the last complete run below ``run_root`` saved."""
+    info = versioned.read_latest(spark, f"{run_root}/model_info")
+    return None if info is None else tuple(info.select("model", "path").first())
+
+
 def saved_model(spark: SparkSession, data_dir: str) -> PipelineModel:
     """The winning model trained on this data folder, training it once if needed."""
     run_root = run_root_for(spark, data_dir)
-    model_path = f"{run_root}/model"
-    if not versioned.path_exists(spark, f"{run_root}/model_info/_SUCCESS"):
+    if model_in_use(spark, run_root) is None:
         train_models(processed_dump(spark, data_dir), run_root)
-    return PipelineModel.load(model_path)
+    return PipelineModel.load(model_in_use(spark, run_root)[1])
 
 
 def split_features(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -25,6 +25,7 @@ from opinio.functions.time import parse_utc
 _INTEGRAL = ("TINYINT", "SMALLINT", "INT", "BIGINT")
 _NUMERIC_PREFIXES = ("DECIMAL", "DOUBLE", "FLOAT")
 
+REPEATED_FIELDS_CONF = "spark.sql.variant.allowDuplicateKeys"
 TIME_FORMAT = "yyyy-MM-dd HH:mm:ss"
 
 
@@ -97,8 +98,10 @@ def parse_lines(
     ``skip_blank``, for one of only white space), else ``accepted`` or
     ``rejected``.  Typed fields are null unless the line is accepted.  The
     line is parsed once; each field's type and value are read once into
-    struct columns that the checks below share.
+    struct columns that the checks below share.  Where a line repeats a field,
+    the last value counts; the session is set to parse such lines.
     """
+    lines.sparkSession.conf.set(REPEATED_FIELDS_CONF, "true")
     line = F.col(line_col)
     trimmed = F.regexp_replace(line, "^[ \\t\\r\\n]+|[ \\t\\r\\n]+$", "")
     # The parser ignores what follows the first value.  With the line in an

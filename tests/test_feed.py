@@ -159,3 +159,9 @@ def test_classification_matches_python_json(spark, sf001):
     rows = fp.parse_lines(review_feed(spark, sf001)).select("line", "status", "reason",
                                                              "field").collect()
     assert [(r.status, r.reason, r.field) for r in rows] == [_python_class(r.line) for r in rows]
+
+
+def test_repeated_fields_are_accepted(spark):
+    lines = ['{"review_id":"r1","extra":1,"extra":[2]}', '{"review_id":"r2","stars":1,"stars":4}']
+    got = {r.review_id: r.stars for r in fp.accepted_reviews(_feed(spark, lines)).collect()}
+    assert got == {"r1": None, "r2": 4.0}

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import tempfile
+
 import pytest
 from pyspark.ml import PipelineModel
 from pyspark.sql import functions as F
@@ -9,6 +11,7 @@ from pyspark.sql import functions as F
 from opinio.functions import split_side
 from opinio.operators import models as mdl
 from opinio.operators.prepare import prepare
+from opinio.plans import training
 from opinio.plans.training import train_models
 from opinio.plans.tuning import retrain, tune_models
 from opinio.sources import versioned
@@ -117,3 +120,18 @@ def test_retraining_replaces_only_a_worse_model(spark, trained, tmp_path):
     second = retrain(prepare(raw), PipelineModel.load(path), name, registry).collect()
     assert [(r.model, r.source, r.accuracy) for r in second if r.kept] == [(name, "saved", kept[0].accuracy)]
     assert versioned.committed_versions(spark, registry) == [1]
+
+
+def test_a_failed_run_leaves_the_old_model_in_use(spark, trained, monkeypatch):
+    _, raw = trained
+    root = tempfile.mkdtemp(prefix="opinio-runs-")
+    first = training.train_models(prepare(raw), root, names=("Decision Tree",))
+
+    def fail(*_):
+        raise OSError("no space left")
+
+    monkeypatch.setattr(training.mdl, "scoring_pipeline", fail)
+    with pytest.raises(OSError):
+        training.train_models(prepare(raw), root, names=("Decision Tree",))
+    assert training.model_in_use(spark, root) == ("Decision Tree", first.model_path)
+    assert PipelineModel.load(first.model_path).stages

@@ -71,8 +71,9 @@ def test_misclassified_reviews_have_their_current_text(spark, sf0001):
 
 def test_outputs_are_stored(spark, sf0001, scratch_dir):
     rejects = feed.review_rejects(spark, sf0001, f"{scratch_dir}/rejects")
-    feed.json_review_ingest(spark, sf0001, f"{scratch_dir}/quarantine")
-    assert spark.read.parquet(f"{scratch_dir}/quarantine").count() == rejects.count() > 0
+    feed.json_review_ingest(spark, sf0001, f"{scratch_dir}/ingested")
+    quarantined = spark.read.parquet(f"{scratch_dir}/ingested/status=rejected").select(*feed.REJECT_COLUMNS)
+    assert sorted(map(tuple, quarantined.collect())) == sorted(map(tuple, rejects.collect())) != []
     processed = feed.prepare_reviews(spark, sf0001, f"{scratch_dir}/prepared")
     stored = lambda name: spark.read.parquet(f"{scratch_dir}/prepared/reports/{name}")
     assert stored("row_count").first().reviews == processed.count()
