@@ -4,7 +4,7 @@ The leaves of the tree hold the merge rank of each adjacent pair of symbols,
 so the root names the leftmost pair of lowest rank.  A merge changes at most
 three leaves, repaired in logarithmic time, which keeps even one "word" of a
 hundred thousand characters cheap.  Each node covers sixteen children: most
-words need one level, whose minimum is a single built-in call.
+words need the root only, whose minimum is a single built-in call.
 """
 
 from __future__ import annotations
@@ -30,8 +30,10 @@ SPLIT = (r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\p{White_Space}\p{L}\p{
 BLANKS = "\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
 #: Stretches that SPLIT never crosses: a run without blanks with the space before it, or blanks.
 STRETCH = f" ?[^{BLANKS}]+|[{BLANKS}]+(?![^{BLANKS}])|[{BLANKS}]+"
+#: The most frequent stretches: one word in Latin letters, perhaps with a mark behind it, which SPLIT takes off.
+PLAIN = re.compile("( ?[A-Za-z\u00c0-\u00d6\u00d8-\u00f6\u00f8-\u024f]+)([.,;:!?]?)").fullmatch
 NO_PAIR = 1 << 62
-CACHED_WORDS = 200_000
+CACHED_WORDS = 400_000
 
 
 def byte_letters() -> dict[str, int]:
@@ -53,11 +55,11 @@ class BytePairCoder:
         self.first = [0] * 256
         for letter, byte in letters.items():
             self.first[byte] = vocab[letter]
-        ranks, self.merged = {}, {}
+        ranks, self.merged, self.joined = {}, {}, {}
         for rank, pair in enumerate(spec["model"]["merges"]):
             a, b = pair if isinstance(pair, list) else pair.split(" ")
             ranks[vocab[a], vocab[b]] = rank << 32
-            self.merged[vocab[a], vocab[b]] = vocab[a + b]
+            self.merged[vocab[a], vocab[b]] = self.joined[rank << 32] = vocab[a + b]
         self.rank = ranks.get
         self.special = {t["content"]: t["id"] for t in spec.get("added_tokens", [])}
         self.pieces |= {i: text.encode() for text, i in self.special.items()}
@@ -65,18 +67,33 @@ class BytePairCoder:
         self.split = regex.compile(SPLIT).findall
         self.stretches = re.compile(STRETCH).findall
         self.known: dict[str, tuple[int, ...]] = {}
+        self.earlier: dict[str, tuple[int, ...]] = {}
+
+    def merge_short(self, ids: list[int]) -> tuple[int, ...]:
+        """``merge`` where the tree is its root alone: up to sixteen pairs, whose ranks stand in one list."""
+        rank, joined = self.rank, self.joined
+        leaves = [rank(pair, NO_PAIR) for pair in zip(ids, ids[1:])]
+        while leaves and (low := min(leaves)) < NO_PAIR:
+            at = leaves.index(low)
+            ids[at] = new = joined[low]
+            del ids[at + 1], leaves[at]
+            if at < len(leaves):
+                leaves[at] = rank((new, ids[at + 1]), NO_PAIR)
+            if at:
+                leaves[at - 1] = rank((ids[at - 1], new), NO_PAIR)
+        return tuple(ids)
 
     def merge(self, word: bytes) -> tuple[int, ...]:
         """Token ids of one word: the leftmost lowest-rank pair merges until none is left."""
         ids = [self.first[b] for b in word]
         n = len(ids)
-        if n < 2:
-            return tuple(ids)
+        if n <= 17:
+            return self.merge_short(ids)
         rank = self.rank
         # A leaf is rank and position in one integer: the minimum is the leftmost lowest rank.
         leaves = [rank(pair, NO_PAIR) | i for i, pair in enumerate(zip(ids, ids[1:]))]
         tree = [leaves]
-        while len(tree) == 1 or len(tree[-1]) > 1:
+        while len(tree[-1]) > 1:
             below = tree[-1]
             tree.append([min(below[i:i + 16]) for i in range(0, len(below), 16)])
         top = tree[-1]
@@ -95,9 +112,6 @@ class BytePairCoder:
                 leaves[at] = rank((new, ids[right]), NO_PAIR) | at
             if left >= 0:
                 leaves[left] = rank((ids[left], new), NO_PAIR) | left
-            if len(tree) == 2 and n < 17:
-                top[0] = min(leaves)
-                continue
             changed = {max(left, 0) >> 4, at >> 4, min(gone, n - 2) >> 4}
             for below, level in zip(tree, tree[1:]):
                 for i in changed:
@@ -106,7 +120,8 @@ class BytePairCoder:
         return tuple([i for i in ids if i >= 0])
 
     def _stretch(self, stretch: str) -> tuple[int, ...]:
-        words = self.split(stretch)
+        plain = PLAIN(stretch)
+        words = self.split(stretch) if plain is None else plain.groups() if plain[2] else (stretch,)
         if len(words) == 1:
             return self.merge(stretch.encode())
         known = self.known
@@ -117,12 +132,12 @@ class BytePairCoder:
 
     def _encode_plain(self, text: str) -> list[int]:
         stretches = self.stretches(text)
-        known = self.known
-        if len(known) > CACHED_WORDS:
-            known.clear()
+        if len(self.known) > CACHED_WORDS:  # words still in use move over from the earlier half of the cache
+            self.known, self.earlier = {}, self.known
+        known, earlier = self.known, self.earlier
         for stretch in {*stretches}:
             if stretch not in known:
-                known[stretch] = self._stretch(stretch)
+                known[stretch] = earlier.get(stretch) or self._stretch(stretch)
         return list(chain.from_iterable(map(known.__getitem__, stretches)))
 
     def encode(self, text: str) -> list[int]:
