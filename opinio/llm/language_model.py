@@ -28,7 +28,7 @@ from pyspark.sql import functions as F
 from opinio.llm.common import prepare_workers
 
 END = b""  # no word is empty
-BUCKET_TOKENS = 4_000_000
+BUCKET_TOKENS = 2_000_000
 CHUNK_TOKENS = 3_000_000
 SAMPLE_DOCUMENTS = 2000
 DISCOUNTS = (0.5, 0.7, 0.8)  # root, one token of context, two
