@@ -9,7 +9,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from opinio.plans import business, end_to_end, feed, publish, reviews, scores, text, timeline, training, tuning
+from opinio.plans import business, end_to_end, feed, publish, reviews, scores, text, timeline, training, tuning, words
 from opinio.streaming import queries as streams
 
 QUERIES: dict[str, Callable[[SparkSession, str], DataFrame]] = {
@@ -109,4 +109,7 @@ QUERIES: dict[str, Callable[[SparkSession, str], DataFrame]] = {
     "stream_reviewer_bursts": streams.stream_reviewer_bursts,
     "reviewer_sessions": streams.reviewer_sessions,
     "nearby_businesses": business.nearby_businesses,
+    "review_search": words.review_search,
+    "metric_confidence": scores.metric_confidence,
+    "sentiment_phrases": words.sentiment_phrases,
 }

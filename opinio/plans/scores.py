@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from opinio.functions.sentiment import class_name
 from opinio.operators import evaluation as ev
+from opinio.operators.confidence import metric_intervals
 from opinio.operators.versions import latest_versions
 from opinio.sources.tables import model_scores, review_records
 
@@ -24,6 +25,11 @@ def model_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     return ev.model_metrics(confusion_matrix(spark, data_dir))
 
 
+def metric_confidence(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every metric of each run and model with its 95% confidence interval."""
+    return metric_intervals(confusion_matrix(spark, data_dir))
+
+
 def best_model(spark: SparkSession, data_dir: str) -> DataFrame:
     ranked = ev.rank_models(model_metrics(spark, data_dir))
     return ranked.select("run_id", "model", "accuracy", "rank", "best")
