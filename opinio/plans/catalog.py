@@ -9,7 +9,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from opinio.plans import business, end_to_end, feed, publish, reviews, scores, text, timeline, training, tuning, words
+from opinio.plans import business, end_to_end, feed, publish, reviewers, reviews, scores, text, timeline, training, tuning, words
 from opinio.streaming import queries as streams
 
 QUERIES: dict[str, Callable[[SparkSession, str], DataFrame]] = {
@@ -112,4 +112,6 @@ QUERIES: dict[str, Callable[[SparkSession, str], DataFrame]] = {
     "review_search": words.review_search,
     "metric_confidence": scores.metric_confidence,
     "sentiment_phrases": words.sentiment_phrases,
+    "reviewer_trust": reviewers.reviewer_trust,
+    "distinct_reviewers_any_period": reviewers.distinct_reviewers_any_period,
 }
