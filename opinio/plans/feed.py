@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import hashlib
 from dataclasses import dataclass
 
 from pyspark import StorageLevel
@@ -249,11 +250,13 @@ def upsert_feed(spark: SparkSession, feed: DataFrame, table_path: str,
 
 def upsert_processed_reviews(spark: SparkSession, data_dir: str,
                              table_path: str | None = None) -> DataFrame:
-    """Build the processed table from the dump, then merge the landing feed into it in place."""
-    table_path = table_path or output_path(spark, "upsert", "processed")
-    current = merge_latest(_record_candidates(review_records(spark, data_dir)))
-    current.withColumn("id_bucket", id_bucket()).hint("rebalance", "id_bucket").write.mode(
-        "overwrite").partitionBy("id_bucket").parquet(table_path)
+    """Merge the landing feed into the processed table in place; the first call builds the table from the dump."""
+    location = hashlib.sha1(data_dir.rstrip("/").encode()).hexdigest()[:16]
+    table_path = table_path or output_path(spark, "upsert", location, "processed")
+    if not versioned.path_exists(spark, f"{table_path}/_SUCCESS"):
+        current = merge_latest(_record_candidates(review_records(spark, data_dir)))
+        current.withColumn("id_bucket", id_bucket()).hint("rebalance", "id_bucket").write.mode(
+            "overwrite").partitionBy("id_bucket").parquet(table_path)
     return upsert_feed(spark, review_feed(spark, data_dir), table_path).select(*UPSERT_COLUMNS)
 
 

@@ -73,6 +73,17 @@ def test_upsert_rerun_changes_nothing(spark, sf0001, scratch_dir):
     assert twice_df.count() == twice_df.select("review_id").distinct().count()
 
 
+def test_the_table_is_built_from_the_dump_only_once(spark, sf0001, scratch_dir):
+    root = f"{scratch_dir}/built"
+    first = _multiset(feed.upsert_processed_reviews(spark, sf0001, root))
+    # A review that neither dump nor feed holds stays only if the table isn't built anew.
+    extra = spark.read.parquet(root).limit(1).withColumn("review_id", F.lit("added later"))
+    extra.write.mode("append").partitionBy("id_bucket").parquet(root)
+    again = feed.upsert_processed_reviews(spark, sf0001, root)
+    assert again.where("review_id = 'added later'").count() == 1
+    assert _multiset(again.where("review_id <> 'added later'")) == first
+
+
 def test_upsert_rewrites_only_touched_buckets(spark, sf0001, scratch_dir):
     import os
 
