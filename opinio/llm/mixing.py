@@ -2,11 +2,13 @@
 
 Every document gets a rate, the expected number of times the mix takes it.
 Among all rates that meet each source's token target, entropy balancing picks
-those closest (in relative entropy, by tokens) to taking everything once.
-They are exponential tilts ``exp(lambda)`` whose multipliers solve a convex
-dual problem; Newton iterations over per-source token totals find them.  The
-rates are then rounded into whole copies, carrying each rounding error over
-to the next smaller sizes of the source.
+those closest (in relative entropy, by documents) to taking everything once.
+They are exponential tilts ``exp(lambda * size)``, cut off at the most copies
+allowed: a source that needs more words repeats its long documents first, one
+that needs fewer keeps its short ones.  The multiplier of each source solves a
+convex dual problem without closed form, by Newton iterations over token
+totals that Spark sums by size.  The rates are then rounded into whole copies,
+carrying each rounding error over to the next smaller sizes of the source.
 
 Documents are only ever summed and ranked inside small cells; a source that
 holds most of the rows is spread over many of them.
@@ -14,6 +16,8 @@ holds most of the rows is spread over many of them.
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -23,7 +27,7 @@ PART_ROWS = 5000
 
 
 def source_targets(totals: DataFrame, weights: tuple[int, ...] = (1, 2, 3), max_repeat: int = 3) -> DataFrame:
-    """Add ``target`` to per-source ``source, source_size``.
+    """Add ``target`` to rows with one ``source`` and its ``source_size`` each.
 
     Sources in code-point order, null last, take the weights in turn and share
     the total of all sizes.  No target exceeds ``max_repeat`` times its source;
@@ -47,28 +51,51 @@ def source_targets(totals: DataFrame, weights: tuple[int, ...] = (1, 2, 3), max_
     # The share that holds is the one at the first source it does not push over its limit.
     level = F.min(F.when(F.col("_share") <= F.col("_ratio"), F.struct("_ratio", "_share"))).over(everything)
     return shares.withColumn("_level", level.getField("_share")).select(
-        "source", "source_size",
+        *totals.columns,
         F.coalesce(F.least(F.col("_weight") * F.col("_level"), (max_repeat * F.col("source_size")).cast("double")),
                    (max_repeat * F.col("source_size")).cast("double")).alias("target"))
 
 
-def balanced_rates(targets: DataFrame, tolerance: float = 1e-9, max_steps: int = 60) -> DataFrame:
-    """Add ``rate`` to ``source, source_size, target`` by Newton's method on the dual.
+def balanced_tilts(sources: DataFrame, max_repeat: int = 3, steps: int = 90) -> DataFrame:
+    """Add ``tilt``, the multiplier of each source, by Newton's method on the dual.
 
-    Per source the dual is ``size * exp(lambda) - target * lambda``.  A source
-    without tokens has nothing to balance and keeps the rate 1.
+    ``sizes`` lists a source's documents by size class: ``class, docs, tokens``.
+    The tilt is the root of ``sum(tokens * rate) - target``, which grows with
+    it.  Steps that leave the bracket around the root halve it instead, as does
+    every third one, so flat stretches can't hold the search up.  A source
+    without words has nothing to balance and keeps the tilt 0.
     """
-    duals = targets.withColumn("_lambda", F.lit(0.0)).checkpoint()
-    grown = F.col("source_size") * F.exp("_lambda")
-    for _ in range(max_steps):
-        gap = duals.agg(F.max(F.abs(grown - F.col("target")) / F.greatest("target", F.lit(1.0)))).first()[0]
-        if gap is None or gap <= tolerance:
-            break
-        step = F.when(grown > 0, (grown - F.col("target")) / grown).otherwise(0.0)
-        for _ in range(4):
-            duals = duals.withColumn("_lambda", F.col("_lambda") - step)
-        duals = duals.checkpoint()
-    return duals.select("source", "source_size", "target", F.exp("_lambda").alias("rate"))
+    filled = F.filter("sizes", lambda c: c.tokens > 0)
+    shortest = F.array_min(F.transform(filled, lambda c: c.tokens / c.docs))
+    total = lambda value: F.aggregate(filled, F.lit(0.0), lambda done, c: done + value(c, c.tokens / c.docs))
+    limit = math.log(max_repeat)
+
+    def state(low: Column, high: Column, tilt: Column) -> Column:
+        return F.struct(low.alias("low"), high.alias("high"), tilt.alias("tilt"))
+
+    def step(now: Column, number: Column) -> Column:
+        gap = total(lambda c, mean: c.tokens * document_rate(now.tilt, mean, max_repeat)) - F.col("target")
+        slope = total(lambda c, mean: F.when(now.tilt * mean < limit, c.tokens * mean * F.exp(now.tilt * mean)).otherwise(0.0))
+
+        def move(gap: Column, slope: Column) -> Column:
+            low, high = F.when(gap < 0, now.tilt).otherwise(now.low), F.when(gap > 0, now.tilt).otherwise(now.high)
+            newton = now.tilt - F.try_divide(gap, slope)
+            inside = (newton > low) & (newton < high) & (number % 3 != 0)
+            return state(low, high, F.when(F.abs(gap) <= 1e-9 * F.col("target"), now.tilt)
+                         .when(inside, newton).otherwise((low + high) / 2))
+
+        return F.transform(F.array(F.struct(gap.alias("gap"), slope.alias("slope"))), lambda f: move(f.gap, f.slope))[0]
+
+    # At these ends every document has at most the target's share, or the most copies.
+    low = F.least(F.log(F.try_divide("target", "source_size")), F.lit(0.0)) / shortest
+    start = state(low, F.lit(limit) / shortest, F.lit(0.0))
+    solved = F.aggregate(F.sequence(F.lit(1), F.lit(steps)), start, step).getField("tilt")
+    return sources.withColumn("tilt", F.when(F.col("source_size") > 0, solved).otherwise(0.0))
+
+
+def document_rate(tilt: Column, size: Column, max_repeat: int) -> Column:
+    """Expected copies of a document of ``size`` words."""
+    return F.exp(F.least(tilt * size, F.lit(math.log(max_repeat))))
 
 
 def size_class(size: Column) -> Column:
@@ -77,28 +104,29 @@ def size_class(size: Column) -> Column:
     return size - F.pmod(size, F.pow(F.lit(2), shift).cast("long"))
 
 
-def class_copies(cells: DataFrame, max_repeat: int) -> DataFrame:
+def class_copies(sources: DataFrame, max_repeat: int) -> DataFrame:
     """Whole copies for every size class of a source, from the largest down.
 
     A class takes its own tokens' share plus what larger classes left over, as
     far as whole copies of its documents go.
     """
-    by_size = F.sort_array(F.collect_list(F.struct("class", "docs", "tokens")), asc=False)
     start = F.struct(F.lit(0.0).alias("left"),
-                     F.array().cast("array<struct<class:bigint,copies:bigint>>").alias("done"))
+                     F.array().cast("array<struct<class:bigint,rate:double,copies:bigint>>").alias("done"))
 
     def take(state: Column, cell: Column) -> Column:
         mean = cell.tokens / cell.docs
-        want = F.col("rate") * cell.tokens + state.left
+        rate = document_rate(F.col("tilt"), mean, max_repeat)
+        want = rate * cell.tokens + state.left
         copies = F.when(cell.tokens == 0, cell.docs).otherwise(
-            F.greatest(F.lit(0), F.least(F.round(want / mean), max_repeat * cell.docs))).cast("bigint")
+            F.greatest(F.lit(0), F.least(F.round(F.try_divide(want, mean)), max_repeat * cell.docs))).cast("bigint")
+        done = F.struct(cell["class"].alias("class"), rate.alias("rate"), copies.alias("copies"))
         return F.struct((want - copies * mean).cast("double").alias("left"),
-                        F.concat(state.done, F.array(F.struct(cell["class"].alias("class"), copies.alias("copies"))))
-                        .alias("done"))
+                        F.concat(state.done, F.array(done)).alias("done"))
 
-    return (cells.groupBy("source", "rate").agg(by_size.alias("_cells"))
-            .select("source", F.explode(F.aggregate("_cells", start, take).getField("done")).alias("_done"))
-            .select("source", "_done.*"))
+    largest_first = F.sort_array("sizes", asc=False)
+    return (sources.select("source", "source_size", "target",
+                           F.explode(F.aggregate(largest_first, start, take).getField("done")).alias("_done"))
+            .select("source", "source_size", "target", "_done.*"))
 
 
 def mix_sources(documents: DataFrame, source_col: str = "source", text_col: str = "text", id_col: str = "doc_id",
@@ -118,21 +146,19 @@ def mix_sources(documents: DataFrame, source_col: str = "source", text_col: str
              .withColumn("_part", F.pmod(F.xxhash64("_order", F.lit("part")), F.lit(parts)).cast("int")))
     cells = sized.groupBy("source", "class", "_part").agg(
         F.count(F.lit(1)).alias("docs"), F.sum("size").alias("tokens")).checkpoint()
-    rates = balanced_rates(source_targets(
-        cells.groupBy("source").agg(F.sum("tokens").alias("source_size")), weights, max_repeat))
     classes = cells.groupBy("source", "class").agg(F.sum("docs").alias("docs"), F.sum("tokens").alias("tokens"))
-    same_source = classes["source"].eqNullSafe(rates["source"])
-    copies = class_copies(classes.join(rates, same_source).drop(rates["source"]), max_repeat)
+    sources = classes.groupBy("source").agg(
+        F.sum("tokens").alias("source_size"), F.sort_array(F.collect_list(F.struct("class", "docs", "tokens"))).alias("sizes"))
+    tilted = balanced_tilts(source_targets(sources, weights, max_repeat), max_repeat)
+    copies = class_copies(tilted.checkpoint(), max_repeat)
 
     # Deal a class's copies over its parts in proportion: first, last and next whole copy by running total.
     running = Window.partitionBy("source", "class").orderBy("_part")
     whole = Window.partitionBy("source", "class")
-    dealt = (cells.alias("c").join(copies.alias("k"), F.expr("c.source <=> k.source and c.class = k.class"))
-             .select("c.source", "c.class", "c._part", "c.docs", "k.copies")
-             .withColumn("_end", F.sum("docs").over(running)).withColumn("_all", F.sum("docs").over(whole))
-             .select("source", "class", "_part", "copies", (F.col("_end") - F.col("docs")).alias("_start"), "_all"))
-    plan = (dealt.alias("d").join(rates.alias("r"), F.expr("d.source <=> r.source"))
-            .select("d.*", "r.source_size", "r.target", "r.rate"))
+    plan = (cells.alias("c").join(copies.alias("k"), F.expr("c.source <=> k.source and c.class = k.class"))
+            .select("c.source", "c.class", "c._part", "c.docs", "k.source_size", "k.target", "k.rate", "k.copies")
+            .withColumn("_end", F.sum("docs").over(running)).withColumn("_all", F.sum("docs").over(whole))
+            .withColumn("_start", F.col("_end") - F.col("docs")))
     # An outer join, though every cell has a plan: an inner one would count the words again to filter on them.
     rank = Window.partitionBy("source", "class", "_part").orderBy("_order")
     ranked = sized.withColumn("_rank", F.row_number().over(rank))

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import itertools
+import math
 import random
 
 import pytest
@@ -48,6 +49,28 @@ def test_mix_meets_targets(spark):
     assert key(got) == key(again)
 
 
+def plain_rates(sizes, target, limit=3):
+    rate = lambda tilt, n: math.exp(min(tilt * n, math.log(limit)))
+    low, high = -20.0, 20.0
+    for _ in range(200):
+        tilt = (low + high) / 2
+        low, high = (tilt, high) if sum(n * rate(tilt, n) for n in sizes) < target else (low, tilt)
+    return {n: rate(tilt, n) for n in sizes}
+
+
+def test_rates_depend_on_size(spark):
+    # Sizes below 64 have a class each, so the rates are those of the single documents.
+    sizes = {"a": [1, 2, 2, 5, 40, 60, 60] * 9, "b": [3, 10, 30, 60] * 5, "c": [7, 8, 50], "d": [0], "e": [1] * 40}
+    rows = [(i, "w " * n, source) for i, (source, n) in enumerate((s, n) for s, own in sizes.items() for n in own)]
+    got = mixing.mix_sources(spark.createDataFrame(rows, "doc_id long, text string, source string")).collect()
+    targets = plain_targets({s: sum(own) for s, own in sizes.items()})
+    for source in "abce":
+        want = plain_rates(sizes[source], targets[source])
+        assert all(math.isclose(r.rate, want[r.size], rel_tol=1e-5) for r in got if r.source == source)
+    assert len({r.rate for r in got if r.source == "a"}) == 5
+    assert [r.copies for r in got if r.source == "d"] == [1]
+
+
 def test_empty_mix(spark):
     assert mixing.mix_sources(spark.createDataFrame([], "doc_id long, text string, source string")).count() == 0
 
