@@ -2,12 +2,15 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from opinio.llm import (bpe, decontamination, language_model, mixing, multiset, personal_data, quality, resharding, search,
                         simhash, url_filter, vectors)
 from opinio.llm.common import held_out
+from opinio.session import output_path
 from opinio.sources.tables import read_table
 
 URL_RULES = [url_filter.Rule("block", "net"), url_filter.Rule("allow", "example.net", "/en/"),
@@ -51,10 +54,9 @@ def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def edited_text_fingerprints(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fingerprints of every text and of an edit of it, whose last quarter comes from the next document."""
-    parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    ranges = 4 * int(spark.conf.get("spark.sql.shuffle.partitions"))
     texts = _texts(spark, data_dir).withColumn("text", F.coalesce("text", F.lit("")))
-    printed = texts.withColumn("print", multiset.fingerprint(F.col("text")))
-    rows = multiset.with_next(printed, "doc_id", "text", ["text", "print"], parts)
+    rows = multiset.with_next(texts, "doc_id", "text", ranges, print=multiset.fingerprint(F.col("text")))
     n = F.length("text")
     quarter = F.floor(n / 4).cast("int")
     rows = rows.withColumn("n_chars", n.cast("long")).withColumn("edited", F.concat(
@@ -77,13 +79,17 @@ def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def balanced_shards(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Documents moved from six hash shards to eight shards of near equal bytes, moving the fewest bytes."""
+    """Documents moved from six hash shards to eight shards of near equal bytes, moving the fewest bytes.
+
+    The affected shards are written whole, and the result is read back from their files.
+    """
     text = F.coalesce("text", F.lit("")).cast("binary")
-    documents = _texts(spark, data_dir).select("doc_id", (F.octet_length(text) + 1).cast("long").alias("size"),
-                                               F.crc32(text).alias("text_crc32"))
+    documents = read_table(spark, data_dir, "documents").withColumns(
+        {"size": (F.octet_length(text) + 1).cast("long"), "text_crc32": F.crc32(text)})
     order = F.struct("doc_id", "text_crc32", "size")
     placed = resharding.reshard(documents, F.pmod(F.xxhash64(order), F.lit(6)), F.col("size"), order, 6, 8)
-    return placed.select("doc_id", "size", "text_crc32", F.lit("bytes").alias("law"), "shard", "slot",
+    moved = resharding.rewrite(placed, output_path(spark, "corpus", f"shards-{uuid.uuid4().hex}"))
+    return moved.select("doc_id", "size", "text_crc32", F.lit("bytes").alias("law"), "shard", "slot",
                          F.lit(None).cast("int").alias("grown_shard"), "old_shard")
 
 

@@ -105,14 +105,19 @@ def reshard(documents: DataFrame, old_shard: Column, size: Column, order: Column
                     slot=F.col("_start") + F.col("_rank") - 1)
 
 
-def write_affected(placed: DataFrame, path: str) -> list[int]:
-    """Write the shards that gained or lost rows, one ``shard=`` folder each, and return their numbers.
+def rewrite(placed: DataFrame, path: str) -> DataFrame:
+    """Write the shards that gain or lose rows to ``path`` and return all rows from where they now are.
 
-    Shards whose rows all stay are not rewritten.  Rows are laid out by shard
-    and block, so several tasks write one large shard.
+    Each affected shard gets a ``shard=`` folder with all its rows and columns.
+    Shards whose rows all stay are not written again.  ``reshard`` leaves every
+    block in one task, so blocks are written as they lie and several tasks
+    share a large shard.
     """
-    moved = placed.where("shard <> old_shard").select(F.explode(F.array("shard", "old_shard")).alias("s"))
-    affected = sorted(r["s"] for r in moved.distinct().collect())
-    (placed.where(F.col("shard").isin(affected)).repartition("shard", "block").sortWithinPartitions("shard", "slot")
+    ways = placed.select("old_shard", "shard").distinct().collect()
+    affected = sorted({s for way in ways if way["old_shard"] != way["shard"] for s in way})
+    (placed.where(F.col("shard").isin(affected)).sortWithinPartitions("shard", "slot")
      .write.partitionBy("shard").parquet(path))
-    return affected
+    written = placed.sparkSession.read.schema(placed.schema).parquet(path).select(placed.columns)
+    if {way["shard"] for way in ways} <= set(affected):
+        return written
+    return written.unionByName(placed.where(~F.col("shard").isin(affected)))

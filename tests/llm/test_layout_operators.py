@@ -104,8 +104,22 @@ def test_shards_are_even_and_gapless(spark, scratch_dir):
     for own in by_shard.values():
         assert sorted(r.slot for r in own) == list(range(len(own)))
         assert abs(sum(r.size for r in own) - sum(s for _, s in rows) / 5) < 0.02 * sum(s for _, s in rows)
-    affected = resharding.write_affected(placed, f"{scratch_dir}/shards")
-    assert spark.read.parquet(f"{scratch_dir}/shards").count() == sum(len(by_shard[s]) for s in affected)
+    moved = resharding.rewrite(placed, f"{scratch_dir}/shards")
+    assert moved.columns == placed.columns
+    plain = lambda rows: sorted(tuple(-1 if v is None else v for v in r) for r in rows)
+    assert plain(moved.collect()) == plain(got)
+    assert spark.read.parquet(f"{scratch_dir}/shards").count() == len(rows)
+
+
+def test_untouched_shards_are_not_written(spark, scratch_dir):
+    # Shard 2 keeps its rows; 0 and 1 exchange some.
+    rows = [(i, i % 3, 1 if i % 3 == 0 and i < 30 else i % 3, i) for i in range(90)]
+    placed = spark.createDataFrame(rows, "doc_id long, old_shard int, shard int, slot long")
+    moved = resharding.rewrite(placed, f"{scratch_dir}/shards")
+    assert sorted(map(tuple, moved.collect())) == sorted(rows)
+    assert {r.shard for r in spark.read.parquet(f"{scratch_dir}/shards").select("shard").distinct().collect()} == {0, 1}
+    nothing = resharding.rewrite(placed.limit(0), f"{scratch_dir}/none")
+    assert nothing.count() == 0 and nothing.columns == placed.columns
 
 
 URLS = [None, "", "no scheme", "HTTP://A.Example.NET/en/x?q=1", "http://example.net/de/", "https://net", "x://net/",

@@ -114,12 +114,32 @@ def test_long_repetition_stays_alike(spark):
     assert row.select(multiset.likeness(multiset.fingerprint(F.col("a")), multiset.fingerprint(F.col("b")))).first()[0] > 0.95
 
 
+PROSE = " ".join(f"word{i * i % 997}" for i in range(400))
+CHINESE = "".join(chr(0x4E00 + i * i % 9973) for i in range(2000))
+
+
+@pytest.mark.parametrize("text, neighbour", [
+    (PROSE, "again " * 900), ("again " * 900, PROSE), (PROSE, CHINESE), (CHINESE, PROSE), (CHINESE, "again " * 900),
+    (PROSE, "x" * 5000), (PROSE, "one line\n" + PROSE[::-1])])
+def test_three_quarters_of_a_text_stay_alike(spark, text, neighbour):
+    quarter = len(text) // 4
+    edited = text[:len(text) - quarter] + neighbour[:quarter]
+    row = spark.createDataFrame([(text, edited, neighbour)], "a string, b string, c string")
+    print_of = {c: multiset.fingerprint(F.col(c)) for c in row.columns}
+    near, far = row.select(multiset.likeness(print_of["a"], print_of["b"]), multiset.likeness(print_of["a"], print_of["c"])).first()
+    assert 0.4 < near < 1 and far < 0.4  # 0.75 and 0, with a deviation of an eighth for 64 lanes
+
+
 def test_next_row_over_ranges(spark):
     ids = [5, 1, 9, 3, 100, 42, 7, 8]
-    rows = spark.createDataFrame([(i, f"t{i}") for i in ids], "id long, text string")
-    got = {r.id: r.next.text for r in multiset.with_next(rows, "id", "text", ["text"], 5).collect()}
+    rows = spark.createDataFrame([(i, f"t{i}", "clash", i) for i in ids], "id long, text string, next string, range long")
     order = sorted(ids)
-    assert got == {a: f"t{b}" for a, b in zip(order, order[1:] + order[:1])}
+    for buckets in (1, 5, 40):
+        got = multiset.with_next(rows, "id", "text", buckets, size=F.length("text")).collect()
+        assert {r.id: (r.next.text, r.next.size) for r in got} == {
+            a: (f"t{b}", len(f"t{b}")) for a, b in zip(order, order[1:] + order[:1])}
+        assert all(r.range == r.id and r.size == len(r.text) for r in got)
+    assert multiset.with_next(rows.limit(0), "id", "text", 5).count() == 0
 
 
 def test_language_model_counts_and_probabilities(spark, sf0001):
