@@ -25,18 +25,27 @@ from opinio.functions.sentiment import CLASS_NAMES
 NUM_FEATURES = 5000
 
 
-def text_stages(text_col: str = "text", num_features: int = NUM_FEATURES) -> list[Transformer]:
+def words_but_negations() -> list[str]:
+    """The default stop words without those that turn a sentence's meaning round."""
+    return [w for w in StopWordsRemover.loadDefaultStopWords("english")
+            if w not in ("no", "nor", "not", "cannot") and not w.endswith("n't")]
+
+
+def text_stages(text_col: str = "text", num_features: int = NUM_FEATURES,
+                stop_words: list[str] | None = None) -> list[Transformer]:
     """Null-safe text -> words -> filtered_words -> rawFeatures.
 
-    Null text is read as empty text.  The stop list is MLlib's default
+    Null text is read as empty text.  Unless given, the stop list is MLlib's default
     English list (181 words, negations included), compared ignoring case.
     """
+    default = StopWordsRemover.loadDefaultStopWords("english")
     return [
         SQLTransformer(
             statement=f"SELECT *, coalesce(`{text_col}`, '') AS text_input FROM __THIS__"
         ),
         Tokenizer(inputCol="text_input", outputCol="words"),
-        StopWordsRemover(inputCol="words", outputCol="filtered_words", caseSensitive=False),
+        StopWordsRemover(inputCol="words", outputCol="filtered_words", caseSensitive=False,
+                         stopWords=default if stop_words is None else stop_words),
         HashingTF(inputCol="filtered_words", outputCol="rawFeatures", numFeatures=num_features),
     ]
 
@@ -86,7 +95,7 @@ def fit_features(train: DataFrame, text_col: str = "text",
 
 def fit_and_featurize(rows: DataFrame, fit_filter=None, text_col: str = "text",
                       num_features: int = NUM_FEATURES, with_label: bool = True,
-                      labels: list[str] | None = None):
+                      labels: list[str] | None = None, stop_words: list[str] | None = None):
     """Fit label dictionary and IDF on the rows passing ``fit_filter``; featurize all rows.
 
     The text stages run once: the hashed term frequencies are persisted,
@@ -97,7 +106,7 @@ def fit_and_featurize(rows: DataFrame, fit_filter=None, text_col: str = "text",
     from pyspark import StorageLevel
     from pyspark.ml.feature import IDF
 
-    stages = text_stages(text_col, num_features)
+    stages = text_stages(text_col, num_features, stop_words)
     hashed = PipelineModel(stages).transform(rows).drop("text_input", "words").persist(
         StorageLevel.MEMORY_AND_DISK)
     fit_rows = hashed if fit_filter is None else hashed.where(fit_filter)

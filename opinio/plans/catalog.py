@@ -9,7 +9,8 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from opinio.plans import business, end_to_end, feed, publish, reviewers, reviews, scores, text, timeline, training, tuning, words
+from opinio.plans import (business, end_to_end, erasure, experiments, feed, publish, reviewers, reviews, scores, text, timeline,
+                          training, tuning, words)
 from opinio.streaming import queries as streams
 
 QUERIES: dict[str, Callable[[SparkSession, str], DataFrame]] = {
@@ -114,4 +115,8 @@ QUERIES: dict[str, Callable[[SparkSession, str], DataFrame]] = {
     "sentiment_phrases": words.sentiment_phrases,
     "reviewer_trust": reviewers.reviewer_trust,
     "distinct_reviewers_any_period": reviewers.distinct_reviewers_any_period,
+    "recommend_businesses": reviewers.recommend_businesses,
+    "erase_reviewer": erasure.erase_reviewer,
+    "suspect_ratings": experiments.suspect_ratings,
+    "compare_text_preparation": experiments.compare_text_preparation,
 }

@@ -1,15 +1,16 @@
-"""Queries about reviewers: how far to trust them, and how many there were."""
+"""Queries about reviewers: how far to trust them, how many there were, and what to recommend."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from opinio.operators import daily_reviewers, trust
+from opinio.functions import sentiment, split_side
+from opinio.operators import daily_reviewers, recommend, trust
 from opinio.plans.reviews import current_reviews
 from opinio.plans.training import input_fingerprint
 from opinio.session import output_path
 from opinio.sources import versioned
-from opinio.sources.tables import REVIEW_RECORDS, review_records, table_path
+from opinio.sources.tables import REVIEW_RECORDS, businesses, review_records, table_path
 
 
 def reviewer_trust(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -25,3 +26,10 @@ def distinct_reviewers_any_period(spark: SparkSession, data_dir: str, periods=No
     sketches = spark.read.parquet(path)
     return daily_reviewers.distinct_reviewers(
         sketches, daily_reviewers.years_by_month(sketches) if periods is None else periods)
+
+
+def recommend_businesses(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Ten open businesses for each reviewer, learned from the training side of the split."""
+    current = current_reviews(spark, data_dir, with_text=False).where(split_side("review_id") == "train")
+    reviews = current.select("user_id", "business_id", (sentiment("stars") == "positive").alias("liked"))
+    return recommend.recommend(reviews, businesses(spark, data_dir))
