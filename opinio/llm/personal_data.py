@@ -35,11 +35,14 @@ PHONE = r"\+[0-9][\x20().0-9-]+[0-9]"
 SPELLED_EMAIL = r"(?i)[a-z0-9._%+-]{1,64}+ ?[\[(]at[\])] ?[a-z0-9-]{1,64}+(?: ?(?:\.|[\[(]dot[\])]) ?[a-z0-9-]{1,64}+){1,8}+"
 BYTE = "0*(?:25[0-5]|2[0-4][0-9]|1[0-9][0-9]|[1-9]?[0-9])"
 
-#: First digits that card issuers use.
-CARD_PREFIX = r"^(?:4|5[1-5]|2[2-7]|3[47]|6(?:011|5))"
-#: Calling codes and the endings of common mail domains.
-CALLING_CODES = r"^(?:1|33|34|39|44|49|61|81|86|91)"
-MAIL_ENDINGS = r"(?i)(?:com|org|net|edu|gov|io|de|fr|es|it|uk)$"
+#: First digits that card networks use: 4; 51-55 and 2221-2720; 34 and 37; 300-305, 36, 38 and 39; 3528-3589;
+#: 6011, 644-649 and 65; 62; 50 and 56-69.
+CARD_PREFIX = r"^(?:4|5|6|222[1-9]|22[3-9]|2[3-6]|27[01]|2720|3[46-9]|30[0-5]|352[89]|35[3-8])"
+#: Country calling codes of one, two and three digits.
+CALLING_CODES = (r"^(?:1|7|2[07]|3[0-469]|4[013-9]|5[1-8]|6[0-6]|8[1246]|9[0-58]"
+                 r"|(?:2[1-689]|3[578]|42|5[09]|6[7-9]|8[0578]|9[679])[0-9])")
+#: Endings of mail domains: countries have two letters.
+MAIL_ENDINGS = r"(?i)[. )\]](?:[a-z]{2}|com|org|net|edu|gov|mil|int|info|biz|name|pro|mobi|coop|museum|aero|jobs|app|dev|xyz|online|shop|site)$"
 #: Words before personal data, and words before other numbers, in English, French, German and Spanish.
 PERSONAL_CUES = r"(?i)\b(?:e-?mail|mail|contact|phone|tel|call|mobile|fax|card|visa|account|telefon|karte|carte|correo|tarjeta|llame)\b"
 OTHER_CUES = r"(?i)\b(?:order|invoice|version|isbn|issn|page|token|id|figure|bestellung|commande|pedido|factura)\b"
@@ -110,7 +113,9 @@ def candidates(text: Column) -> Column:
             "format": F.lit(1), "check": _vote(F.length(plain).between(10, 15)),
             "gazetteer": _vote(F.regexp_like(plain, F.lit(CALLING_CODES)))}
 
-    near = lambda spans: F.filter(spans, lambda s: s["base"] | ((s["end"] - s["start"]).between(10, 200) & (s["format"] == 1)))
+    # A number that fails its checksum is no card, whatever the other labelers say.
+    near = lambda spans: F.filter(spans, lambda s: s["base"] | (
+        (s["end"] - s["start"]).between(10, 200) & (s["format"] == 1) & (s["check"] != 0)))
     return F.array_sort(F.concat(
         _candidates(text, EMAIL, F.contains(text, F.lit("@")), email),
         near(_candidates(text, SPELLED_EMAIL, F.regexp_like(text, F.lit(r"(?i)[\[(]at[\])]")), spelled)),
@@ -178,7 +183,8 @@ def find_personal_data(documents: DataFrame, text_col: str = "text", threshold:
 
     ``base`` marks what the rules found; the other spans are doubtful
     candidates that the classifier gives at least ``threshold``.  Spans of
-    different kinds may overlap.  A null or empty text has none.
+    different kinds may overlap.  A null or empty text has none.  Repeated rows
+    are kept, each with the same spans.
     """
     found = packed(documents, spans=candidates(F.coalesce(documents[text_col], F.lit(""))))
     counted = (found.select(F.explode("spans").alias("s")).groupBy(*[F.col(f"s.{c}") for c in ("rank", *LABELERS)])

@@ -63,6 +63,25 @@ def test_personal_data_by_rules(spark, documents):
     assert personal_data.find_personal_data(documents).count() == documents.count()
 
 
+def test_added_spans_on_invented_texts(spark):
+    # Invented contacts that miss the exact rules, and numbers that are none.
+    personal = [(f"Please call {200 + i} 555 {1000 + 7 * i} today", "phone") for i in range(60)]
+    personal += [(f"contact ann{i} [at] mail{i} [dot] org", "email") for i in range(60)]
+    other = [f"invoice {200 + i}-555-{1000 + 7 * i} was paid" for i in range(60)]
+    other += [f"card 4111 1111 1111 {1112 + 10 * i}" for i in range(60)]
+    certain = [f"mail bob{i}@example.org or +1 (361) 555-{1000 + i}" for i in range(100)]
+    texts = [(t, k) for t, k in personal] + [(t, None) for t in other + certain]
+    found = personal_data.find_personal_data(spark.createDataFrame(texts, "text string, wanted string")).collect()
+    added = [(r.wanted, s.kind) for r in found for s in r.personal_data if not s.base]
+    right = sum(wanted == kind for wanted, kind in added)
+    assert right >= 0.9 * len(personal) and right >= 0.9 * len(added)
+    assert "card" not in [kind for _, kind in added]
+
+
+def test_no_documents_have_no_personal_data(spark):
+    assert personal_data.find_personal_data(spark.createDataFrame([], "text string")).count() == 0
+
+
 def test_labelers_that_agree_are_trusted():
     sure = {"rank": 2, "format": 1, "check": 1, "gazetteer": 1, "context": -1}
     unlikely = {"rank": 2, "format": 0, "check": 0, "gazetteer": 0, "context": -1}
