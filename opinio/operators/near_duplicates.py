@@ -12,7 +12,10 @@ MinHash with banding (locality-sensitive hashing), verified exactly:
    equi-join, never a cross join.  Two sets with similarity >= t have sizes
    within a factor t, so each set is keyed under its geometric length class
    and the next one, which splits the buckets of common band keys;
-4. candidates are verified with the exact Jaccard similarity
+4. a candidate whose parity bits already prove too many different tokens is
+   dropped before it is stored: texts made of common phrases give far more
+   candidates than similar pairs;
+5. the others are verified with the exact Jaccard similarity
    (``array_intersect`` / ``array_union``), so every returned pair is a
    true pair with its exact score.  With 30 bands of 8 rows a pair at
    similarity 0.8 is missed with probability about 0.004, while pairs at
@@ -26,16 +29,20 @@ text posted a million times adds a million rows and no pairs.
 from __future__ import annotations
 
 import math
+import uuid
+from functools import reduce
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from opinio.operators.components import connected
+from opinio.session import output_path, ship_package
 
 BANDS = 30
 ROWS = 8
+PARITY_WORDS = 4
 
 
 def token_sets(docs: DataFrame, tokens_col: str = "filtered_words", key: str = "review_id",
@@ -85,18 +92,18 @@ def _minhash_udf(n_hashes: int, seed: int):
     return minhash
 
 
-def minhash_bands(sets: DataFrame, bands: int = BANDS, rows: int = ROWS, seed: int = 42
-                  ) -> DataFrame:
-    """One row per distinct set and band: ``(set_id, n, band, band_key)``; ``n`` is the set's size."""
+def minhash_bands(sets: DataFrame, bands: int = BANDS, rows: int = ROWS, seed: int = 42,
+                  id_col: str = "set_id") -> DataFrame:
+    """One row per distinct set and band: ``(id_col, n, band, band_key)``; ``n`` is the set's size."""
     hashes = F.transform("tokens", lambda t: F.xxhash64(t))
-    signed = sets.select("set_id", F.size("tokens").alias("n"), _minhash_udf(bands * rows, seed)(hashes).alias("sig"))
+    signed = sets.select(id_col, F.size("tokens").alias("n"), _minhash_udf(bands * rows, seed)(hashes).alias("sig"))
     band_keys = F.array(*[
         F.struct(F.lit(b).alias("band"),
                  F.xxhash64(F.lit(b), F.slice("sig", b * rows + 1, rows)).alias("band_key"))
         for b in range(bands)
     ])
-    return signed.select("set_id", "n", F.explode_outer(band_keys).alias("_b")).select(
-        "set_id", "n", "_b.band", "_b.band_key")
+    return signed.select(id_col, "n", F.explode_outer(band_keys).alias("_b")).select(
+        id_col, "n", "_b.band", "_b.band_key")
 
 
 def jaccard(a: str, b: str):
@@ -124,40 +131,75 @@ def pairs_within(rows: DataFrame, keys: list[str], member: str, carry: tuple[str
             .where(F.col(f"{member}_a") < F.col(f"{member}_b")).drop("_pa", "_pb"))
 
 
-def similar_sets(docs: DataFrame, threshold: float = 0.8, tokens_col: str = "filtered_words",
-                 key: str = "review_id", min_tokens: int = 5, bands: int = BANDS,
-                 rows: int = ROWS) -> tuple[DataFrame, DataFrame]:
-    """``members`` (key, set_id, tokens) and the pairs ``(set_a, set_b, jaccard)`` of similar distinct sets.
+def parity_bits(tokens: str, words: int = PARITY_WORDS) -> Column:
+    """A struct of ``words`` 64-bit numbers in which each token of a set flips one bit.
 
-    The token sets feed several branches of the plan, so they are computed
-    once and checkpointed to the shared checkpoint folder, as are the
-    distinct sets that carry the MinHash work.
+    Two sets differ in at least as many tokens as these numbers differ in bits.
     """
-    from opinio.session import ship_package, work_root
+    hashes = F.transform(tokens, lambda t: F.xxhash64(t))
+    one = F.lit(1).cast("long")
 
-    spark = docs.sparkSession
-    work_root(spark)
-    ship_package(spark)
-    members = token_sets(docs, tokens_col, key, min_tokens).checkpoint(eager=True)
-    distinct_sets = members.select("set_id", "tokens").dropDuplicates(["set_id"]).checkpoint(eager=True)
+    def word(w: int) -> Column:
+        own = F.filter(hashes, lambda h: F.pmod(F.shiftrightunsigned(h, 6), F.lit(words)) == w)
+        return F.aggregate(own, F.lit(0).cast("long"), lambda bits, h: bits.bitwiseXOR(
+            F.call_function("shiftleft", one, F.pmod(h, F.lit(64)).cast("int"))))
 
+    return F.struct(*[word(w).alias(f"w{w}") for w in range(words)])
+
+
+def candidate_pairs(sets: DataFrame, threshold: float = 0.8, bands: int = BANDS, rows: int = ROWS) -> DataFrame:
+    """Pairs ``(node_a, node_b)`` of ``sets`` (node, n, tokens, parity) that may reach ``threshold``.
+
+    Most band keys belong to one set only.  They are dropped while a row is
+    three numbers wide; what is left gets its parity bits, and a pair whose
+    bits already show too many different tokens is never stored.
+    """
+    path = output_path(sets.sparkSession, "set_bands", uuid.uuid4().hex)
+    keyed = minhash_bands(sets, bands, rows, id_col="node").select(
+        "node", "n", F.xxhash64("band", "band_key").alias("band_key"))
+    shared = keyed.withColumn("_n", F.count(F.lit(1)).over(Window.partitionBy("band_key"))).where("_n > 1").drop("_n")
     length_class = F.floor(F.log(F.col("n")) / math.log(1.0 / threshold))
-    keyed = minhash_bands(distinct_sets, bands, rows).withColumn(
-        "length_class", F.explode(F.array(length_class, length_class + 1)))
-    candidates = (
-        pairs_within(keyed.checkpoint(), ["band", "band_key", "length_class"], "set_id", ("n",))
+    (shared.withColumn("length_class", F.explode(F.array(length_class, length_class + 1)))
+     .join(sets.select("node", "parity"), "node").write.parquet(path))
+
+    total = F.col("n_a") + F.col("n_b")
+    different = reduce(Column.__add__, [F.bit_count(F.col(f"parity_a.w{w}").bitwiseXOR(F.col(f"parity_b.w{w}")))
+                                        for w in range(PARITY_WORDS)])
+    return (
+        pairs_within(sets.sparkSession.read.parquet(path), ["band_key", "length_class"], "node", ("n", "parity"))
         .where(F.least("n_a", "n_b") >= F.greatest("n_a", "n_b") * threshold)
-        .select(F.col("set_id_a").alias("set_a"), F.col("set_id_b").alias("set_b"))
+        .where(different <= total * ((1 - threshold) / (1 + threshold)) + 1e-6)
+        .select("node_a", "node_b")
         .distinct()
     )
-    sets_a = distinct_sets.select(F.col("set_id").alias("set_a"), F.col("tokens").alias("ta"))
-    sets_b = distinct_sets.select(F.col("set_id").alias("set_b"), F.col("tokens").alias("tb"))
+
+
+def similar_sets(docs: DataFrame, threshold: float = 0.8, tokens_col: str = "filtered_words",
+                 key: str = "review_id", min_tokens: int = 5, bands: int = BANDS,
+                 rows: int = ROWS) -> tuple[DataFrame, DataFrame]:
+    """``members`` (key, set_id) and the pairs ``(set_a, set_b, jaccard)`` of similar distinct sets.
+
+    The token sets feed several branches of the plan, so they are computed
+    once and stored as Parquet in the shared folder, which takes a small part
+    of the space of a checkpoint.
+    """
+    spark = docs.sparkSession
+    path = output_path(spark, "token_sets", uuid.uuid4().hex)
+    ship_package(spark)
+    token_sets(docs, tokens_col, key, min_tokens).write.parquet(f"{path}/members")
+    members = spark.read.parquet(f"{path}/members")
+    (members.select("set_id", "tokens").dropDuplicates(["set_id"])
+     .select("set_id", F.xxhash64("set_id").alias("node"), F.size("tokens").alias("n"), "tokens",
+             parity_bits("tokens").alias("parity")).write.parquet(f"{path}/sets"))
+    sets = spark.read.parquet(f"{path}/sets")
+
+    side = lambda s: sets.select(F.col("node").alias(f"node_{s}"), F.col("set_id").alias(f"set_{s}"), F.col("tokens").alias(f"t{s}"))
     similar = (
-        candidates.join(sets_a, "set_a").join(sets_b, "set_b")
+        candidate_pairs(sets, threshold, bands, rows).join(side("a"), "node_a").join(side("b"), "node_b")
         .select("set_a", "set_b", jaccard("ta", "tb").alias("jaccard"))
         .where(F.col("jaccard") >= threshold)
     )
-    return members, similar
+    return members.select(key, "set_id"), similar
 
 
 def near_duplicate_pairs(docs: DataFrame, threshold: float = 0.8, tokens_col: str = "filtered_words",

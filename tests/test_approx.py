@@ -3,12 +3,13 @@
 from __future__ import annotations
 
 import math
+from itertools import combinations
 
 from pyspark.sql import functions as F
 
 from opinio.functions import sentiment
 from opinio.operators import features as feat
-from opinio.operators.near_duplicates import near_duplicate_pairs, token_sets
+from opinio.operators.near_duplicates import PARITY_WORDS, candidate_pairs, near_duplicate_pairs, parity_bits, token_sets
 from opinio.plans import reviews, text
 from opinio.sources.tables import review_records
 
@@ -88,3 +89,27 @@ def test_near_duplicates_against_brute_force(spark):
             if j >= 0.8:
                 want[(x, y)] = j
     assert got == want and ("a", "b") in got
+
+
+def test_few_pairs_besides_the_similar_ones_are_compared(spark):
+    # Made-up reviews of common phrases: many share more than half of their words, few share 80 %.
+    phrases = [[f"{w}{i}" for w in ("the", "food", "was", "quite", "good")] for i in range(12)]
+    chosen = list(combinations(range(12), 6))
+    rows = [(i, sorted(w for p in c for w in phrases[p]) + ["extra"] * (i % 2)) for i, c in enumerate(chosen)]
+    rows += [(1000 + i, tokens[:-1]) for i, tokens in rows[:20]]
+    sets = spark.createDataFrame(rows, "node long, tokens array<string>").select(
+        "node", F.size("tokens").alias("n"), "tokens", parity_bits("tokens").alias("parity"))
+    alike = {(a, b): len(x & y) / len(x | y) for (a, x), (b, y) in combinations([(i, set(t)) for i, t in rows], 2)}
+    similar = {p for p, j in alike.items() if j >= 0.8}
+    found = {tuple(r) for r in candidate_pairs(sets).collect()}
+    assert len(found & similar) >= 0.95 * len(similar) > 0
+    assert len(found - similar) < 0.1 * sum(0.7 <= j < 0.8 for j in alike.values())
+
+
+def test_parity_bits_never_overstate_the_difference(spark):
+    rows = [([str(j) for j in range(i, 3 * i + 5)], [str(j) for j in range(2 * i, 4 * i + 3)]) for i in range(60)]
+    pairs = spark.createDataFrame(rows, "a array<string>, b array<string>").select(
+        "a", "b", parity_bits("a").alias("p"), parity_bits("b").alias("q"))
+    for r in pairs.collect():
+        bits = sum(((r.p[w] ^ r.q[w]) % 2**64).bit_count() for w in range(PARITY_WORDS))
+        assert bits <= len(set(r.a) ^ set(r.b))
