@@ -21,14 +21,15 @@ def clean_words(text: Column | str) -> Column:
 def write_index(reviews: DataFrame, path: str) -> None:
     """Store the entries (word, review_id, occurrences, length) of ``reviews`` below ``path``, and their totals.
 
-    Entries lie in order of word, then review, so a search for a few words skips
-    all row groups without them, and a very frequent word spreads over files.
+    Every file holds the entries of some reviews in order of word, then review.  So
+    the entries stay where the reviews are, and a search for a few words skips all
+    row groups without them.
     """
-    counted = reviews.select("review_id", clean_words("text").alias("words"))
+    # Rows dealt by review id need no other shuffle to count the words of each review.
+    counted = reviews.select("review_id", "text").repartition("review_id").select("review_id", clean_words("text").alias("words"))
     entries = (counted.select("review_id", F.size("words").alias("length"), F.explode("words").alias("word"))
                .groupBy("word", "review_id", "length").agg(F.count(F.lit(1)).alias("occurrences")))
-    (entries.repartitionByRange("word", "review_id").sortWithinPartitions("word", "review_id")
-     .write.mode("overwrite").parquet(f"{path}/entries"))
+    entries.sortWithinPartitions("word", "review_id").write.mode("overwrite").parquet(f"{path}/entries")
     # Written last: with the totals the index is complete.
     counted.agg(F.count(F.lit(1)).alias("reviews"), F.avg(F.size("words")).alias("mean_length")).write.mode(
         "overwrite").parquet(f"{path}/totals")

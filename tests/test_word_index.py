@@ -8,6 +8,7 @@ import re
 from collections import Counter
 
 import pytest
+from pyspark.sql import functions as F
 
 from opinio.operators.word_index import search_index, typical_phrases, write_index
 
@@ -48,6 +49,18 @@ def test_search_scores_every_review(spark, rows, scratch_dir):
     assert sorted(r.score for r in got) == pytest.approx(sorted(w[3] for w in want), abs=2e-6)
 
 
+def test_entries_stay_with_their_review(spark, rows, scratch_dir):
+    merging = "spark.sql.adaptive.coalescePartitions.enabled"
+    spark.conf.set(merging, "false")
+    try:
+        write_index(spark.createDataFrame(rows, REVIEWS), scratch_dir)
+    finally:
+        spark.conf.unset(merging)
+    entries = spark.read.parquet(f"{scratch_dir}/entries").withColumn("file", F.input_file_name())
+    files = entries.groupBy("review_id").agg(F.count_distinct("file").alias("n")).collect()
+    assert {r.n for r in files} == {1} and entries.select("file").distinct().count() > 1
+
+
 def test_phrases_equal_plain_counts(spark, rows):
     classes = {i: "neutral" if s == 3 else "positive" if s and s >= 4 else "negative" for i, s, _ in rows}
     size, inside, used = Counter(classes.values()), Counter(), Counter()
