@@ -2,10 +2,10 @@
 
 from __future__ import annotations
 
+import uuid
 from concurrent.futures import ThreadPoolExecutor
 from functools import reduce
 
-from pyspark import StorageLevel
 from pyspark.ml import PipelineModel
 from pyspark.ml.feature import IDF
 from pyspark.ml.functions import vector_to_array
@@ -19,6 +19,7 @@ from opinio.operators import features as feat
 from opinio.operators import models as mdl
 from opinio.plans.reviews import current_reviews, processed_dump
 from opinio.plans.training import fit_concurrently, split_rows
+from opinio.session import output_path
 
 TEXT_INPUTS = ("raw", "clean", "negations")
 
@@ -30,13 +31,13 @@ def compare_text_inputs(processed: DataFrame) -> DataFrame:
         rows = split_rows(processed, text_col="clean_text" if name == "clean" else "text")
         _, featurized, release = feat.fit_and_featurize(
             rows, fit_filter=F.col("split") == "train", stop_words=feat.words_but_negations() if name == "negations" else None)
-        featurized = featurized.select("split", "label", "features").checkpoint()
-        release()
-        train = featurized.where("split = 'train'").persist(StorageLevel.MEMORY_AND_DISK)
+        path = output_path(processed.sparkSession, "text_inputs", uuid.uuid4().hex)
         try:
-            fitted = fit_concurrently(train, mdl.MODEL_NAMES)
+            featurized.select("split", "label", "features").write.parquet(path)
         finally:
-            train.unpersist()
+            release()
+        featurized = processed.sparkSession.read.parquet(path)
+        fitted = fit_concurrently(featurized.where("split = 'train'"), mdl.MODEL_NAMES)
         test = featurized.where("split = 'test'")
         parts += [model.transform(test).select(F.lit(model_name).alias("model"), F.lit(name).alias("text_input"), "label", "prediction")
                   for model_name, model in fitted.items()]
