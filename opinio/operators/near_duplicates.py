@@ -12,6 +12,8 @@ MinHash with banding (locality-sensitive hashing), verified exactly:
    equi-join, never a cross join.  Two sets with similarity >= t have sizes
    within a factor t, so each set is keyed under its geometric length class
    and the next one, which splits the buckets of common band keys;
+   A large table takes its bands a few at a time and frees the disk that
+   each pass needed before the next one starts;
 4. a candidate whose parity bits already prove too many different tokens is
    dropped before it is stored: texts made of common phrases give far more
    candidates than similar pairs;
@@ -38,11 +40,12 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from opinio.operators.components import connected
-from opinio.session import output_path, ship_package
+from opinio.session import output_path, ship_package, shuffles_freed
 
 BANDS = 30
 ROWS = 8
 PARITY_WORDS = 4
+PASS_KEYS = 10_000_000  # band keys that meet in one pass
 
 
 def token_sets(docs: DataFrame, tokens_col: str = "filtered_words", key: str = "review_id",
@@ -93,17 +96,15 @@ def _minhash_udf(n_hashes: int, seed: int):
 
 
 def minhash_bands(sets: DataFrame, bands: int = BANDS, rows: int = ROWS, seed: int = 42,
-                  id_col: str = "set_id") -> DataFrame:
-    """One row per distinct set and band: ``(id_col, n, band, band_key)``; ``n`` is the set's size."""
+                  keep: tuple[str, ...] = ("set_id",)) -> DataFrame:
+    """One row per set: the ``keep`` columns and the keys of its bands, ``band_0``, ``band_1``, ...
+
+    Keys have 32 bits, which halves their space; a chance match costs one comparison.
+    """
     hashes = F.transform("tokens", lambda t: F.xxhash64(t))
-    signed = sets.select(id_col, F.size("tokens").alias("n"), _minhash_udf(bands * rows, seed)(hashes).alias("sig"))
-    band_keys = F.array(*[
-        F.struct(F.lit(b).alias("band"),
-                 F.xxhash64(F.lit(b), F.slice("sig", b * rows + 1, rows)).alias("band_key"))
-        for b in range(bands)
-    ])
-    return signed.select(id_col, "n", F.explode_outer(band_keys).alias("_b")).select(
-        id_col, "n", "_b.band", "_b.band_key")
+    signed = sets.select(*keep, _minhash_udf(bands * rows, seed)(hashes).alias("sig"))
+    return signed.select(*keep, *[F.hash(F.lit(b), F.slice("sig", b * rows + 1, rows)).alias(f"band_{b}")
+                                  for b in range(bands)])
 
 
 def jaccard(a: str, b: str):
@@ -151,27 +152,31 @@ def candidate_pairs(sets: DataFrame, threshold: float = 0.8, bands: int = BANDS,
     """Pairs ``(node_a, node_b)`` of ``sets`` (node, n, tokens, parity) that may reach ``threshold``.
 
     Most band keys belong to one set only.  They are dropped while a row is
-    three numbers wide; what is left gets its parity bits, and a pair whose
-    bits already show too many different tokens is never stored.
+    four numbers wide; what is left gets its parity bits, and a pair whose
+    bits already show too many different tokens is never stored.  Only the
+    pairs outlast a pass over some of the bands.
     """
-    path = output_path(sets.sparkSession, "set_bands", uuid.uuid4().hex)
-    keyed = minhash_bands(sets, bands, rows, id_col="node").select(
-        "node", "n", F.xxhash64("band", "band_key").alias("band_key"))
-    shared = keyed.withColumn("_n", F.count(F.lit(1)).over(Window.partitionBy("band_key"))).where("_n > 1").drop("_n")
+    spark = sets.sparkSession
+    path = output_path(spark, "set_bands", uuid.uuid4().hex)
     length_class = F.floor(F.log(F.col("n")) / math.log(1.0 / threshold))
-    (shared.withColumn("length_class", F.explode(F.array(length_class, length_class + 1)))
-     .join(sets.select("node", "parity"), "node").write.parquet(path))
-
     total = F.col("n_a") + F.col("n_b")
     different = reduce(Column.__add__, [F.bit_count(F.col(f"parity_a.w{w}").bitwiseXOR(F.col(f"parity_b.w{w}")))
                                         for w in range(PARITY_WORDS)])
-    return (
-        pairs_within(sets.sparkSession.read.parquet(path), ["band_key", "length_class"], "node", ("n", "parity"))
-        .where(F.least("n_a", "n_b") >= F.greatest("n_a", "n_b") * threshold)
-        .where(different <= total * ((1 - threshold) / (1 + threshold)) + 1e-6)
-        .select("node_a", "node_b")
-        .distinct()
-    )
+    with shuffles_freed(spark):
+        minhash_bands(sets, bands, rows, keep=("node", "n")).write.parquet(f"{path}/keys")
+        keys = spark.read.parquet(f"{path}/keys")
+        at_once = max(1, PASS_KEYS // max(1, keys.count()))
+        for first in range(0, bands, at_once):
+            own = F.array(*[f"band_{b}" for b in range(first, min(first + at_once, bands))])
+            keyed = keys.select("node", "n", F.posexplode(own).alias("band", "band_key"))
+            shared = keyed.withColumn("_n", F.count(F.lit(1)).over(Window.partitionBy("band_key", "band"))).where("_n > 1")
+            (shared.drop("_n").withColumn("length_class", F.explode(F.array(length_class, length_class + 1)))
+             .join(sets.select("node", "parity"), "node").write.mode("overwrite").parquet(f"{path}/shared"))
+            (pairs_within(spark.read.parquet(f"{path}/shared"), ["band_key", "band", "length_class"], "node", ("n", "parity"))
+             .where(F.least("n_a", "n_b") >= F.greatest("n_a", "n_b") * threshold)
+             .where(different <= total * ((1 - threshold) / (1 + threshold)) + 1e-6)
+             .select("node_a", "node_b").distinct().write.mode("append").parquet(f"{path}/pairs"))
+    return spark.read.parquet(f"{path}/pairs").distinct()
 
 
 def similar_sets(docs: DataFrame, threshold: float = 0.8, tokens_col: str = "filtered_words",
@@ -179,27 +184,26 @@ def similar_sets(docs: DataFrame, threshold: float = 0.8, tokens_col: str = "fil
                  rows: int = ROWS) -> tuple[DataFrame, DataFrame]:
     """``members`` (key, set_id) and the pairs ``(set_a, set_b, jaccard)`` of similar distinct sets.
 
-    The token sets feed several branches of the plan, so they are computed
-    once and stored as Parquet in the shared folder, which takes a small part
-    of the space of a checkpoint.
+    The token sets and the similar pairs feed several branches of the plan, so
+    they are computed once and stored as Parquet in the shared folder, which
+    takes a small part of the space of a checkpoint.
     """
     spark = docs.sparkSession
     path = output_path(spark, "token_sets", uuid.uuid4().hex)
     ship_package(spark)
-    token_sets(docs, tokens_col, key, min_tokens).write.parquet(f"{path}/members")
-    members = spark.read.parquet(f"{path}/members")
-    (members.select("set_id", "tokens").dropDuplicates(["set_id"])
-     .select("set_id", F.xxhash64("set_id").alias("node"), F.size("tokens").alias("n"), "tokens",
-             parity_bits("tokens").alias("parity")).write.parquet(f"{path}/sets"))
-    sets = spark.read.parquet(f"{path}/sets")
-
-    side = lambda s: sets.select(F.col("node").alias(f"node_{s}"), F.col("set_id").alias(f"set_{s}"), F.col("tokens").alias(f"t{s}"))
-    similar = (
-        candidate_pairs(sets, threshold, bands, rows).join(side("a"), "node_a").join(side("b"), "node_b")
-        .select("set_a", "set_b", jaccard("ta", "tb").alias("jaccard"))
-        .where(F.col("jaccard") >= threshold)
-    )
-    return members.select(key, "set_id"), similar
+    with shuffles_freed(spark):
+        token_sets(docs, tokens_col, key, min_tokens).write.parquet(f"{path}/members")
+        members = spark.read.parquet(f"{path}/members")
+        (members.select("set_id", "tokens").dropDuplicates(["set_id"])
+         .select("set_id", F.xxhash64("set_id").alias("node"), F.size("tokens").alias("n"), "tokens",
+                 parity_bits("tokens").alias("parity")).write.parquet(f"{path}/sets"))
+        sets = spark.read.parquet(f"{path}/sets")
+
+        side = lambda s: sets.select(F.col("node").alias(f"node_{s}"), F.col("set_id").alias(f"set_{s}"), F.col("tokens").alias(f"t{s}"))
+        (candidate_pairs(sets, threshold, bands, rows).join(side("a"), "node_a").join(side("b"), "node_b")
+         .select("set_a", "set_b", jaccard("ta", "tb").alias("jaccard"))
+         .where(F.col("jaccard") >= threshold).write.parquet(f"{path}/similar"))
+    return members.select(key, "set_id"), spark.read.parquet(f"{path}/similar")
 
 
 def near_duplicate_pairs(docs: DataFrame, threshold: float = 0.8, tokens_col: str = "filtered_words",

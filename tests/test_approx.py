@@ -3,12 +3,14 @@
 from __future__ import annotations
 
 import math
+import time
 from itertools import combinations
 
 from pyspark.sql import functions as F
 
 from opinio.functions import sentiment
 from opinio.operators import features as feat
+from opinio.operators import near_duplicates
 from opinio.operators.near_duplicates import PARITY_WORDS, candidate_pairs, near_duplicate_pairs, parity_bits, token_sets
 from opinio.plans import reviews, text
 from opinio.sources.tables import review_records
@@ -106,6 +108,26 @@ def test_few_pairs_besides_the_similar_ones_are_compared(spark):
     assert len(found - similar) < 0.1 * sum(0.7 <= j < 0.8 for j in alike.values())
 
 
+def test_passes_over_the_bands_free_their_disk(spark, monkeypatch):
+    # Made-up sets: every twentieth one differs in one word from the next.
+    rows = [(i, [f"w{(i - (i % 20 == 1)) * 50 + j}" for j in range(29)] + [f"own{i % 2}"]) for i in range(2000)]
+    sets = spark.createDataFrame(rows, "node long, tokens array<string>").select(
+        "node", F.size("tokens").alias("n"), "tokens", parity_bits("tokens").alias("parity"))
+    once = {tuple(r) for r in candidate_pairs(sets).collect()}
+    assert {(i, i + 1) for i in range(0, 2000, 20)} == once
+
+    files = spark._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager()
+    before = files.getAllFiles().size()
+    monkeypatch.setattr(near_duplicates, "PASS_KEYS", 20_000)
+    pairs = candidate_pairs(sets)
+    for _ in range(50):  # files are deleted in the background
+        if files.getAllFiles().size() <= before:
+            break
+        time.sleep(0.1)
+    assert files.getAllFiles().size() <= before
+    assert {tuple(r) for r in pairs.collect()} == once
+
+
 def test_parity_bits_never_overstate_the_difference(spark):
     rows = [([str(j) for j in range(i, 3 * i + 5)], [str(j) for j in range(2 * i, 4 * i + 3)]) for i in range(60)]
     pairs = spark.createDataFrame(rows, "a array<string>, b array<string>").select(
