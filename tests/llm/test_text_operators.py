@@ -197,3 +197,21 @@ def test_rare_words_are_contexts_too(spark, monkeypatch, bucket_tokens):
     assert [(r.n_tokens, r.n_known, r.train_tokens) for r in got] == [(3, 3, 3600)] * 3
     assert math.isclose(got[0].base_score, got[1].base_score) and got[1] == got[2]
     assert got[0].score > got[1].score + 1
+
+
+def test_frequent_contexts_are_counted_over_all_documents(spark, monkeypatch):
+    monkeypatch.setattr(language_model, "BUCKET_TOKENS", 800)
+    # Made-up words: "often" stands only in documents of odd ids, "late" only in the last ones.
+    texts = [("often " if i % 2 else "") + f"word{i % 90}" + (" late" if i > 5800 else "") for i in range(6000)]
+    rows = spark.createDataFrame(list(enumerate(texts)), "document long, text string").select(
+        "document", F.lit(True).alias("learned"), F.col("text").cast("binary").alias("text"))
+    counts, total = Counter(), 0
+    for text in texts:
+        words = [language_model.token_hash(w) for w in (b"", b"", *language_model.tokens(text.encode()))]
+        total += len(words) - 2
+        for before, last in zip(words, words[1:-1]):
+            pair = language_model.mixed(np.array([last], np.uint64), np.array([before], np.uint64))[0]
+            counts.update([last, int(pair)])
+    deal = language_model.plan(rows)
+    assert deal.buckets == math.ceil(total / 800)
+    assert dict(zip(deal.frequent.tolist(), deal.parts.tolist())) == {k: math.ceil(n / 100) for k, n in counts.items() if n > 100}
